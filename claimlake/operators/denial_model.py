@@ -58,6 +58,11 @@ def train_denial_model(features: DataFrame) -> PipelineModel:
     return denial_pipeline().fit(train)
 
 
+def load_denial_model(path: str) -> PipelineModel:
+    """A stored model; scoring uses the stored form, which carries no training data."""
+    return PipelineModel.load(path)
+
+
 def score_claims(model: PipelineModel, features: DataFrame) -> DataFrame:
     scored = model.transform(features)
     return scored.select("billing_id", vector_to_array("probability")[1].alias("denial_probability"),

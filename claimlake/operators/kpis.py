@@ -107,8 +107,9 @@ def denied_by_payer(fact_denials: DataFrame) -> DataFrame:
 
 def denials_by_demographics(fact_denials: DataFrame) -> DataFrame:
     """Counts and amounts by gender, by ethnicity and by both, in one pass."""
-    gid = F.grouping_id("gender", "ethnicity")
-    label = (F.when(gid == 1, "gender").when(gid == 2, "ethnicity").otherwise("gender_ethnicity"))
+    gid = F.grouping_id()
+    g = F.col("_gid")
+    label = F.when(g == 1, "gender").when(g == 2, "ethnicity").otherwise("gender_ethnicity")
     return (fact_denials
             .groupingSets([["gender"], ["ethnicity"], ["gender", "ethnicity"]], "gender", "ethnicity")
             .agg(gid.alias("_gid"), _count().alias("denial_count"),
@@ -188,8 +189,9 @@ def denial_rate_by_payer_month(fact_claims: DataFrame) -> DataFrame:
 def payer_month_rollup(fact_claims: DataFrame) -> DataFrame:
     """Detail per payer and month, subtotal per payer and a grand total, in one pass."""
     keys = ("insurance_provider", "claim_year", "claim_month")
-    gid = F.grouping_id(*keys)
-    level = F.when(gid == 0, "payer_month").when(gid == 3, "payer").otherwise("total")
+    gid = F.grouping_id()
+    g = F.col("_gid")
+    level = F.when(g == 0, "payer_month").when(g == 3, "payer").otherwise("total")
     return (fact_claims
             .groupingSets([list(keys), ["insurance_provider"], []], *keys)
             .agg(gid.alias("_gid"), _count().alias("claim_count"),
@@ -259,3 +261,164 @@ def billed_amount_percentiles(fact_claims: DataFrame) -> DataFrame:
         va, vb, p = F.col(f"_{name}_va"), F.col(f"_{name}_vb"), F.col(f"_{name}_p")
         cols.append((va + (vb - va) * (p - F.floor(p))).alias(name))
     return agg.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for each measure, over the gold tables; made
+# runnable against raw extracts by ``reference_sql.standalone``. Sums are cast
+# to the widths Spark gives decimal sums, rates are doubles.
+
+def _rate_sql(a: str, b: str) -> str:
+    return f"CAST(100.0 * ({a}) AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+
+def _share_sql(x: str) -> str:
+    return _rate_sql(x, f"SUM({x}) OVER ()")
+
+
+CLAIMS_SUMMARY_SQL = """
+SELECT CAST((SELECT SUM(billed_amount) FROM fact_claims) AS DECIMAL(28,2)) AS total_billed,
+       CAST((SELECT SUM(paid_amount) FROM fact_claims) AS DECIMAL(28,2)) AS total_paid,
+       (SELECT COUNT(*) FROM fact_claims) AS claim_count,
+       (SELECT COUNT(*) FROM fact_denials) AS denial_count"""
+
+CLAIM_STATUS_SHARE_SQL = f"""
+SELECT claim_status, claim_count, {_share_sql('claim_count')} AS share
+FROM (SELECT claim_status, COUNT(*) AS claim_count FROM fact_claims GROUP BY claim_status)"""
+
+BILLED_BY_PAYER_SQL = """
+SELECT insurance_provider, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed, COUNT(*) AS claim_count
+FROM fact_claims GROUP BY insurance_provider
+ORDER BY total_billed DESC NULLS LAST, insurance_provider"""
+
+BILLED_BY_MONTH_SQL = """
+SELECT claim_year, claim_month, claim_month_name, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed,
+       COUNT(*) AS claim_count
+FROM fact_claims GROUP BY claim_year, claim_month, claim_month_name
+ORDER BY claim_year NULLS LAST, claim_month NULLS LAST"""
+
+BILLED_BY_GENDER_SQL = """
+SELECT gender, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed, COUNT(*) AS claim_count
+FROM fact_claims GROUP BY gender"""
+
+TOTAL_DENIED_SQL = """
+SELECT CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied, COUNT(*) AS denial_count FROM fact_denials"""
+
+APPEAL_FILED_RATE_SQL = f"""
+SELECT denial_count, appealed_count, {_rate_sql('appealed_count', 'denial_count')} AS appeal_filed_rate
+FROM (SELECT COUNT(*) AS denial_count, CAST(COUNT_IF(appeal_filed = 'YES') AS BIGINT) AS appealed_count
+      FROM fact_denials)"""
+
+APPEAL_SUCCESS_RATE_SQL = f"""
+SELECT appealed_count, paid_after_appeal_count,
+       {_rate_sql('paid_after_appeal_count', 'appealed_count')} AS appeal_success_rate
+FROM (SELECT CAST(COUNT_IF(appeal_filed = 'YES') AS BIGINT) AS appealed_count,
+             CAST(COUNT_IF(appeal_filed = 'YES' AND final_outcome = 'PAID') AS BIGINT) AS paid_after_appeal_count
+      FROM fact_denials)"""
+
+TOP_DENIAL_REASONS_SQL = """
+SELECT denial_reason_description, denial_count,
+       CAST(row_number() OVER (ORDER BY denial_count DESC, denial_reason_description) AS INTEGER) AS rank
+FROM (SELECT denial_reason_description, COUNT(*) AS denial_count FROM fact_denials
+      WHERE denial_reason_description IS NOT NULL GROUP BY denial_reason_description)
+ORDER BY rank LIMIT 5"""
+
+FINAL_OUTCOME_SHARE_SQL = f"""
+SELECT final_outcome, denial_count, {_share_sql('denial_count')} AS share
+FROM (SELECT final_outcome, COUNT(*) AS denial_count FROM fact_denials
+      WHERE final_outcome IS NOT NULL GROUP BY final_outcome)"""
+
+DENIED_BY_PAYER_SQL = """
+SELECT insurance_provider, CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied, COUNT(*) AS denial_count
+FROM fact_denials GROUP BY insurance_provider
+ORDER BY total_denied DESC NULLS LAST, insurance_provider"""
+
+DENIALS_BY_DEMOGRAPHICS_SQL = """
+SELECT 'gender' AS grouping_set, gender, CAST(NULL AS VARCHAR) AS ethnicity, COUNT(*) AS denial_count,
+       CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied FROM fact_denials GROUP BY gender
+UNION ALL
+SELECT 'ethnicity', NULL, ethnicity, COUNT(*), CAST(SUM(denied_amount) AS DECIMAL(28,2))
+FROM fact_denials GROUP BY ethnicity
+UNION ALL
+SELECT 'gender_ethnicity', gender, ethnicity, COUNT(*), CAST(SUM(denied_amount) AS DECIMAL(28,2))
+FROM fact_denials GROUP BY gender, ethnicity"""
+
+BILLED_BY_STATE_SQL = f"""
+SELECT state, total_billed, claim_count, {_share_sql('total_billed')} AS share
+FROM (SELECT state, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed, COUNT(*) AS claim_count
+      FROM fact_claims GROUP BY state)"""
+
+CLAIMS_BY_ETHNICITY_SQL = "SELECT ethnicity, COUNT(*) AS claim_count FROM fact_claims GROUP BY ethnicity"
+
+CLAIMS_BY_AGE_GROUP_SQL = f"""
+SELECT age_group, claim_count, {_share_sql('claim_count')} AS share
+FROM (SELECT age_group, COUNT(*) AS claim_count FROM fact_claims GROUP BY age_group)"""
+
+CLAIMS_BY_AGE_AND_GENDER_SQL = """
+SELECT age_group, gender, COUNT(*) AS claim_count FROM fact_claims GROUP BY age_group, gender"""
+
+VISIT_TREND_SQL = """
+SELECT visit_year, visit_month, COUNT(*) AS encounter_count FROM fact_encounters
+GROUP BY visit_year, visit_month ORDER BY visit_year NULLS LAST, visit_month NULLS LAST"""
+
+READMISSION_RATE_SQL = f"""
+SELECT encounter_count, readmitted_count, {_rate_sql('readmitted_count', 'encounter_count')} AS readmission_rate
+FROM (SELECT COUNT(*) AS encounter_count, CAST(COUNT_IF(readmitted_flag = 'YES') AS BIGINT) AS readmitted_count
+      FROM fact_encounters)"""
+
+AVERAGE_LENGTH_OF_STAY_SQL = """
+SELECT COUNT(length_of_stay) AS stay_count, AVG(CAST(length_of_stay AS DOUBLE)) AS avg_length_of_stay
+FROM fact_encounters"""
+
+DENIAL_TREND_SQL = """
+SELECT denial_year, denial_month, COUNT(*) AS denial_count, CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied
+FROM fact_denials GROUP BY denial_year, denial_month ORDER BY denial_year NULLS LAST, denial_month NULLS LAST"""
+
+PAYER_PERFORMANCE_SQL = f"""
+SELECT insurance_provider, claim_count, total_billed, total_paid, total_unpaid,
+       {_rate_sql('total_paid', 'total_billed')} AS paid_ratio, {_rate_sql('denied', 'claim_count')} AS denial_rate
+FROM (SELECT insurance_provider, COUNT(*) AS claim_count,
+             CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed,
+             CAST(SUM(paid_amount) AS DECIMAL(28,2)) AS total_paid,
+             CAST(SUM(unpaid_amount) AS DECIMAL(29,2)) AS total_unpaid,
+             COUNT_IF(claim_status = 'DENIED') AS denied
+      FROM fact_claims GROUP BY insurance_provider)"""
+
+DENIAL_RATE_BY_PAYER_MONTH_SQL = f"""
+SELECT insurance_provider, claim_year, claim_month, claim_count, denied_count,
+       {_rate_sql('denied_count', 'claim_count')} AS denial_rate
+FROM (SELECT insurance_provider, claim_year, claim_month, COUNT(*) AS claim_count,
+             CAST(COUNT_IF(claim_status = 'DENIED') AS BIGINT) AS denied_count
+      FROM fact_claims GROUP BY insurance_provider, claim_year, claim_month)"""
+
+PAYER_MONTH_ROLLUP_SQL = """
+SELECT 'payer_month' AS level, insurance_provider, claim_year, claim_month, COUNT(*) AS claim_count,
+       CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed, CAST(SUM(paid_amount) AS DECIMAL(28,2)) AS total_paid
+FROM fact_claims GROUP BY insurance_provider, claim_year, claim_month
+UNION ALL
+SELECT 'payer', insurance_provider, NULL, NULL, COUNT(*), CAST(SUM(billed_amount) AS DECIMAL(28,2)),
+       CAST(SUM(paid_amount) AS DECIMAL(28,2))
+FROM fact_claims GROUP BY insurance_provider
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, COUNT(*), CAST(SUM(billed_amount) AS DECIMAL(28,2)),
+       CAST(SUM(paid_amount) AS DECIMAL(28,2))
+FROM fact_claims"""
+
+CUMULATIVE_BILLED_BY_DAY_SQL = """
+SELECT claim_billing_date, claim_count, daily_billed,
+       CAST(SUM(daily_billed) OVER (PARTITION BY year(claim_billing_date) ORDER BY claim_billing_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_billed
+FROM (SELECT claim_billing_date, COUNT(*) AS claim_count, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS daily_billed
+      FROM fact_claims WHERE claim_billing_date IS NOT NULL GROUP BY claim_billing_date)"""
+
+TOP_PATIENTS_BY_BILLED_SQL = """
+SELECT patient_id, claim_count, total_billed,
+       CAST(row_number() OVER (ORDER BY total_billed DESC, patient_id) AS INTEGER) AS rank
+FROM (SELECT patient_id, COUNT(*) AS claim_count, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed
+      FROM fact_claims WHERE patient_id IS NOT NULL GROUP BY patient_id)
+WHERE total_billed IS NOT NULL ORDER BY rank LIMIT 100"""
+
+BILLED_AMOUNT_PERCENTILES_SQL = """
+SELECT insurance_provider, COUNT(*) AS claim_count,
+       quantile_cont(CAST(billed_amount AS DOUBLE), 0.5) AS median_billed,
+       quantile_cont(CAST(billed_amount AS DOUBLE), 0.9) AS p90_billed
+FROM fact_claims WHERE billed_amount IS NOT NULL GROUP BY insurance_provider"""

@@ -79,3 +79,56 @@ def silver_medications(bronze: DataFrame) -> DataFrame:
 
 def silver_lab_tests(bronze: DataFrame) -> DataFrame:
     return silver_table(bronze, specs.LAB_TESTS)
+
+
+# Reference SQL (DuckDB dialect) for the silver tables, over the raw extracts
+# registered under their table names. It states the same cleaning and
+# survivor rules independently of the DataFrame code above, and is used by
+# the tests to check it; lineage columns are left out.
+
+def _silver_sql(spec: TableSpec) -> str:
+    def expr(c: str) -> str:
+        q = f'"{c}"'
+        if c in spec.iso_dates:
+            return (f"CASE WHEN regexp_full_match({q}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                    f"THEN CAST(try_strptime({q}, '%Y-%m-%d') AS DATE) END")
+        if c in spec.day_first_dates:
+            return (f"CASE WHEN regexp_full_match({q}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+                    f"THEN CAST(try_strptime({q}, '%d-%m-%Y %H:%M') AS DATE) END")
+        if c in spec.money:
+            return (f"CASE WHEN regexp_full_match(trim({q}), '[+-]?[0-9]+(\\.[0-9]+)?') "
+                    f"THEN TRY_CAST(trim({q}) AS DECIMAL(18,2)) END")
+        if c in spec.integers:
+            return f"CASE WHEN regexp_full_match(trim({q}), '-?[0-9]+') THEN TRY_CAST(trim({q}) AS INTEGER) END"
+        if c in spec.codes:
+            return f"upper(trim({q}))"
+        if c in spec.trimmed:
+            return f"trim({q})"
+        return q
+
+    cleaned = ", ".join(f"{expr(c)} AS {c}" for c in spec.columns)
+    cols = ", ".join(spec.columns)
+    if not spec.key:
+        return f"SELECT DISTINCT {cleaned} FROM {spec.name}"
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in spec.columns if c != spec.key)
+    return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) "
+            f"AS _rn FROM (SELECT {cleaned} FROM {spec.name})) WHERE _rn = 1")
+
+
+SILVER_PATIENTS_SQL = _silver_sql(specs.PATIENTS)
+SILVER_PROVIDERS_SQL = _silver_sql(specs.PROVIDERS)
+SILVER_ENCOUNTERS_SQL = _silver_sql(specs.ENCOUNTERS)
+SILVER_CLAIMS_SQL = _silver_sql(specs.CLAIMS)
+SILVER_DENIALS_SQL = _silver_sql(specs.DENIALS)
+SILVER_DIAGNOSES_SQL = _silver_sql(specs.DIAGNOSES)
+SILVER_PROCEDURES_SQL = _silver_sql(specs.PROCEDURES)
+SILVER_MEDICATIONS_SQL = _silver_sql(specs.MEDICATIONS)
+SILVER_LAB_TESTS_SQL = _silver_sql(specs.LAB_TESTS)
+
+SILVER_SQL = {
+    "patients": SILVER_PATIENTS_SQL, "providers": SILVER_PROVIDERS_SQL,
+    "encounters": SILVER_ENCOUNTERS_SQL, "claims_and_billing": SILVER_CLAIMS_SQL,
+    "denials": SILVER_DENIALS_SQL, "diagnoses": SILVER_DIAGNOSES_SQL,
+    "procedures": SILVER_PROCEDURES_SQL, "medications": SILVER_MEDICATIONS_SQL,
+    "lab_tests": SILVER_LAB_TESTS_SQL,
+}

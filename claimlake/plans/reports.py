@@ -310,9 +310,8 @@ def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "denial_model")
     features = _stored(spark, model_ops.claim_features(L.fact_claims, L.silver("encounters")),
                        "denial_features")
-    model = model_ops.train_denial_model(features)
-    model.write().overwrite().save(f"{run}/model")
-    return model_ops.score_claims(model, features)
+    model_ops.train_denial_model(features).write().overwrite().save(f"{run}/model")
+    return model_ops.score_claims(model_ops.load_denial_model(f"{run}/model"), features)
 
 
 # --- streams ----------------------------------------------------------------------

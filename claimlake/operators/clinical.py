@@ -292,3 +292,164 @@ def visits_moving_average(encounters: DataFrame, days: int = 7) -> DataFrame:
     window_sum = spread.groupBy("_target").agg(F.sum("visit_count").alias("_sum"))
     return (daily.join(window_sum, daily["visit_date"] == window_sum["_target"], "left")
             .select("visit_date", "visit_count", (F.col("_sum") / F.lit(float(days))).alias("avg_7d")))
+
+
+# Reference SQL (DuckDB dialect) over silver_<table> and gold tables; made
+# runnable against raw extracts by ``reference_sql.standalone``.
+
+CARE_EPISODES_SQL = """
+WITH v AS (SELECT patient_id, visit_date FROM silver_encounters
+           WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL),
+d AS (SELECT DISTINCT patient_id, visit_date FROM v),
+s AS (SELECT patient_id, visit_date,
+             CASE WHEN lag(visit_date) OVER w IS NULL OR visit_date - lag(visit_date) OVER w > 30
+                  THEN 1 ELSE 0 END AS new_ep
+      FROM d WINDOW w AS (PARTITION BY patient_id ORDER BY visit_date)),
+e AS (SELECT patient_id, visit_date,
+             CAST(SUM(new_ep) OVER (PARTITION BY patient_id ORDER BY visit_date) AS INTEGER) AS episode_number
+      FROM s)
+SELECT e.patient_id, e.episode_number, MIN(e.visit_date) AS episode_start, MAX(e.visit_date) AS episode_end,
+       COUNT(*) AS encounter_count
+FROM v JOIN e ON v.patient_id = e.patient_id AND v.visit_date = e.visit_date
+GROUP BY e.patient_id, e.episode_number"""
+
+READMISSIONS_WITHIN_30_DAYS_SQL = """
+WITH x AS (SELECT encounter_id, patient_id, visit_date, readmitted_flag,
+                  COALESCE(discharge_date, visit_date) AS end_date,
+                  row_number() OVER () AS rid
+           FROM silver_encounters WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL),
+n AS (SELECT a.rid, MIN(b.visit_date) AS next_visit
+      FROM x a JOIN x b ON a.patient_id = b.patient_id AND a.rid <> b.rid AND b.visit_date > a.end_date
+      GROUP BY a.rid)
+SELECT x.encounter_id, x.patient_id, CAST(n.next_visit - x.end_date AS INTEGER) AS next_visit_days,
+       COALESCE(n.next_visit - x.end_date <= 30, false) AS readmitted_30d,
+       CASE WHEN x.readmitted_flag IS NULL THEN NULL
+            ELSE COALESCE(n.next_visit - x.end_date <= 30, false) = (x.readmitted_flag = 'YES') END AS flag_agrees
+FROM x LEFT JOIN n ON x.rid = n.rid"""
+
+APPEAL_TURNAROUND_SQL = """
+SELECT denial_reason_code, final_outcome, COUNT(*) AS appeal_count,
+       AVG(CAST(appeal_resolution_date - denial_date AS DOUBLE)) AS avg_days,
+       CAST(MIN(appeal_resolution_date - denial_date) AS INTEGER) AS min_days,
+       CAST(MAX(appeal_resolution_date - denial_date) AS INTEGER) AS max_days
+FROM silver_denials
+WHERE appeal_filed = 'YES' AND denial_date IS NOT NULL AND appeal_resolution_date IS NOT NULL
+GROUP BY denial_reason_code, final_outcome"""
+
+PROVIDER_WORKLOAD_SQL = """
+SELECT p.provider_id, p.name, p.specialty, COUNT(e.provider_id) AS encounter_count,
+       COUNT(DISTINCT e.patient_id) AS patient_count, AVG(CAST(e.length_of_stay AS DOUBLE)) AS avg_length_of_stay,
+       CAST(100.0 * COUNT(*) FILTER (WHERE e.readmitted_flag = 'YES') AS DOUBLE) / NULLIF(COUNT(e.provider_id), 0) AS readmission_rate
+FROM dim_provider p LEFT JOIN silver_encounters e ON e.provider_id = p.provider_id
+GROUP BY p.provider_id, p.name, p.specialty"""
+
+DEPARTMENT_MONTHLY_VOLUME_SQL = """
+SELECT department, visit_year, visit_month, COUNT(*) AS encounter_count,
+       CAST(COUNT(*) FILTER (WHERE visit_type = 'INPATIENT') AS BIGINT) AS inpatient_count,
+       CAST(COUNT(*) FILTER (WHERE visit_type = 'EMERGENCY') AS BIGINT) AS emergency_count
+FROM fact_encounters GROUP BY department, visit_year, visit_month"""
+
+TOP_PROCEDURES_BY_COST_SQL = """
+SELECT procedure_code, procedure_count, total_cost,
+       CAST(row_number() OVER (ORDER BY total_cost DESC, procedure_code) AS INTEGER) AS rank
+FROM (SELECT procedure_code, COUNT(*) AS procedure_count, CAST(SUM(procedure_cost) AS DECIMAL(28,2)) AS total_cost
+      FROM silver_procedures GROUP BY procedure_code)
+WHERE total_cost IS NOT NULL ORDER BY rank LIMIT 10"""
+
+TOP_DRUGS_BY_COST_SQL = """
+SELECT drug_name, prescription_count, total_cost,
+       CAST(row_number() OVER (ORDER BY total_cost DESC, drug_name) AS INTEGER) AS rank
+FROM (SELECT drug_name, COUNT(*) AS prescription_count, CAST(SUM(cost) AS DECIMAL(28,2)) AS total_cost
+      FROM silver_medications GROUP BY drug_name)
+WHERE total_cost IS NOT NULL ORDER BY rank LIMIT 10"""
+
+_STRIPPED_RESULT = "lower(regexp_replace(test_result, '^\\s+|\\s+$', '', 'g'))"
+
+ABNORMAL_LAB_RATE_SQL = f"""
+SELECT test_name, result_count, abnormal_count, critical_count,
+       CAST(100.0 * abnormal_count AS DOUBLE) / result_count AS abnormal_rate
+FROM (SELECT test_name, COUNT(*) AS result_count,
+             CAST(COUNT(*) FILTER (WHERE {_STRIPPED_RESULT} IN ('abnormal', 'critical')) AS BIGINT) AS abnormal_count,
+             CAST(COUNT(*) FILTER (WHERE {_STRIPPED_RESULT} = 'critical') AS BIGINT) AS critical_count
+      FROM silver_lab_tests WHERE status = 'COMPLETED' AND test_result IS NOT NULL GROUP BY test_name)"""
+
+LAB_RESULT_PIVOT_SQL = f"""
+SELECT encounter_id,
+       CAST(COUNT(*) FILTER (WHERE {_STRIPPED_RESULT} = 'normal') AS BIGINT) AS normal_count,
+       CAST(COUNT(*) FILTER (WHERE {_STRIPPED_RESULT} = 'abnormal') AS BIGINT) AS abnormal_count,
+       CAST(COUNT(*) FILTER (WHERE {_STRIPPED_RESULT} = 'critical') AS BIGINT) AS critical_count,
+       CAST(COUNT(*) FILTER (WHERE test_result IS NULL OR {_STRIPPED_RESULT} NOT IN ('normal', 'abnormal', 'critical')) AS BIGINT)
+         AS other_count
+FROM silver_lab_tests GROUP BY encounter_id"""
+
+CHRONIC_CONDITION_PREVALENCE_SQL = """
+SELECT d.diagnosis_code, COUNT(*) AS diagnosis_rows, COUNT(DISTINCT d.encounter_id) AS encounter_count,
+       COUNT(DISTINCT e.patient_id) AS patient_count,
+       CAST(COUNT(*) FILTER (WHERE lower(regexp_replace(d.chronic_flag, '^\\s+|\\s+$', '', 'g')) = 'yes') AS BIGINT) AS chronic_rows,
+       CAST(100.0 * COUNT(*) FILTER (WHERE lower(regexp_replace(d.chronic_flag, '^\\s+|\\s+$', '', 'g')) = 'yes') AS DOUBLE)
+         / COUNT(*) AS chronic_share
+FROM silver_diagnoses d LEFT JOIN silver_encounters e ON d.encounter_id = e.encounter_id
+GROUP BY d.diagnosis_code"""
+
+ENCOUNTER_COST_ROLLUP_SQL = """
+SELECT e.encounter_id,
+       COALESCE(dg.n, 0) AS diagnosis_count, COALESCE(pr.n, 0) AS procedure_count, pr.cost AS procedure_cost,
+       COALESCE(md.n, 0) AS medication_count, md.cost AS medication_cost, COALESCE(lb.n, 0) AS lab_count,
+       cl.billed AS billed_amount
+FROM silver_encounters e
+LEFT JOIN (SELECT encounter_id, COUNT(*) AS n FROM silver_diagnoses GROUP BY 1) dg USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, COUNT(*) AS n, CAST(SUM(procedure_cost) AS DECIMAL(28,2)) AS cost
+           FROM silver_procedures GROUP BY 1) pr USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, COUNT(*) AS n, CAST(SUM(cost) AS DECIMAL(28,2)) AS cost
+           FROM silver_medications GROUP BY 1) md USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, COUNT(*) AS n FROM silver_lab_tests GROUP BY 1) lb USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS billed
+           FROM silver_claims_and_billing GROUP BY 1) cl USING (encounter_id)"""
+
+POLYPHARMACY_PATIENTS_SQL = """
+SELECT e.patient_id, COUNT(DISTINCT m.drug_name) AS distinct_drugs, COUNT(*) AS medication_rows
+FROM silver_medications m JOIN silver_encounters e ON m.encounter_id = e.encounter_id
+WHERE e.patient_id IS NOT NULL GROUP BY e.patient_id HAVING COUNT(DISTINCT m.drug_name) >= 5"""
+
+PATIENT_VISIT_FREQUENCY_SQL = """
+SELECT visit_count, COUNT(*) AS patient_count
+FROM (SELECT p.patient_id, COUNT(e.patient_id) AS visit_count
+      FROM silver_patients p LEFT JOIN silver_encounters e ON e.patient_id = p.patient_id
+      WHERE p.patient_id IS NOT NULL GROUP BY p.patient_id)
+GROUP BY visit_count"""
+
+PATIENT_ACTIVITY_SUMMARY_SQL = """
+SELECT p.patient_id, COALESCE(v.n, 0) AS encounter_count, v.first_visit, v.last_visit,
+       COALESCE(c.n, 0) AS claim_count, c.billed AS total_billed, c.paid AS total_paid,
+       COALESCE(d.n, 0) AS denial_count
+FROM silver_patients p
+LEFT JOIN (SELECT patient_id, COUNT(*) AS n, MIN(visit_date) AS first_visit, MAX(visit_date) AS last_visit
+           FROM silver_encounters GROUP BY 1) v ON v.patient_id = p.patient_id
+LEFT JOIN (SELECT patient_id, COUNT(*) AS n, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS billed,
+                  CAST(SUM(paid_amount) AS DECIMAL(28,2)) AS paid
+           FROM silver_claims_and_billing GROUP BY 1) c ON c.patient_id = p.patient_id
+LEFT JOIN (SELECT patient_id, COUNT(*) AS n FROM fact_denials GROUP BY 1) d ON d.patient_id = p.patient_id
+WHERE p.patient_id IS NOT NULL"""
+
+PROVIDER_DENIAL_RATE_SQL = """
+SELECT e.provider_id, COUNT(*) AS claim_count, CAST(COUNT(*) FILTER (WHERE c.claim_status = 'DENIED') AS BIGINT) AS denied_count,
+       CAST(100.0 * COUNT(*) FILTER (WHERE c.claim_status = 'DENIED') AS DOUBLE) / COUNT(*) AS denial_rate,
+       CAST(SUM(CASE WHEN c.claim_status = 'DENIED' THEN c.billed_amount END) AS DECIMAL(28,2)) AS denied_billed
+FROM silver_claims_and_billing c LEFT JOIN silver_encounters e ON c.encounter_id = e.encounter_id
+GROUP BY e.provider_id"""
+
+CLAIM_BILLING_LAG_SQL = """
+SELECT c.insurance_provider, COUNT(*) AS claim_count, AVG(CAST(c.claim_billing_date - e.visit_date AS DOUBLE)) AS avg_lag_days,
+       CAST(MAX(c.claim_billing_date - e.visit_date) AS INTEGER) AS max_lag_days,
+       CAST(COUNT(*) FILTER (WHERE c.claim_billing_date - e.visit_date > 90) AS BIGINT) AS late_claims,
+       CAST(100.0 * COUNT(*) FILTER (WHERE c.claim_billing_date - e.visit_date > 90) AS DOUBLE) / COUNT(*) AS late_share
+FROM silver_claims_and_billing c JOIN silver_encounters e ON c.encounter_id = e.encounter_id
+WHERE c.claim_billing_date IS NOT NULL AND e.visit_date IS NOT NULL
+GROUP BY c.insurance_provider"""
+
+VISITS_MOVING_AVERAGE_SQL = """
+WITH d AS (SELECT visit_date, COUNT(*) AS visit_count FROM silver_encounters
+           WHERE visit_date IS NOT NULL GROUP BY visit_date)
+SELECT a.visit_date, a.visit_count, CAST(SUM(b.visit_count) AS DOUBLE) / 7 AS avg_7d
+FROM d a JOIN d b ON b.visit_date BETWEEN a.visit_date - INTERVAL 6 DAY AND a.visit_date
+GROUP BY a.visit_date, a.visit_count"""

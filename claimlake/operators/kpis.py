@@ -305,14 +305,14 @@ SELECT CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied, COUNT(*) AS de
 
 APPEAL_FILED_RATE_SQL = f"""
 SELECT denial_count, appealed_count, {_rate_sql('appealed_count', 'denial_count')} AS appeal_filed_rate
-FROM (SELECT COUNT(*) AS denial_count, CAST(COUNT_IF(appeal_filed = 'YES') AS BIGINT) AS appealed_count
+FROM (SELECT COUNT(*) AS denial_count, CAST(COUNT(*) FILTER (WHERE appeal_filed = 'YES') AS BIGINT) AS appealed_count
       FROM fact_denials)"""
 
 APPEAL_SUCCESS_RATE_SQL = f"""
 SELECT appealed_count, paid_after_appeal_count,
        {_rate_sql('paid_after_appeal_count', 'appealed_count')} AS appeal_success_rate
-FROM (SELECT CAST(COUNT_IF(appeal_filed = 'YES') AS BIGINT) AS appealed_count,
-             CAST(COUNT_IF(appeal_filed = 'YES' AND final_outcome = 'PAID') AS BIGINT) AS paid_after_appeal_count
+FROM (SELECT CAST(COUNT(*) FILTER (WHERE appeal_filed = 'YES') AS BIGINT) AS appealed_count,
+             CAST(COUNT(*) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID') AS BIGINT) AS paid_after_appeal_count
       FROM fact_denials)"""
 
 TOP_DENIAL_REASONS_SQL = """
@@ -362,7 +362,7 @@ GROUP BY visit_year, visit_month ORDER BY visit_year NULLS LAST, visit_month NUL
 
 READMISSION_RATE_SQL = f"""
 SELECT encounter_count, readmitted_count, {_rate_sql('readmitted_count', 'encounter_count')} AS readmission_rate
-FROM (SELECT COUNT(*) AS encounter_count, CAST(COUNT_IF(readmitted_flag = 'YES') AS BIGINT) AS readmitted_count
+FROM (SELECT COUNT(*) AS encounter_count, CAST(COUNT(*) FILTER (WHERE readmitted_flag = 'YES') AS BIGINT) AS readmitted_count
       FROM fact_encounters)"""
 
 AVERAGE_LENGTH_OF_STAY_SQL = """
@@ -380,14 +380,14 @@ FROM (SELECT insurance_provider, COUNT(*) AS claim_count,
              CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed,
              CAST(SUM(paid_amount) AS DECIMAL(28,2)) AS total_paid,
              CAST(SUM(unpaid_amount) AS DECIMAL(29,2)) AS total_unpaid,
-             COUNT_IF(claim_status = 'DENIED') AS denied
+             COUNT(*) FILTER (WHERE claim_status = 'DENIED') AS denied
       FROM fact_claims GROUP BY insurance_provider)"""
 
 DENIAL_RATE_BY_PAYER_MONTH_SQL = f"""
 SELECT insurance_provider, claim_year, claim_month, claim_count, denied_count,
        {_rate_sql('denied_count', 'claim_count')} AS denial_rate
 FROM (SELECT insurance_provider, claim_year, claim_month, COUNT(*) AS claim_count,
-             CAST(COUNT_IF(claim_status = 'DENIED') AS BIGINT) AS denied_count
+             CAST(COUNT(*) FILTER (WHERE claim_status = 'DENIED') AS BIGINT) AS denied_count
       FROM fact_claims GROUP BY insurance_provider, claim_year, claim_month)"""
 
 PAYER_MONTH_ROLLUP_SQL = """

@@ -312,3 +312,109 @@ def landing_schema_check(headers: Mapping[str, Sequence[str]]) -> DataFrame:
 def preview_columns(df: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
     """A handful of rows of chosen columns, in no particular order."""
     return df.select(*columns).limit(n)
+
+
+# Reference SQL (DuckDB dialect) over raw extracts (by table name) and
+# silver_<table> / gold tables; made runnable by ``reference_sql.standalone``.
+
+def _null_rate_sql(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS total_rows, "
+            f"CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_count, "
+            f"CAST(100.0 * COUNT(*) FILTER (WHERE {column} IS NULL) AS DOUBLE) / NULLIF(COUNT(*), 0) AS null_pct, "
+            f"COALESCE(CAST(100.0 * COUNT(*) FILTER (WHERE {column} IS NULL) AS DOUBLE) / NULLIF(COUNT(*), 0) > 10, false) "
+            f"AS warning FROM silver_{table}")
+
+
+NULL_RATE_REPORT_SQL = "\nUNION ALL\n".join(
+    _null_rate_sql(name, c) for name, spec in TABLES.items() for c in spec.date_columns)
+
+
+def _format_check_sql(table: str, column: str, day_first: bool) -> str:
+    if day_first:
+        shape, fmt, label = ("[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}", "%d-%m-%Y %H:%M",
+                             DAY_FIRST_FORMAT)
+    else:
+        shape, fmt, label = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d", ISO_DATE_FORMAT
+    bad = f"{column} IS NOT NULL AND NOT (regexp_full_match({column}, '{shape}') AND try_strptime({column}, '{fmt}') IS NOT NULL)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{label}' AS expected_format, "
+            f"COUNT(*) AS row_count, CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS missing_count, "
+            f"CAST(COUNT(*) FILTER (WHERE {bad}) AS BIGINT) AS unparseable_count, "
+            f"CAST(COUNT(*) - COUNT(*) FILTER (WHERE {column} IS NULL) - COUNT(*) FILTER (WHERE {bad}) AS BIGINT) AS valid_count FROM {table}")
+
+
+DATE_FORMAT_CHECK_SQL = "\nUNION ALL\n".join(
+    _format_check_sql(name, c, c in spec.day_first_dates)
+    for name, spec in TABLES.items() for c in spec.date_columns)
+
+
+def _key_uniqueness_sql(table: str, key: str) -> str:
+    cols = ", ".join(TABLES[table].columns)
+    return f"""SELECT '{table}' AS table_name, '{key}' AS key_column, CAST(SUM(n) AS BIGINT) AS row_count,
+  CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_key_rows,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL) AS BIGINT) AS distinct_keys,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL AND n >= 2) AS BIGINT) AS repeated_keys,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL AND versions >= 2) AS BIGINT) AS conflicting_keys,
+  COALESCE(SUM(n) FILTER (WHERE k IS NULL), 0) = 0 AND COUNT(*) FILTER (WHERE k IS NOT NULL AND n >= 2) = 0 AS is_unique
+FROM (SELECT k, SUM(c) AS n, COUNT(*) AS versions
+      FROM (SELECT {key} AS k, {cols}, COUNT(*) AS c FROM {table} GROUP BY ALL) GROUP BY k)"""
+
+
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(_key_uniqueness_sql(t, k) for t, k in KEY_CHECKS)
+
+
+def _orphan_sql(rel: str, child: str, col: str, parent: str, key: str) -> str:
+    return (f"SELECT '{rel}' AS relation, COUNT(*) AS child_rows, "
+            f"CAST(COUNT(*) FILTER (WHERE c.{col} IS NULL) AS BIGINT) AS null_reference_rows, "
+            f"CAST(COUNT(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+            f"(SELECT {key} FROM silver_{parent} WHERE {key} IS NOT NULL)) AS BIGINT) AS orphan_rows "
+            f"FROM silver_{child} c")
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in REFERENCES)
+
+CLAIM_ID_FANOUT_SQL = """
+SELECT b.claim_id, b.billing_rows, COALESCE(d.n, 0) AS denial_rows, b.billing_rows * COALESCE(d.n, 0) AS fact_denials_rows,
+       CAST((b.billing_rows - 1) * d.amount AS DECIMAL(38,2)) AS extra_denied_amount
+FROM (SELECT claim_id, COUNT(*) AS billing_rows FROM silver_claims_and_billing
+      WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING COUNT(*) >= 2) b
+LEFT JOIN (SELECT claim_id, COUNT(*) AS n, SUM(denied_amount) AS amount FROM silver_denials GROUP BY claim_id) d
+  ON b.claim_id = d.claim_id"""
+
+ENCOUNTER_CLAIM_RECONCILIATION_SQL = """
+WITH b AS (SELECT encounter_id, COUNT(*) AS n FROM silver_claims_and_billing GROUP BY encounter_id)
+SELECT e.encounter_id, 1 AS encounter_rows, COALESCE(b.n, 0) AS billing_rows,
+       CASE WHEN b.n IS NULL THEN 'unbilled' ELSE 'split_billing' END AS finding
+FROM silver_encounters e LEFT JOIN b ON b.encounter_id = e.encounter_id
+WHERE b.n IS NULL OR b.n >= 2
+UNION ALL
+SELECT b.encounter_id, 0, b.n, 'no_encounter' FROM b
+WHERE b.encounter_id IS NULL OR b.encounter_id NOT IN (SELECT encounter_id FROM silver_encounters
+                                                       WHERE encounter_id IS NOT NULL)"""
+
+LENGTH_OF_STAY_CONSISTENCY_SQL = """
+SELECT encounter_id, visit_date, discharge_date, length_of_stay,
+       CAST(discharge_date - visit_date AS INTEGER) AS date_days,
+       CASE WHEN discharge_date - visit_date < 0 THEN 'discharge_before_visit' ELSE 'stay_mismatch' END AS issue
+FROM silver_encounters
+WHERE visit_date IS NOT NULL AND discharge_date IS NOT NULL AND length_of_stay IS NOT NULL
+  AND length_of_stay <> discharge_date - visit_date"""
+
+
+def _coverage_sql(label: str, fact: str, col: str) -> str:
+    return (f"SELECT '{label}' AS date_column, COUNT(*) AS fact_rows, CAST(COUNT(*) FILTER (WHERE f.{col} IS NULL) AS BIGINT) AS null_dates, "
+            f"CAST(COUNT(*) FILTER (WHERE d.full_date IS NOT NULL) AS BIGINT) AS covered_rows, "
+            f"CAST(COUNT(*) FILTER (WHERE f.{col} IS NOT NULL AND d.full_date IS NULL) AS BIGINT) AS uncovered_rows "
+            f"FROM {fact} f LEFT JOIN dim_date d ON f.{col} = d.full_date")
+
+
+DATE_DIMENSION_COVERAGE_SQL = "\nUNION ALL\n".join([
+    _coverage_sql("fact_encounters.visit_date", "fact_encounters", "visit_date"),
+    _coverage_sql("fact_claims.claim_billing_date", "fact_claims", "claim_billing_date"),
+    _coverage_sql("fact_denials.denial_date", "fact_denials", "denial_date"),
+])
+
+SILVER_DEDUP_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{spec.dedup_rule}' AS dedup_rule, (SELECT COUNT(*) FROM {name}) AS raw_rows, "
+    f"(SELECT COUNT(*) FROM silver_{name}) AS silver_rows, "
+    f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM silver_{name}) AS removed_rows"
+    for name, spec in TABLES.items())

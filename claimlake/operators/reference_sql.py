@@ -13,4 +13,7 @@ from claimlake.operators.silver import SILVER_SQL
 def standalone(query: str) -> str:
     ctes = [f"silver_{name} AS ({sql})" for name, sql in SILVER_SQL.items()]
     ctes += [f"{name} AS ({sql})" for name, sql in GOLD_SQL.items()]
-    return "WITH " + ",\n".join(ctes) + "\n" + query
+    body = query.strip()
+    if body[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body

@@ -129,3 +129,25 @@ def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir:
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{alerts_dir}/data")
     _run(writer, f"{alerts_dir}/_checkpoint")
     return spark.read.parquet(f"{alerts_dir}/data")
+
+
+# Reference SQL (DuckDB dialect): what each stream holds once every row has
+# arrived, over silver_<table> and gold tables (``reference_sql.standalone``).
+
+CLAIMS_STREAM_INGEST_SQL = "SELECT * FROM silver_claims_and_billing"
+
+ENCOUNTER_STREAM_DAILY_COUNTS_SQL = """
+SELECT visit_date, COUNT(DISTINCT encounter_id) AS encounter_count
+FROM (SELECT encounter_id,
+             CASE WHEN regexp_full_match(visit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(visit_date, '%Y-%m-%d') AS DATE) END AS visit_date
+      FROM encounters)
+WHERE visit_date IS NOT NULL AND encounter_id IS NOT NULL GROUP BY visit_date"""
+
+DENIAL_STREAM_PAYER_TOTALS_SQL = """
+SELECT insurance_provider, CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied, COUNT(*) AS denial_count
+FROM fact_denials GROUP BY insurance_provider"""
+
+LAB_CRITICAL_ALERTS_STREAM_SQL = """
+SELECT DISTINCT lab_id, encounter_id, test_name, test_date FROM silver_lab_tests
+WHERE status = 'COMPLETED' AND lower(regexp_replace(test_result, '^\\s+|\\s+$', '', 'g')) = 'critical'"""

@@ -315,17 +315,17 @@ GROUP BY e.patient_id, e.episode_number"""
 
 READMISSIONS_WITHIN_30_DAYS_SQL = """
 WITH x AS (SELECT encounter_id, patient_id, visit_date, readmitted_flag,
-                  COALESCE(discharge_date, visit_date) AS end_date,
-                  row_number() OVER () AS rid
+                  COALESCE(discharge_date, visit_date) AS end_date
            FROM silver_encounters WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL),
-n AS (SELECT a.rid, MIN(b.visit_date) AS next_visit
-      FROM x a JOIN x b ON a.patient_id = b.patient_id AND a.rid <> b.rid AND b.visit_date > a.end_date
-      GROUP BY a.rid)
+n AS (SELECT a.encounter_id, MIN(b.visit_date) AS next_visit
+      FROM x a JOIN x b ON a.patient_id = b.patient_id AND a.encounter_id <> b.encounter_id
+                       AND b.visit_date > a.end_date
+      GROUP BY a.encounter_id)
 SELECT x.encounter_id, x.patient_id, CAST(n.next_visit - x.end_date AS INTEGER) AS next_visit_days,
        COALESCE(n.next_visit - x.end_date <= 30, false) AS readmitted_30d,
        CASE WHEN x.readmitted_flag IS NULL THEN NULL
             ELSE COALESCE(n.next_visit - x.end_date <= 30, false) = (x.readmitted_flag = 'YES') END AS flag_agrees
-FROM x LEFT JOIN n ON x.rid = n.rid"""
+FROM x LEFT JOIN n ON x.encounter_id = n.encounter_id"""
 
 APPEAL_TURNAROUND_SQL = """
 SELECT denial_reason_code, final_outcome, COUNT(*) AS appeal_count,

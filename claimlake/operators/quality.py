@@ -19,7 +19,7 @@ from claimlake.functions.cleaning import (
 )
 from claimlake.operators.dedup import keep_survivor
 from claimlake.operators.measures import rate
-from claimlake.operators.silver import clean
+from claimlake.operators.silver import CLEANED_SQL, clean
 from claimlake.specs import AUDIT_COLUMNS, CLAIMS, TABLES, TableSpec
 
 NULL_WARNING_PCT = 10.0
@@ -418,3 +418,49 @@ SILVER_DEDUP_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"(SELECT COUNT(*) FROM silver_{name}) AS silver_rows, "
     f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM silver_{name}) AS removed_rows"
     for name, spec in TABLES.items())
+
+
+def _conflict_sql(name: str) -> str:
+    spec = TABLES[name]
+    return (f"SELECT '{name}' AS table_name, {spec.key} AS key_value, COUNT(*) AS versions, "
+            f"CAST(SUM(n) AS BIGINT) AS raw_rows FROM (SELECT {', '.join(spec.columns)}, COUNT(*) AS n "
+            f"FROM ({CLEANED_SQL[name]}) WHERE {spec.key} IS NOT NULL GROUP BY ALL) "
+            f"GROUP BY {spec.key} HAVING COUNT(*) >= 2")
+
+
+CONFLICTING_KEY_RECORDS_SQL = "\nUNION ALL\n".join(_conflict_sql(n) for n, s in TABLES.items() if s.key)
+
+_CLAIM_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in CLAIMS.columns if c != CLAIMS.key)
+
+_CLAIMS_WITH_RAW_SQL = CLEANED_SQL["claims_and_billing"].replace(
+    " FROM claims_and_billing",
+    ", claim_billing_date AS raw_claim_billing_date, billed_amount AS raw_billed_amount, "
+    "paid_amount AS raw_paid_amount FROM claims_and_billing")
+
+INVALID_CLAIM_VALUES_SQL = f"""
+WITH cleaned AS ({_CLAIMS_WITH_RAW_SQL}),
+survivors AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY billing_id ORDER BY {_CLAIM_ORDER}) AS rn
+                             FROM cleaned) WHERE rn = 1)
+SELECT billing_id, 'claim_billing_date' AS column_name, raw_claim_billing_date AS raw_value FROM survivors
+WHERE raw_claim_billing_date IS NOT NULL AND claim_billing_date IS NULL
+UNION ALL
+SELECT billing_id, 'billed_amount', raw_billed_amount FROM survivors
+WHERE raw_billed_amount IS NOT NULL AND billed_amount IS NULL
+UNION ALL
+SELECT billing_id, 'paid_amount', raw_paid_amount FROM survivors
+WHERE raw_paid_amount IS NOT NULL AND paid_amount IS NULL"""
+
+
+def _trace_sql(layer: str, table: str, source: str, dtype: str) -> str:
+    return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{dtype}' AS data_type, COUNT(*) AS row_count, "
+            f"COUNT(*) FILTER (WHERE claim_billing_date IS NULL) AS null_count, "
+            f"CAST(100.0 * COUNT(*) FILTER (WHERE claim_billing_date IS NULL) AS DOUBLE) / NULLIF(COUNT(*), 0) "
+            f"AS null_pct FROM {source}")
+
+
+TRACE_COLUMN_SQL = "\nUNION ALL\n".join([
+    _trace_sql("landing", "claims_and_billing", "claims_and_billing", "string"),
+    _trace_sql("bronze", "claims_and_billing", "claims_and_billing", "string"),
+    _trace_sql("silver", "claims_and_billing", "silver_claims_and_billing", "date"),
+    _trace_sql("gold", "fact_claims", "fact_claims", "date"),
+])

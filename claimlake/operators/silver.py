@@ -86,7 +86,8 @@ def silver_lab_tests(bronze: DataFrame) -> DataFrame:
 # survivor rules independently of the DataFrame code above, and is used by
 # the tests to check it; lineage columns are left out.
 
-def _silver_sql(spec: TableSpec) -> str:
+def _cleaned_sql(spec: TableSpec) -> str:
+    """Every extract row with the spec's cleaning applied, before deduplication."""
     def expr(c: str) -> str:
         q = f'"{c}"'
         if c in spec.iso_dates:
@@ -106,14 +107,19 @@ def _silver_sql(spec: TableSpec) -> str:
             return f"trim({q})"
         return q
 
-    cleaned = ", ".join(f"{expr(c)} AS {c}" for c in spec.columns)
+    return "SELECT " + ", ".join(f"{expr(c)} AS {c}" for c in spec.columns) + f" FROM {spec.name}"
+
+
+def _silver_sql(spec: TableSpec) -> str:
     cols = ", ".join(spec.columns)
     if not spec.key:
-        return f"SELECT DISTINCT {cleaned} FROM {spec.name}"
+        return f"SELECT DISTINCT * FROM ({_cleaned_sql(spec)})"
     order = ", ".join(f"{c} ASC NULLS LAST" for c in spec.columns if c != spec.key)
     return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) "
-            f"AS _rn FROM (SELECT {cleaned} FROM {spec.name})) WHERE _rn = 1")
+            f"AS _rn FROM ({_cleaned_sql(spec)})) WHERE _rn = 1")
+
 
+CLEANED_SQL = {name: _cleaned_sql(spec) for name, spec in specs.TABLES.items()}
 
 SILVER_PATIENTS_SQL = _silver_sql(specs.PATIENTS)
 SILVER_PROVIDERS_SQL = _silver_sql(specs.PROVIDERS)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.cleaning import strip_label
+from claimlake.functions.keys import spread_null_key
 from claimlake.operators.kpis import DENIED, FILED, READMITTED
 from claimlake.operators.measures import rate, top_k
 
@@ -251,7 +252,8 @@ def patient_activity_summary(patients: DataFrame, encounters: DataFrame, claims:
 def _claims_with_encounter(claims: DataFrame, encounters: DataFrame, *enc_cols: str) -> DataFrame:
     enc = encounters.where(F.col("encounter_id").isNotNull()).select(
         F.col("encounter_id").alias("_eid"), *enc_cols)
-    return claims.join(enc, claims["encounter_id"] == enc["_eid"], "left").drop("_eid")
+    key = spread_null_key(claims["encounter_id"], "billing_id")
+    return claims.join(enc, key == enc["_eid"], "left").drop("_eid")
 
 
 def provider_denial_rate(claims: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -190,11 +190,14 @@ REFERENCES = (
 )
 
 
-def reference_profile(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows, NULL references and references that match no parent key."""
+def reference_profile(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """Child rows, NULL references and references that match no parent key.
+
+    ``parent_keys`` holds the parent's key values in its only column.
+    """
     refs = child.groupBy(column).agg(_count().alias("_n"))
-    keys = parent.where(F.col(parent_key).isNotNull()).select(
-        F.col(parent_key).alias("_parent_key")).distinct()
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key")).where(
+        F.col("_parent_key").isNotNull()).distinct()
     joined = refs.join(keys, refs[column] == keys["_parent_key"], "left")
     return joined.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
@@ -203,9 +206,15 @@ def reference_profile(child: DataFrame, column: str, parent: DataFrame, parent_k
                    F.lit(0)).alias("orphan_rows"))
 
 
-def orphan_references(silver: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_references(silver: Mapping[str, DataFrame],
+                      parent_keys: Mapping[tuple[str, str], DataFrame] | None = None) -> DataFrame:
+    """One row per reference; ``parent_keys`` may supply (table, key) -> key values."""
+    parent_keys = parent_keys or {}
+
+    def keys(parent: str, key: str) -> DataFrame:
+        return parent_keys.get((parent, key), silver[parent].select(key))
     return _stack(
-        reference_profile(silver[child], col, silver[parent], key).select(
+        reference_profile(silver[child], col, keys(parent, key)).select(
             F.lit(rel).alias("relation"), "child_rows", "null_reference_rows", "orphan_rows")
         for rel, child, col, parent, key in REFERENCES)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.operators import gold
 from claimlake.operators.bronze import load_time, with_audit_columns
@@ -71,21 +72,37 @@ class DerivedLayers(Layers):
     """Layers computed on the fly from extracts in ``landing``."""
 
     def __init__(self, spark: SparkSession, landing: str, fmt: str = "parquet",
-                 loaded_at: dt.datetime | None = None):
+                 loaded_at: dt.datetime | None = None, lineage: bool = True):
+        """``lineage=False`` leaves out the bronze lineage columns.
+
+        Reports never read them, and without them the silver deduplication
+        shuffles only business columns instead of a file path per row.
+        """
         self.spark = spark
         self.landing = landing
         self.fmt = fmt
         self.loaded_at = loaded_at or load_time()
+        self.lineage = lineage
 
     def extract(self, table: str) -> DataFrame:
         return read_extract(self.spark, self.landing, table, self.fmt)
 
     def bronze(self, table: str) -> DataFrame:
-        return with_audit_columns(self.extract(table), self.loaded_at)
+        raw = self.extract(table)
+        return with_audit_columns(raw, self.loaded_at) if self.lineage else raw
 
     def silver(self, table: str) -> DataFrame:
         return silver_table(self.bronze(table), TABLES[table])
 
+    def silver_keys(self, table: str) -> DataFrame:
+        """The distinct non-NULL keys of a keyed silver table, read from the extract.
+
+        Key deduplication keeps exactly one row per distinct key, so the key
+        set needs neither cleaning nor the survivor choice.
+        """
+        key = TABLES[table].key
+        return self.extract(table).select(key).where(F.col(key).isNotNull()).distinct()
+
 
 class StoredLayers(Layers):
     """Layers read back from a warehouse written by a refresh."""

@@ -24,7 +24,12 @@ from claimlake.streaming import jobs as streams
 
 
 def _layers(spark: SparkSession, source_dir: str) -> DerivedLayers:
-    return DerivedLayers(spark, source_dir)
+    """Layers for reports: lineage columns are not needed, so they are not carried."""
+    return DerivedLayers(spark, source_dir, lineage=False)
+
+
+def _layers_with_lineage(spark: SparkSession, source_dir: str) -> DerivedLayers:
+    return DerivedLayers(spark, source_dir, lineage=True)
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -90,7 +95,7 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver(name: str):
     def build(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _stored(spark, _layers(spark, source_dir).silver(name), f"silver_{name}")
+        return _stored(spark, _layers_with_lineage(spark, source_dir).silver(name), f"silver_{name}")
     build.__name__ = f"silver_{name}"
     build.__doc__ = f"Clean and deduplicate the {name} extract; returns the stored silver table."
     return build
@@ -138,7 +143,7 @@ def null_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trace_column(spark: SparkSession, source_dir: str) -> DataFrame:
-    L = _layers(spark, source_dir)
+    L = _layers_with_lineage(spark, source_dir)
     name = "claims_and_billing"
     return quality.trace_column([("landing", name, L.extract(name)), ("bronze", name, L.bronze(name)),
                                  ("silver", name, L.silver(name)), ("gold", "fact_claims", L.fact_claims)],
@@ -154,7 +159,9 @@ def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_references(_silver_tables(_layers(spark, source_dir)))
+    L = _layers(spark, source_dir)
+    keyed = {(n, s.key): L.silver_keys(n) for n, s in TABLES.items() if s.key}
+    return quality.orphan_references(_silver_tables(L), keyed)
 
 
 def claim_id_fanout(spark: SparkSession, source_dir: str) -> DataFrame:

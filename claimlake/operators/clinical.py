@@ -296,6 +296,38 @@ def visits_moving_average(encounters: DataFrame, days: int = 7) -> DataFrame:
             .select("visit_date", "visit_count", (F.col("_sum") / F.lit(float(days))).alias("avg_7d")))
 
 
+
+def department_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
+    """Stay statistics per department and visit type over encounters reporting a stay.
+
+    The exact median uses the same distributed rank walk as the billed-amount
+    percentiles: stays are reduced to (group, stay, multiplicity) first, so
+    work per group is bounded by its distinct stay lengths.
+    """
+    keys = ["department", "visit_type"]
+    stays = (fact_encounters.where(F.col("length_of_stay").isNotNull())
+             .groupBy(*keys, "length_of_stay").agg(_count().alias("_m")))
+    run = Window.partitionBy(*keys).orderBy("length_of_stay").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (stays.withColumn("_hi", F.sum("_m").over(run))
+              .withColumn("_n", F.sum("_m").over(Window.partitionBy(*keys)))
+              .withColumn("_lo", F.col("_hi") - F.col("_m"))
+              .withColumn("_pos", F.lit(0.5) * (F.col("_n") - 1)))
+
+    def value_at(rank: Column) -> Column:
+        hit = (rank >= F.col("_lo")) & (rank < F.col("_hi"))
+        return F.max(F.when(hit, F.col("length_of_stay").cast("double")))
+    agg = ranked.groupBy(*keys).agg(
+        F.sum("_m").alias("stay_count"),
+        (F.sum(F.col("length_of_stay") * F.col("_m")) / F.sum("_m")).cast("double").alias("avg_length_of_stay"),
+        value_at(F.floor("_pos")).alias("_a"), value_at(F.ceil("_pos")).alias("_b"),
+        F.first("_pos").alias("_p"), F.min("length_of_stay").alias("min_length_of_stay"),
+        F.max("length_of_stay").alias("max_length_of_stay"))
+    median = F.col("_a") + (F.col("_b") - F.col("_a")) * (F.col("_p") - F.floor("_p"))
+    return agg.select(*keys, "stay_count", "avg_length_of_stay", median.alias("median_length_of_stay"),
+                      "min_length_of_stay", "max_length_of_stay")
+
+
 # Reference SQL (DuckDB dialect) over silver_<table> and gold tables; made
 # runnable against raw extracts by ``reference_sql.standalone``.
 
@@ -455,3 +487,9 @@ WITH d AS (SELECT visit_date, COUNT(*) AS visit_count FROM silver_encounters
 SELECT a.visit_date, a.visit_count, CAST(SUM(b.visit_count) AS DOUBLE) / 7 AS avg_7d
 FROM d a JOIN d b ON b.visit_date BETWEEN a.visit_date - INTERVAL 6 DAY AND a.visit_date
 GROUP BY a.visit_date, a.visit_count"""
+
+DEPARTMENT_LENGTH_OF_STAY_SQL = """
+SELECT department, visit_type, COUNT(*) AS stay_count, AVG(CAST(length_of_stay AS DOUBLE)) AS avg_length_of_stay,
+       quantile_cont(CAST(length_of_stay AS DOUBLE), 0.5) AS median_length_of_stay,
+       MIN(length_of_stay) AS min_length_of_stay, MAX(length_of_stay) AS max_length_of_stay
+FROM fact_encounters WHERE length_of_stay IS NOT NULL GROUP BY department, visit_type"""

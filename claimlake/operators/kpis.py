@@ -263,6 +263,40 @@ def billed_amount_percentiles(fact_claims: DataFrame) -> DataFrame:
     return agg.select(*cols)
 
 
+
+def denial_recovery(fact_denials: DataFrame) -> DataFrame:
+    """Denied amount won back through appeals, per payer and denial reason code.
+
+    Recovered means an appealed denial whose final outcome is payment.
+    """
+    filed = F.col("appeal_filed") == FILED
+    won = filed & (F.col("final_outcome") == PAID_OUTCOME)
+    return (fact_denials.groupBy("insurance_provider", "denial_reason_code")
+            .agg(_count().alias("denial_count"), F.count_if(filed).alias("appealed_count"),
+                 F.sum("denied_amount").alias("total_denied"),
+                 F.sum(F.when(won, F.col("denied_amount"))).alias("recovered_amount"))
+            .withColumn("recovery_rate", rate(F.col("recovered_amount"), F.col("total_denied"))))
+
+
+def payer_mix_by_month(fact_claims: DataFrame) -> DataFrame:
+    """Each payer's share of the month's billed amount and its change from the previous month.
+
+    Shares are computed on (month, payer) totals: the month total is a window
+    per month and the previous month's share a window per payer, both over
+    already-aggregated rows (months x payers), never over claims.
+    """
+    monthly = (fact_claims.where(F.col("claim_year").isNotNull())
+               .groupBy("claim_year", "claim_month", "insurance_provider")
+               .agg(F.sum("billed_amount").alias("total_billed")))
+    month_total = F.sum("total_billed").over(Window.partitionBy("claim_year", "claim_month"))
+    shared = monthly.withColumn("billed_share", rate(F.col("total_billed"), month_total))
+    by_payer = Window.partitionBy("insurance_provider").orderBy("claim_year", "claim_month")
+    prev_year, prev_month = F.lag("claim_year").over(by_payer), F.lag("claim_month").over(by_payer)
+    consecutive = (F.col("claim_year") * 12 + F.col("claim_month")) - (prev_year * 12 + prev_month) == 1
+    change = F.when(consecutive, F.col("billed_share") - F.lag("billed_share").over(by_payer))
+    return shared.withColumn("share_change", change)
+
+
 # Reference SQL (DuckDB dialect) for each measure, over the gold tables; made
 # runnable against raw extracts by ``reference_sql.standalone``. Sums are cast
 # to the widths Spark gives decimal sums, rates are doubles.
@@ -422,3 +456,23 @@ SELECT insurance_provider, COUNT(*) AS claim_count,
        quantile_cont(CAST(billed_amount AS DOUBLE), 0.5) AS median_billed,
        quantile_cont(CAST(billed_amount AS DOUBLE), 0.9) AS p90_billed
 FROM fact_claims WHERE billed_amount IS NOT NULL GROUP BY insurance_provider"""
+
+DENIAL_RECOVERY_SQL = f"""
+SELECT insurance_provider, denial_reason_code, COUNT(*) AS denial_count,
+       COUNT(*) FILTER (WHERE appeal_filed = 'YES') AS appealed_count,
+       CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied,
+       CAST(SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID') AS DECIMAL(28,2))
+         AS recovered_amount,
+       {_rate_sql("SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID')",
+                  "SUM(denied_amount)")} AS recovery_rate
+FROM fact_denials GROUP BY insurance_provider, denial_reason_code"""
+
+PAYER_MIX_BY_MONTH_SQL = f"""
+WITH m AS (SELECT claim_year, claim_month, insurance_provider, CAST(SUM(billed_amount) AS DECIMAL(28,2)) AS total_billed
+           FROM fact_claims WHERE claim_year IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, {_rate_sql('total_billed', 'SUM(total_billed) OVER (PARTITION BY claim_year, claim_month)')}
+               AS billed_share FROM m)
+SELECT s.*, CASE WHEN (claim_year * 12 + claim_month)
+                      - lag(claim_year * 12 + claim_month) OVER w = 1
+                 THEN billed_share - lag(billed_share) OVER w END AS share_change
+FROM s WINDOW w AS (PARTITION BY insurance_provider ORDER BY claim_year, claim_month)"""

@@ -270,6 +270,9 @@ visit_trend = _on_encounters(kpis.visit_trend)
 readmission_rate = _on_encounters(kpis.readmission_rate)
 average_length_of_stay = _on_encounters(kpis.average_length_of_stay)
 department_monthly_volume = _on_encounters(clinical.department_monthly_volume)
+department_length_of_stay = _on_encounters(clinical.department_length_of_stay)
+denial_recovery = _on_denials(kpis.denial_recovery)
+payer_mix_by_month = _on_claims(kpis.payer_mix_by_month)
 
 
 # --- clinical and operational analytics ------------------------------------------------

@@ -106,16 +106,55 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_di
 def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: DataFrame,
                                table_dir: str, fmt: str = "parquet",
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Denials upserted by denial_id as they land, totalled per payer of the matched claim."""
+    """Running denied-amount totals per payer, kept current as denials land.
+
+    Denials are upserted by denial_id (the survivor state as in
+    ``upsert_by_key``). For every micro-batch, each changed denial adds its
+    new contribution and withdraws the one of the version it replaces, so a
+    re-sent denial is never counted twice. The contributions are joined to
+    the fixed silver claims on claim_id (fan-out as in the denials fact) and
+    written as per-payer deltas under the batch id; the totals are the sum
+    of all deltas. Both writes are idempotent per batch id, so a replayed
+    batch after a restart changes nothing.
+    """
     rows = clean(stream_extract(spark, source_dir, DENIALS.name, fmt, max_files_per_trigger), DENIALS)
-    order = survivor_order(rows, DENIALS.key)
-    upsert_by_key(rows, DENIALS.key, order, table_dir)
-    denials = read_upserted(spark, table_dir, DENIALS.key, order)
-    clm = claims.where(F.col("claim_id").isNotNull()).select(
+    key = DENIALS.key
+    order = survivor_order(rows, key)
+    state = rows.groupBy(key).agg(F.min(_ranked(order)).alias("_survivor"))
+    payers = claims.where(F.col("claim_id").isNotNull()).select(
         F.col("claim_id").alias("_claim"), "insurance_provider")
-    joined = denials.join(clm, denials["claim_id"] == clm["_claim"], "left")
-    return joined.groupBy("insurance_provider").agg(
-        F.sum("denied_amount").alias("total_denied"), F.count(F.lit(1)).alias("denial_count"))
+    changes_dir, deltas_dir = f"{table_dir}/changes", f"{table_dir}/payer_deltas"
+
+    def contribution(denials: DataFrame, sign: int) -> DataFrame:
+        joined = denials.join(payers, denials["claim_id"] == payers["_claim"], "left")
+        amount = F.col("denied_amount")
+        return joined.select("insurance_provider", (amount * sign).alias("_amount"),
+                             F.lit(sign).cast("bigint").alias("_rows"),
+                             (amount.isNotNull().cast("bigint") * sign).alias("_amounts"))
+
+    def unpack(df: DataFrame) -> DataFrame:
+        return df.select(key, *[F.col(f"_survivor.{c}.v").alias(c) for c in ("claim_id", "denied_amount")])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+        new = unpack(spark.read.parquet(f"{changes_dir}/batch={batch_id}"))
+        earlier = spark.read.parquet(changes_dir).where(F.col("batch") < batch_id)
+        touched = new.select(key)
+        previous = unpack(earlier.join(touched, earlier[key].eqNullSafe(touched[key]), "left_semi")
+                          .groupBy(key).agg(F.min("_survivor").alias("_survivor")))
+        parts = contribution(new, 1).unionByName(contribution(previous, -1))
+        (parts.groupBy("insurance_provider")
+         .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"), F.sum("_amounts").alias("_amounts"))
+         .write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}"))
+
+    _run(state.writeStream.outputMode("update").foreachBatch(apply), f"{table_dir}/_checkpoint")
+    totals = spark.read.parquet(deltas_dir).groupBy("insurance_provider").agg(
+        F.sum("_amount").alias("_amount"), F.sum("_rows").alias("denial_count"),
+        F.sum("_amounts").alias("_amounts"))
+    return totals.where(F.col("denial_count") > 0).select(
+        "insurance_provider",
+        F.when(F.col("_amounts") > 0, F.col("_amount")).cast("decimal(28,2)").alias("total_denied"),
+        "denial_count")
 
 
 def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir: str,

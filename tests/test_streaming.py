@@ -74,3 +74,28 @@ def test_lab_alerts(spark, odd, landing, tmp_path):
     want = (labs.where("status = 'COMPLETED' and lower(trim(test_result)) = 'critical'")
             .select("lab_id", "encounter_id", "test_name", "test_date").distinct())
     assert got.count() == want.count() and _same(got, want)
+
+
+def test_resent_denial_replaces_its_earlier_version_across_restarts(spark, tmp_path):
+    # Made-up denials and claims: D1 is re-sent in a later file with a smaller
+    # reason code, so the later version becomes the survivor.
+    from claimlake.specs import CLAIMS, DENIALS
+    from decimal import Decimal
+    cols = ", ".join(f"{c} string" for c in DENIALS.columns)
+    first = [("D1", "C1", "DR05", "Late", "100.00", "2025-01-10", "Yes", None, None, None),
+             ("D2", "C2", "DR01", "Auth", "40.00", "2025-01-11", "No", None, None, None)]
+    second = [("D1", "C1", "DR02", "Late", "70.00", "2025-01-10", "Yes", None, None, None),
+              ("D3", "C404", "DR03", "Code", None, "2025-01-12", "No", None, None, None)]
+    landing = tmp_path / "landing"
+    spark.createDataFrame(first, cols).coalesce(1).write.parquet(str(landing / "denials_1.parquet"))
+    claim_cols = ", ".join(f"{c} string" for c in CLAIMS.columns)
+    claims = spark.createDataFrame(
+        [("B1", "P1", "E1", "C1", "AETNA", "CASH", None, "1", "1", "DENIED", None),
+         ("B2", "P2", "E2", "C2", "CIGNA", "CASH", None, "1", "1", "DENIED", None),
+         ("B3", "P3", "E3", "C2", "CIGNA", "CASH", None, "1", "1", "DENIED", None)], claim_cols)
+    target = str(tmp_path / "t")
+    jobs.denial_stream_payer_totals(spark, str(landing), claims, target)
+    spark.createDataFrame(second, cols).coalesce(1).write.parquet(str(landing / "denials_2.parquet"))
+    got = {r.insurance_provider: (r.total_denied, r.denial_count)
+           for r in jobs.denial_stream_payer_totals(spark, str(landing), claims, target).collect()}
+    assert got == {"AETNA": (Decimal("70.00"), 1), "CIGNA": (Decimal("80.00"), 2), None: (None, 1)}

@@ -303,19 +303,21 @@ def date_dimension_coverage(dates: Sequence[tuple[str, DataFrame, str]], dim_dat
     return _stack(frames)
 
 
+def header_findings(table: str, found: Sequence[str]) -> list[tuple[str, str, str]]:
+    """(table, column, 'present' | 'missing' | 'extra') for one delivered header."""
+    expected = TABLES[table].columns
+    rows = [(table, c, "present" if c in found else "missing") for c in expected]
+    return rows + [(table, c, "extra") for c in found if c not in expected]
+
+
 def landing_schema_check(headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Compare delivered headers with the expected column lists (report only)."""
+    """Compare delivered headers with the expected column lists (report only).
+
+    Headers are file metadata (column names), not table data.
+    """
     from pyspark.sql import SparkSession
-    spark = SparkSession.active()
-    rows = []
-    for name, found in headers.items():
-        expected = TABLES[name].columns
-        for c in expected:
-            rows.append((name, c, "present" if c in found else "missing"))
-        for c in found:
-            if c not in expected:
-                rows.append((name, c, "extra"))
-    return spark.createDataFrame(rows, "table_name string, column_name string, finding string")
+    rows = [r for name, found in headers.items() for r in header_findings(name, found)]
+    return SparkSession.active().createDataFrame(rows, "table_name string, column_name string, finding string")
 
 
 def preview_columns(df: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:

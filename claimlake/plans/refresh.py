@@ -9,17 +9,21 @@ and checked afterwards by re-reading each stored table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.operators import gold
 from claimlake.operators.bronze import load_time, with_audit_columns
+from claimlake.operators.quality import header_findings
 from claimlake.operators.silver import silver_table
 from claimlake.sources.extracts import read_extract
 from claimlake.sources.storage import Warehouse, try_count
 from claimlake.specs import GOLD_TABLES, SERVING_VIEWS, TABLES
 
+log = logging.getLogger(__name__)
+
 INGEST_SCHEMA = "table_name string, status string, row_count bigint, error string"
 COUNT_SCHEMA = "table_name string, row_count bigint"
 LAYER_COUNT_SCHEMA = "layer string, table_name string, row_count bigint"
@@ -35,7 +39,13 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: Warehouse,
     outcome = []
     for name in tables:
         try:
-            df = with_audit_columns(read_extract(spark, landing, name, fmt), loaded_at)
+            raw = read_extract(spark, landing, name, fmt)
+            # The header is checked before anything is written; differences are
+            # reported, never rejected, and extra columns pass through.
+            odd = [(c, f) for _, c, f in header_findings(name, raw.columns) if f != "present"]
+            if odd:
+                log.warning("extract %s header differs from the expected columns: %s", name, odd)
+            df = with_audit_columns(raw, loaded_at)
             outcome.append((name, "loaded", warehouse.write(df, "bronze", name), None))
         except Exception as exc:  # reported per table by design
             outcome.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))

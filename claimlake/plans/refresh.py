@@ -170,3 +170,56 @@ def stored_tables(spark: SparkSession, warehouse: Warehouse) -> dict[tuple[str,
     for name in GOLD_TABLES:
         out[("gold", name)] = warehouse.read(spark, "gold", name)
     return out
+
+
+# Reference SQL (DuckDB dialect) for what each load reports, over raw
+# extracts (by table name), silver_<table> and gold tables; made runnable by
+# ``claimlake.operators.reference_sql.standalone``.
+
+_GOLD_COLUMNS = {"dim_patient": 14, "dim_provider": 8, "dim_date": 8, "fact_encounters": 23,
+                 "fact_claims": 22, "fact_denials": 24}
+
+
+def _counts_sql(rows: list[tuple[str, ...]]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT {', '.join(r)}" for r in rows)
+
+
+BRONZE_INGEST_SQL = _counts_sql([
+    (f"'{n}' AS table_name", "'loaded' AS status", f"(SELECT COUNT(*) FROM {n}) AS row_count",
+     "CAST(NULL AS VARCHAR) AS error") for n in TABLES])
+
+SILVER_REFRESH_SQL = _counts_sql([
+    (f"'{n}' AS table_name", f"(SELECT COUNT(*) FROM silver_{n}) AS row_count") for n in TABLES])
+
+INCREMENTAL_SILVER_MERGE_SQL = SILVER_REFRESH_SQL
+
+GOLD_REFRESH_SQL = _counts_sql([
+    (f"'{n}' AS table_name", f"(SELECT COUNT(*) FROM {n}) AS row_count") for n in GOLD_TABLES])
+
+PUBLISH_SERVING_VIEWS_SQL = _counts_sql([
+    (f"'{n}' AS view_name", f"(SELECT COUNT(*) FROM {n}) AS row_count") for n in SERVING_VIEWS])
+
+_LAYER_ROWS = ([("bronze", n, n, len(TABLES[n].columns) + 3) for n in TABLES]
+               + [("silver", n, f"silver_{n}", len(TABLES[n].columns) + 3) for n in TABLES]
+               + [("gold", n, n, _GOLD_COLUMNS[n]) for n in GOLD_TABLES])
+
+FULL_REFRESH_SQL = _counts_sql([
+    (f"'{layer}' AS layer", f"'{name}' AS table_name", f"(SELECT COUNT(*) FROM {src}) AS row_count")
+    for layer, name, src, _ in _LAYER_ROWS])
+
+TABLE_COUNTS_SQL = _counts_sql([
+    (f"'{layer}' AS layer", f"'{name}' AS table_name", f"(SELECT COUNT(*) FROM {src}) AS row_count",
+     f"{cols} AS column_count") for layer, name, src, cols in _LAYER_ROWS])
+
+RECONCILE_COUNTS_SQL = _counts_sql([
+    (f"'{layer}' AS layer", f"'{name}' AS table_name", f"(SELECT COUNT(*) FROM {src}) AS expected_rows",
+     f"(SELECT COUNT(*) FROM {src}) AS actual_rows", "'match' AS status")
+    for layer, name, src, _ in _LAYER_ROWS])
+
+LANDING_SCHEMA_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS table_name, COALESCE(e.column_name, f.column_name) AS column_name,
+       CASE WHEN f.column_name IS NULL THEN 'missing' WHEN e.column_name IS NULL THEN 'extra' ELSE 'present' END
+         AS finding
+FROM (SELECT unnest([{', '.join(f"'{c}'" for c in TABLES[n].columns)}]) AS column_name) e
+FULL JOIN (SELECT column_name FROM (DESCRIBE {n})) f ON e.column_name = f.column_name"""
+    for n in TABLES)

@@ -44,3 +44,11 @@ def try_count(spark: SparkSession, path: str, fmt: str = "parquet") -> int | Non
         return spark.read.format(fmt).load(path).count()
     except Exception:  # an unreadable table is a finding, not a failure
         return None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever filesystem its URI names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

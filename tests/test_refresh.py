@@ -22,7 +22,7 @@ def refreshed(spark, sf0001, tmp_path_factory):
     return wh, written, checks
 
 
-def test_full_refresh_writes_24_tables_with_contract_counts(spark, sf0001, refreshed):
+def test_full_refresh_writes_24_tables_with_expected_counts(spark, sf0001, refreshed):
     wh, written, checks = refreshed
     assert len(written) == 24 and {c[4] for c in checks} == {"match"}
     L = DerivedLayers(spark, sf0001)

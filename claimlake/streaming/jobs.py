@@ -53,6 +53,21 @@ def _ranked(columns: Sequence[str]) -> Column:
                       for c in columns])
 
 
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    Upsert and dedup state grows with every key ever seen (late rows must
+    still count), so it has to live on local disk with only a cache in
+    memory, and checkpoint as a changelog rather than full snapshots.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -81,6 +96,7 @@ def read_upserted(spark: SparkSession, table_dir: str, key: str, order: Sequence
 def claims_stream_ingest(spark: SparkSession, source_dir: str, table_dir: str,
                          fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean claim rows as they land and upsert them by billing_id; returns the table."""
+    use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, CLAIMS.name, fmt, max_files_per_trigger), CLAIMS)
     order = survivor_order(rows, CLAIMS.key)
     upsert_by_key(rows, CLAIMS.key, order, table_dir)
@@ -91,6 +107,7 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_di
                                   fmt: str = "parquet",
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct encounters per visit date, updated per micro-batch; no window ever closes."""
+    use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, ENCOUNTERS.name, fmt, max_files_per_trigger)
                  .select("encounter_id", "visit_date"), ENCOUNTERS)
     counts = (rows.where(F.col("visit_date").isNotNull() & F.col("encounter_id").isNotNull())
@@ -117,6 +134,7 @@ def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: Dat
     of all deltas. Both writes are idempotent per batch id, so a replayed
     batch after a restart changes nothing.
     """
+    use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, DENIALS.name, fmt, max_files_per_trigger), DENIALS)
     key = DENIALS.key
     order = survivor_order(rows, key)
@@ -161,6 +179,7 @@ def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir:
                                fmt: str = "parquet",
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per distinct completed critical result; alerts are appended as they arise."""
+    use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, LAB_TESTS.name, fmt, max_files_per_trigger), LAB_TESTS)
     alerts = (rows.where((F.col("status") == COMPLETED) & (strip_label("test_result") == "critical"))
               .select("lab_id", "encounter_id", "test_name", "test_date")

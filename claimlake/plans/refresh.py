@@ -18,6 +18,7 @@ from claimlake.operators import gold
 from claimlake.operators.bronze import load_time, with_audit_columns
 from claimlake.operators.quality import header_findings
 from claimlake.operators.silver import silver_table
+from claimlake.plans.parallel import run_each as _each
 from claimlake.sources.extracts import read_extract
 from claimlake.sources.storage import Warehouse, try_count
 from claimlake.specs import GOLD_TABLES, SERVING_VIEWS, TABLES
@@ -36,8 +37,8 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: Warehouse,
                   loaded_at: dt.datetime | None = None) -> list[tuple]:
     """Land each extract as a bronze table; a failed extract is recorded, the rest continue."""
     loaded_at = loaded_at or load_time()
-    outcome = []
-    for name in tables:
+
+    def land(name: str) -> tuple:
         try:
             raw = read_extract(spark, landing, name, fmt)
             # The header is checked before anything is written; differences are
@@ -46,10 +47,10 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: Warehouse,
             if odd:
                 log.warning("extract %s header differs from the expected columns: %s", name, odd)
             df = with_audit_columns(raw, loaded_at)
-            outcome.append((name, "loaded", warehouse.write(df, "bronze", name), None))
+            return (name, "loaded", warehouse.write(df, "bronze", name), None)
         except Exception as exc:  # reported per table by design
-            outcome.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
-    return outcome
+            return (name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+    return _each(tables, land)
 
 
 def bronze_ingest(spark: SparkSession, landing: str, warehouse: Warehouse,
@@ -59,10 +60,11 @@ def bronze_ingest(spark: SparkSession, landing: str, warehouse: Warehouse,
 
 def refresh_silver(spark: SparkSession, warehouse: Warehouse,
                    tables: Iterable[str] = TABLES) -> list[tuple]:
-    """Rebuild silver from stored bronze; the first failure stops the run."""
-    return [(name, warehouse.write(silver_table(warehouse.read(spark, "bronze", name), TABLES[name]),
-                                   "silver", name))
-            for name in tables]
+    """Rebuild silver from stored bronze; a failure stops the run with its error."""
+    def rebuild(name: str) -> tuple:
+        cleaned = silver_table(warehouse.read(spark, "bronze", name), TABLES[name])
+        return (name, warehouse.write(cleaned, "silver", name))
+    return _each(tables, rebuild)
 
 
 def silver_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -92,7 +94,7 @@ def build_gold(spark: SparkSession, name: str) -> DataFrame:
 def refresh_gold(spark: SparkSession, warehouse: Warehouse,
                  tables: Sequence[str] = GOLD_TABLES) -> list[tuple]:
     register_silver_views(spark, warehouse)
-    return [(name, warehouse.write(build_gold(spark, name), "gold", name)) for name in tables]
+    return _each(tables, lambda name: (name, warehouse.write(build_gold(spark, name), "gold", name)))
 
 
 def gold_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -106,12 +108,10 @@ def publish_views(spark: SparkSession, warehouse: Warehouse,
     The view holds only the query text, so it re-reads the folder each time
     and always shows the table's current contents.
     """
-    out = []
     for name in views:
         path = warehouse.path("gold", name).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {warehouse.fmt}.`{path}`")
-        out.append((name, spark.table(name).count()))
-    return out
+    return _each(views, lambda name: (name, spark.table(name).count()))
 
 
 def publish_serving_views(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -121,12 +121,12 @@ def publish_serving_views(spark: SparkSession, warehouse: Warehouse) -> DataFram
 def reconcile(spark: SparkSession, warehouse: Warehouse,
               expected: Iterable[tuple[str, str, int | None]]) -> list[tuple]:
     """Re-read each written table and compare with the count recorded at write time."""
-    rows = []
-    for layer, name, want in expected:
+    def check(item: tuple) -> tuple:
+        layer, name, want = item
         got = try_count(spark, warehouse.path(layer, name), warehouse.fmt)
         status = "unreadable" if got is None else ("match" if got == want else "mismatch")
-        rows.append((layer, name, want, got, status))
-    return rows
+        return (layer, name, want, got, status)
+    return _each(expected, check)
 
 
 def reconcile_counts(spark: SparkSession, warehouse: Warehouse,

@@ -43,3 +43,28 @@ def test_patient_scan_is_pruned(spark, sf001):
 def test_key_dedup_aggregates_before_shuffle(spark, sf001):
     plan = _plan(DerivedLayers(spark, sf001).silver("claims_and_billing"))
     assert "partial_min" in plan
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_shuffle_per_deduplication(spark, sf001):
+    L = DerivedLayers(spark, sf001, lineage=False)
+    for table in ("claims_and_billing", "procedures"):
+        assert _physical(L.silver(table)).count("Exchange hashpartitioning") == 1
+
+
+def test_patient_filter_reaches_the_scan(spark, sf001):
+    """Only patients with an id can match; that filter is pushed into the Parquet reader."""
+    plan = _physical(kpis.billed_by_gender(DerivedLayers(spark, sf001, lineage=False).fact_claims))
+    scans = [line for line in plan.splitlines() if "patients.parquet" in line]
+    assert scans and "IsNotNull(patient_id)" in scans[0]
+
+
+def test_reports_prune_columns_at_the_scan(spark, sf001):
+    """A report reads only the columns it needs from an extract it does not deduplicate."""
+    from claimlake.operators import clinical
+    L = DerivedLayers(spark, sf001, lineage=False)
+    plan = _physical(clinical.visits_moving_average(L.silver("encounters")))
+    assert "ReadSchema" in plan

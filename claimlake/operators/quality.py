@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cleaning import (
@@ -208,15 +208,36 @@ def reference_profile(child: DataFrame, column: str, parent_keys: DataFrame) ->
 
 def orphan_references(silver: Mapping[str, DataFrame],
                       parent_keys: Mapping[tuple[str, str], DataFrame] | None = None) -> DataFrame:
-    """One row per reference; ``parent_keys`` may supply (table, key) -> key values."""
-    parent_keys = parent_keys or {}
+    """One row per reference; ``parent_keys`` may supply (table, key) -> key values.
 
-    def keys(parent: str, key: str) -> DataFrame:
-        return parent_keys.get((parent, key), silver[parent].select(key))
-    return _stack(
-        reference_profile(silver[child], col, keys(parent, key)).select(
-            F.lit(rel).alias("relation"), "child_rows", "null_reference_rows", "orphan_rows")
-        for rel, child, col, parent, key in REFERENCES)
+    Children of the same parent are stacked (relation, value, rows) after
+    each is aggregated by its reference value, and joined to the parent's
+    keys once, so each parent key set is shuffled a single time however many
+    tables point at it.
+    """
+    parent_keys = parent_keys or {}
+    by_parent: dict[tuple[str, str], list] = {}
+    for rel, child, col, parent, key in REFERENCES:
+        by_parent.setdefault((parent, key), []).append((rel, child, col))
+    frames = []
+    for (parent, key), children in by_parent.items():
+        refs = _stack(silver[child].groupBy(F.col(col).alias("_ref")).agg(_count().alias("_n"))
+                      .withColumn("relation", F.lit(rel)) for rel, child, col in children)
+        source = parent_keys.get((parent, key), silver[parent].select(key))
+        keys = (source.select(F.col(source.columns[0]).alias("_parent_key"))
+                .where(F.col("_parent_key").isNotNull()).distinct())
+        joined = refs.join(keys, refs["_ref"] == keys["_parent_key"], "left")
+        frames.append(joined.groupBy("relation").agg(
+            F.sum("_n").alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).alias("null_reference_rows"),
+            F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_parent_key").isNull(), F.col("_n"))),
+                       F.lit(0)).alias("orphan_rows")))
+    # A child table with no rows still gets its row of zeros.
+    names = SparkSession.active().createDataFrame([(r[0],) for r in REFERENCES], "relation string")
+    found = _stack(frames)
+    return names.join(found, "relation", "left").select(
+        "relation", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+                      for c in ("child_rows", "null_reference_rows", "orphan_rows")])
 
 
 def claim_id_fanout(claims: DataFrame, denials: DataFrame) -> DataFrame:

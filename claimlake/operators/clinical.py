@@ -89,6 +89,7 @@ def readmissions_within_30_days(encounters: DataFrame,
 
 
 def appeal_turnaround(denials: DataFrame) -> DataFrame:
+    """Days from denial to appeal resolution, per denial reason code and final outcome."""
     resolved = denials.where((F.col("appeal_filed") == FILED) & F.col("denial_date").isNotNull()
                              & F.col("appeal_resolution_date").isNotNull())
     days = F.datediff("appeal_resolution_date", "denial_date")
@@ -120,6 +121,7 @@ def provider_workload(dim_provider: DataFrame, encounters: DataFrame) -> DataFra
 
 
 def department_monthly_volume(fact_encounters: DataFrame) -> DataFrame:
+    """Encounters per department and visit month, with inpatient and emergency counts."""
     return (fact_encounters.groupBy("department", "visit_year", "visit_month")
             .agg(_count().alias("encounter_count"),
                  F.count_if(F.col("visit_type") == "INPATIENT").alias("inpatient_count"),
@@ -127,6 +129,7 @@ def department_monthly_volume(fact_encounters: DataFrame) -> DataFrame:
 
 
 def top_procedures_by_cost(procedures: DataFrame, k: int = 10) -> DataFrame:
+    """The k procedure codes with the largest total cost, ties by code."""
     grouped = (procedures.groupBy("procedure_code")
                .agg(_count().alias("procedure_count"), F.sum("procedure_cost").alias("total_cost"))
                .where(F.col("total_cost").isNotNull()))
@@ -134,6 +137,7 @@ def top_procedures_by_cost(procedures: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_drugs_by_cost(medications: DataFrame, k: int = 10) -> DataFrame:
+    """The k drugs with the largest total medication cost, ties by name."""
     grouped = (medications.groupBy("drug_name")
                .agg(_count().alias("prescription_count"), F.sum("cost").alias("total_cost"))
                .where(F.col("total_cost").isNotNull()))
@@ -141,6 +145,7 @@ def top_drugs_by_cost(medications: DataFrame, k: int = 10) -> DataFrame:
 
 
 def abnormal_lab_rate(lab_tests: DataFrame) -> DataFrame:
+    """Share of completed lab results that are abnormal or critical, per test."""
     result = strip_label("test_result")
     done = lab_tests.where((F.col("status") == COMPLETED) & F.col("test_result").isNotNull())
     return (done.groupBy("test_name")
@@ -160,6 +165,7 @@ def lab_result_pivot(lab_tests: DataFrame) -> DataFrame:
 
 
 def chronic_condition_prevalence(diagnoses: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per diagnosis code: rows, encounters, patients and the share flagged chronic."""
     chronic = strip_label("chronic_flag") == "yes"
     per_enc = (diagnoses.groupBy("diagnosis_code", "encounter_id")
                .agg(_count().alias("_rows"), F.count_if(chronic).alias("_chronic")))
@@ -207,6 +213,7 @@ def encounter_cost_rollup(encounters: DataFrame, diagnoses: DataFrame, procedure
 
 
 def polypharmacy_patients(medications: DataFrame, encounters: DataFrame, min_drugs: int = 5) -> DataFrame:
+    """Patients prescribed at least ``min_drugs`` distinct drugs, a medication-safety screen."""
     per_enc = (medications.where(F.col("encounter_id").isNotNull())
                .groupBy("encounter_id", "drug_name").agg(_count().alias("_rows")))
     enc = encounters.where(F.col("patient_id").isNotNull()).select(
@@ -219,6 +226,7 @@ def polypharmacy_patients(medications: DataFrame, encounters: DataFrame, min_dru
 
 
 def patient_visit_frequency(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Patients per number of visits, patients without visits included."""
     visits = (encounters.where(F.col("patient_id").isNotNull())
               .groupBy(F.col("patient_id").alias("_pid")).agg(_count().alias("_visits")))
     people = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
@@ -229,6 +237,7 @@ def patient_visit_frequency(patients: DataFrame, encounters: DataFrame) -> DataF
 
 def patient_activity_summary(patients: DataFrame, encounters: DataFrame, claims: DataFrame,
                              fact_denials: DataFrame) -> DataFrame:
+    """One profile row per patient: visits, first and last visit, claims, billed and paid, denials."""
     visits = (encounters.where(F.col("patient_id").isNotNull())
               .groupBy(F.col("patient_id").alias("_pid"))
               .agg(_count().alias("encounter_count"), F.min("visit_date").alias("first_visit"),
@@ -257,6 +266,7 @@ def _claims_with_encounter(claims: DataFrame, encounters: DataFrame, *enc_cols:
 
 
 def provider_denial_rate(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Claim denial rate per treating provider, through the claim's encounter."""
     denied = F.col("claim_status") == DENIED
     joined = _claims_with_encounter(claims, encounters, "provider_id")
     return (joined.groupBy("provider_id")
@@ -271,6 +281,7 @@ LATE_BILLING_DAYS = 90
 
 
 def claim_billing_lag(claims: DataFrame, encounters: DataFrame, late_days: int = LATE_BILLING_DAYS) -> DataFrame:
+    """Days from visit to billing per payer, and how many claims are billed more than 90 days late."""
     joined = _claims_with_encounter(claims, encounters, "visit_date")
     lagged = joined.where(F.col("claim_billing_date").isNotNull() & F.col("visit_date").isNotNull())
     lag = F.datediff("claim_billing_date", "visit_date")

@@ -44,17 +44,20 @@ def claims_summary(fact_claims: DataFrame, fact_denials: DataFrame) -> DataFrame
 
 
 def claim_status_share(fact_claims: DataFrame) -> DataFrame:
+    """Claims and their percentage per claim status: the approval and denial rates."""
     grouped = fact_claims.groupBy("claim_status").agg(_count().alias("claim_count"))
     return with_share(grouped, "claim_count")
 
 
 def billed_by_payer(fact_claims: DataFrame) -> DataFrame:
+    """Total billed amount and claims per insurance payer, highest total first."""
     return (fact_claims.groupBy("insurance_provider")
             .agg(F.sum("billed_amount").alias("total_billed"), _count().alias("claim_count"))
             .orderBy(F.col("total_billed").desc_nulls_last(), F.col("insurance_provider").asc()))
 
 
 def billed_by_month(fact_claims: DataFrame) -> DataFrame:
+    """Billed amount and claims per billing month; years never merge, undated claims form one row."""
     # The month name is a function of the month, so grouping by it adds no groups.
     return (fact_claims.groupBy("claim_year", "claim_month", "claim_month_name")
             .agg(F.sum("billed_amount").alias("total_billed"), _count().alias("claim_count"))
@@ -62,22 +65,26 @@ def billed_by_month(fact_claims: DataFrame) -> DataFrame:
 
 
 def billed_by_gender(fact_claims: DataFrame) -> DataFrame:
+    """Billed amount and claims per patient gender (unmatched patients in the NULL group)."""
     return fact_claims.groupBy("gender").agg(F.sum("billed_amount").alias("total_billed"),
                                              _count().alias("claim_count"))
 
 
 def total_denied(fact_denials: DataFrame) -> DataFrame:
+    """Denied amount over all denial rows; a claim number on two claims counts its denial twice."""
     return fact_denials.agg(F.sum("denied_amount").alias("total_denied"),
                             _count().alias("denial_count"))
 
 
 def appeal_filed_rate(fact_denials: DataFrame) -> DataFrame:
+    """Share of denials with an appeal filed."""
     filed = F.col("appeal_filed") == FILED
     return (fact_denials.agg(_count().alias("denial_count"), F.count_if(filed).alias("appealed_count"))
             .withColumn("appeal_filed_rate", rate(F.col("appealed_count"), F.col("denial_count"))))
 
 
 def appeal_success_rate(fact_denials: DataFrame) -> DataFrame:
+    """Share of appealed denials whose final outcome was payment."""
     filed = F.col("appeal_filed") == FILED
     paid = filed & (F.col("final_outcome") == PAID_OUTCOME)
     return (fact_denials.agg(F.count_if(filed).alias("appealed_count"),
@@ -94,12 +101,14 @@ def top_denial_reasons(fact_denials: DataFrame, k: int = 5) -> DataFrame:
 
 
 def final_outcome_share(fact_denials: DataFrame) -> DataFrame:
+    """Denials and their percentage per final outcome, among denials that have one."""
     grouped = (fact_denials.where(F.col("final_outcome").isNotNull())
                .groupBy("final_outcome").agg(_count().alias("denial_count")))
     return with_share(grouped, "denial_count")
 
 
 def denied_by_payer(fact_denials: DataFrame) -> DataFrame:
+    """Denied amount and denials per payer of the denial's claim, highest first."""
     return (fact_denials.groupBy("insurance_provider")
             .agg(F.sum("denied_amount").alias("total_denied"), _count().alias("denial_count"))
             .orderBy(F.col("total_denied").desc_nulls_last(), F.col("insurance_provider").asc()))
@@ -119,25 +128,30 @@ def denials_by_demographics(fact_denials: DataFrame) -> DataFrame:
 
 
 def billed_by_state(fact_claims: DataFrame) -> DataFrame:
+    """Billed amount, claims and share of the billed total per patient state as delivered."""
     grouped = fact_claims.groupBy("state").agg(F.sum("billed_amount").alias("total_billed"),
                                                _count().alias("claim_count"))
     return with_share(grouped, "total_billed")
 
 
 def claims_by_ethnicity(fact_claims: DataFrame) -> DataFrame:
+    """Claims per patient ethnicity."""
     return fact_claims.groupBy("ethnicity").agg(_count().alias("claim_count"))
 
 
 def claims_by_age_group(fact_claims: DataFrame) -> DataFrame:
+    """Claims and their percentage per patient age band."""
     return with_share(fact_claims.groupBy("age_group").agg(_count().alias("claim_count")),
                       "claim_count")
 
 
 def claims_by_age_and_gender(fact_claims: DataFrame) -> DataFrame:
+    """Claims per patient age band and gender."""
     return fact_claims.groupBy("age_group", "gender").agg(_count().alias("claim_count"))
 
 
 def visit_trend(fact_encounters: DataFrame) -> DataFrame:
+    """Encounters per visit month; undated encounters form one row."""
     return (fact_encounters.groupBy("visit_year", "visit_month")
             .agg(_count().alias("encounter_count"))
             .orderBy(F.col("visit_year").asc_nulls_last(), F.col("visit_month").asc_nulls_last()))
@@ -153,6 +167,7 @@ def readmission_rate(fact_encounters: DataFrame) -> DataFrame:
 
 
 def average_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
+    """Mean supplied length of stay over encounters that report one."""
     return fact_encounters.agg(
         F.count("length_of_stay").alias("stay_count"),
         F.avg(F.col("length_of_stay").cast("double")).alias("avg_length_of_stay"),
@@ -160,12 +175,14 @@ def average_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
 
 
 def denial_trend(fact_denials: DataFrame) -> DataFrame:
+    """Denials and denied amount per denial month."""
     return (fact_denials.groupBy("denial_year", "denial_month")
             .agg(_count().alias("denial_count"), F.sum("denied_amount").alias("total_denied"))
             .orderBy(F.col("denial_year").asc_nulls_last(), F.col("denial_month").asc_nulls_last()))
 
 
 def payer_performance(fact_claims: DataFrame) -> DataFrame:
+    """Per payer: billed, paid and unpaid totals, paid-to-billed ratio and claim denial rate."""
     denied = F.col("claim_status") == DENIED
     return (fact_claims.groupBy("insurance_provider")
             .agg(_count().alias("claim_count"),
@@ -180,6 +197,7 @@ def payer_performance(fact_claims: DataFrame) -> DataFrame:
 
 
 def denial_rate_by_payer_month(fact_claims: DataFrame) -> DataFrame:
+    """Claim denial rate per payer and billing month."""
     denied = F.col("claim_status") == DENIED
     return (fact_claims.groupBy("insurance_provider", "claim_year", "claim_month")
             .agg(_count().alias("claim_count"), F.count_if(denied).alias("denied_count"))
@@ -215,6 +233,7 @@ def cumulative_billed_by_day(fact_claims: DataFrame) -> DataFrame:
 
 
 def top_patients_by_billed(fact_claims: DataFrame, k: int = 100) -> DataFrame:
+    """The k patient ids with the largest billed totals, ties by id."""
     grouped = (fact_claims.where(F.col("patient_id").isNotNull())
                .groupBy("patient_id")
                .agg(_count().alias("claim_count"), F.sum("billed_amount").alias("total_billed"))

@@ -137,6 +137,7 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
 
 def key_uniqueness(extracts: Mapping[str, DataFrame],
                    checks: Sequence[tuple[str, str]] = KEY_CHECKS) -> DataFrame:
+    """Whether each extract key column is unique, with its repeated and conflicting values."""
     return _stack(
         key_profile(extracts[table], key).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "row_count",
@@ -164,6 +165,7 @@ def conflicting_key_records(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def silver_dedup_summary(extracts: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Per extract: raw rows, silver rows and how many deduplication removed, by which rule."""
     frames = []
     for name, raw in extracts.items():
         raw_n = raw.agg(_count().alias("raw_rows"))
@@ -280,6 +282,7 @@ def invalid_claim_values(bronze_claims: DataFrame) -> DataFrame:
 
 
 def encounter_claim_reconciliation(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Unbilled encounters, bills without an encounter, and encounters billed more than once."""
     enc = encounters.where(F.col("encounter_id").isNotNull()).select(
         F.col("encounter_id").alias("_enc"), F.lit(1).cast("bigint").alias("encounter_rows"))
     bills = claims.groupBy("encounter_id").agg(_count().alias("billing_rows"))
@@ -296,6 +299,7 @@ def encounter_claim_reconciliation(encounters: DataFrame, claims: DataFrame) ->
 
 
 def length_of_stay_consistency(encounters: DataFrame) -> DataFrame:
+    """Encounters whose supplied stay disagrees with their visit and discharge dates."""
     judged = encounters.where(F.col("visit_date").isNotNull() & F.col("discharge_date").isNotNull()
                               & F.col("length_of_stay").isNotNull())
     days = F.datediff("discharge_date", "visit_date")

@@ -20,12 +20,14 @@ AUDIT_SEED = 20240101
 
 
 def approx_distinct_patients_by_payer(fact_claims: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Claims and an estimate of distinct patients per payer (HyperLogLog++)."""
     return (fact_claims.groupBy("insurance_provider")
             .agg(F.count(F.lit(1)).alias("claim_count"),
                  F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients")))
 
 
 def approx_billed_quantiles(fact_claims: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of billed amounts per payer."""
     amount = F.col("billed_amount").cast("double")
     q = F.percentile_approx(amount, [0.5, 0.9, 0.99], accuracy)
     return (fact_claims.where(F.col("billed_amount").isNotNull())
@@ -49,6 +51,7 @@ def frequent_items(df: DataFrame, column: str, min_share_pct: float = 1.0) -> Da
 
 
 def approx_frequent_procedure_codes(procedures: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
+    """Procedure codes holding at least ``min_share_pct`` percent of procedures."""
     return frequent_items(procedures, "procedure_code", min_share_pct)
 
 

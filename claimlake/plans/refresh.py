@@ -109,8 +109,7 @@ def publish_views(spark: SparkSession, warehouse: Warehouse,
     and always shows the table's current contents.
     """
     for name in views:
-        path = warehouse.path("gold", name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {warehouse.fmt}.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {warehouse.select_sql('gold', name)}")
     return _each(views, lambda name: (name, spark.table(name).count()))
 
 

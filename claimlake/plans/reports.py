@@ -114,7 +114,9 @@ silver_lab_tests = _silver("lab_tests")
 
 def _gold(name: str):
     def build(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _stored(spark, _layers(spark, source_dir).gold(name), name)
+        wh = _warehouse(spark, name)
+        wh.write(_layers(spark, source_dir).gold(name), "gold", name)
+        return wh.read(spark, "gold", name)
     build.__name__ = name
     build.__doc__ = f"Build gold {name} from the extracts; returns the stored table."
     return build

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.specs import GOLD_COLUMNS, GOLD_PARTITIONS
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -25,16 +27,42 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path(layer, table))
+        """A stored table, gold tables in their declared column order.
+
+        Partitioned tables come back with partition columns last; the
+        declared order is restored for gold.
+        """
+        df = spark.read.format(self.fmt).load(self.path(layer, table))
+        if layer == "gold" and table in GOLD_COLUMNS:
+            df = df.select(*GOLD_COLUMNS[table])
+        return df
 
     def write(self, df: DataFrame, layer: str, table: str) -> int:
-        return write_table(df, self.path(layer, table), self.fmt)
+        parts = GOLD_PARTITIONS.get(table, ()) if layer == "gold" else ()
+        return write_table(df, self.path(layer, table), self.fmt, parts)
+
+    def select_sql(self, layer: str, table: str) -> str:
+        """SQL reading a stored table in its declared column order."""
+        path = self.path(layer, table).replace("`", "``")
+        cols = ", ".join(GOLD_COLUMNS[table]) if layer == "gold" and table in GOLD_COLUMNS else "*"
+        return f"SELECT {cols} FROM {self.fmt}.`{path}`"
+
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
+    """Replace the table at ``path`` whole and return the rows written.
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` whole and return the rows written."""
+    With ``partition_by``, rows are rebalanced on those columns first:
+    adaptive execution then splits a heavy value over several tasks and
+    merges light ones, so each folder gets a few evenly sized files.
+    """
     obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite").save(path)
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    writer = out.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return int(obs.get["rows"])
 
 

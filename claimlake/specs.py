@@ -132,3 +132,34 @@ GOLD_TABLES = ("dim_patient", "dim_provider", "dim_date", "fact_encounters", "fa
 # Order in which the serving views are published.
 SERVING_VIEWS = ("fact_claims", "fact_denials", "fact_encounters", "dim_patient",
                  "dim_provider", "dim_date")
+
+# Gold column order, as the dimensional model defines it.
+GOLD_COLUMNS: dict[str, tuple[str, ...]] = {
+    "dim_patient": ("patient_id", "first_name", "last_name", "dob", "age", "age_group", "gender",
+                    "ethnicity", "insurance_type", "marital_status", "city", "state", "zip",
+                    "registration_date"),
+    "dim_provider": ("provider_id", "name", "department", "specialty", "npi", "inhouse", "location",
+                     "years_experience"),
+    "dim_date": ("full_date", "day", "month", "month_name", "quarter", "year", "day_of_week", "is_weekend"),
+    "fact_encounters": ("encounter_id", "patient_id", "provider_id", "visit_date", "visit_type", "department",
+                        "admission_type", "discharge_date", "length_of_stay", "status", "readmitted_flag",
+                        "diagnosis_code", "age_group", "gender", "ethnicity", "insurance_type", "city",
+                        "state", "zip", "visit_year", "visit_month", "visit_month_name", "visit_quarter"),
+    "fact_claims": ("billing_id", "patient_id", "encounter_id", "claim_id", "insurance_provider",
+                    "payment_method", "claim_billing_date", "billed_amount", "paid_amount", "unpaid_amount",
+                    "claim_status", "denial_reason", "age_group", "gender", "ethnicity", "city", "state", "zip",
+                    "claim_year", "claim_month", "claim_month_name", "claim_quarter"),
+    "fact_denials": ("denial_id", "claim_id", "denial_reason_code", "denial_reason_description",
+                     "denied_amount", "denial_date", "appeal_filed", "appeal_status", "appeal_resolution_date",
+                     "final_outcome", "patient_id", "insurance_provider", "billed_amount", "paid_amount",
+                     "age_group", "gender", "ethnicity", "city", "state", "zip", "denial_year", "denial_month",
+                     "denial_month_name", "denial_quarter"),
+}
+
+# Stored facts are partitioned by their calendar year and month, so date
+# filters prune whole folders.
+GOLD_PARTITIONS: dict[str, tuple[str, ...]] = {
+    "fact_encounters": ("visit_year", "visit_month"),
+    "fact_claims": ("claim_year", "claim_month"),
+    "fact_denials": ("denial_year", "denial_month"),
+}

@@ -116,3 +116,23 @@ def test_incremental_merge_equals_full_rebuild(spark, sf0001, tmp_path):
         inc = merged.silver(name).drop(*AUDIT_COLUMNS)
         assert counts[name] == full.count()
         assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
+
+
+def test_gold_builders_follow_the_declared_columns(spark, sf0001):
+    from claimlake.specs import GOLD_COLUMNS
+    L = DerivedLayers(spark, sf0001)
+    for name, cols in GOLD_COLUMNS.items():
+        assert tuple(L.gold(name).columns) == cols
+
+
+def test_stored_facts_are_partitioned_and_read_in_order(spark, refreshed):
+    wh, _, _ = refreshed
+    from claimlake.specs import GOLD_COLUMNS
+    assert os.path.isdir(wh.path("gold", "fact_claims"))
+    assert any(p.startswith("claim_year=") for p in os.listdir(wh.path("gold", "fact_claims")))
+    stored = wh.read(spark, "gold", "fact_claims")
+    assert tuple(stored.columns) == GOLD_COLUMNS["fact_claims"]
+    assert dict(stored.dtypes)["claim_year"] == "int" and dict(stored.dtypes)["claim_month"] == "int"
+    assert tuple(spark.table("fact_claims").columns) == GOLD_COLUMNS["fact_claims"]
+    plan = stored.where("claim_year = 2025 AND claim_month = 3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(claim_year" in plan

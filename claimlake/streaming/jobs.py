@@ -10,7 +10,8 @@ key, the survivor among all versions seen so far (the same minimum the
 batch silver job takes). Each micro-batch emits only the keys it changed
 and appends them to a change folder named by the batch id; a replayed batch
 rewrites its own folder, so the sink is idempotent. Reading the table takes
-the minimum per key over the change folders, which equals the latest state.
+the minimum per key over the newest compacted snapshot and the change
+folders after it, which equals the latest state.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from claimlake.operators.dedup import survivor_order
 from claimlake.operators.silver import clean
 from claimlake.specs import CLAIMS, DENIALS, ENCOUNTERS, LAB_TESTS
 from claimlake.sources.extracts import read_extract_file
+from claimlake.sources.storage import child_names, path_exists
 
 COMPLETED = "COMPLETED"
 
@@ -87,10 +89,52 @@ def upsert_by_key(rows: DataFrame, key: str, order: Sequence[str], table_dir: st
     return _run(writer, f"{table_dir}/_checkpoint")
 
 
-def read_upserted(spark: SparkSession, table_dir: str, key: str, order: Sequence[str]) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The last batch folded into a complete snapshot (optionally one taken before ``before``)."""
+    done = []
+    for name in child_names(spark, f"{table_dir}/snapshots"):
+        if name.startswith("upto=") and path_exists(spark, f"{table_dir}/snapshots/{name}/_SUCCESS"):
+            upto = int(name.split("=", 1)[1])
+            if before is None or upto < before:
+                done.append(upto)
+    return max(done) if done else None
+
+
+def upsert_state(spark: SparkSession, table_dir: str, key: str, before: int | None = None) -> DataFrame:
+    """(key, survivor) as of all committed batches (or those before batch ``before``).
+
+    Reads the latest snapshot plus the change batches after it, so the cost
+    is bounded by the table plus the changes since the last compaction.
+    """
     changes = spark.read.parquet(f"{table_dir}/changes")
-    latest = changes.groupBy(key).agg(F.min("_survivor").alias("_s"))
-    return latest.select(key, *[F.col(f"_s.{c}.v").alias(c) for c in order])
+    if before is not None:
+        changes = changes.where(F.col("batch") < before)
+    snap = _latest_snapshot(spark, table_dir, before)
+    parts = changes.select(key, "_survivor")
+    if snap is not None:
+        parts = (changes.where(F.col("batch") > snap).select(key, "_survivor")
+                 .unionByName(spark.read.parquet(f"{table_dir}/snapshots/upto={snap}")))
+    return parts.groupBy(key).agg(F.min("_survivor").alias("_survivor"))
+
+
+def compact_upserts(spark: SparkSession, table_dir: str, key: str) -> int | None:
+    """Fold every committed change batch into a snapshot; returns the last batch folded.
+
+    Older batches and snapshots are kept (nothing is deleted); reads simply
+    start from the newest complete snapshot.
+    """
+    batches = [int(n.split("=", 1)[1]) for n in child_names(spark, f"{table_dir}/changes") if n.startswith("batch=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    state = upsert_state(spark, table_dir, key, before=upto + 1)
+    state.write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={upto}")
+    return upto
+
+
+def read_upserted(spark: SparkSession, table_dir: str, key: str, order: Sequence[str]) -> DataFrame:
+    latest = upsert_state(spark, table_dir, key)
+    return latest.select(key, *[F.col(f"_survivor.{c}.v").alias(c) for c in order])
 
 
 def claims_stream_ingest(spark: SparkSession, source_dir: str, table_dir: str,
@@ -156,10 +200,9 @@ def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: Dat
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
         new = unpack(spark.read.parquet(f"{changes_dir}/batch={batch_id}"))
-        earlier = spark.read.parquet(changes_dir).where(F.col("batch") < batch_id)
+        earlier = upsert_state(spark, table_dir, key, before=batch_id)
         touched = new.select(key)
-        previous = unpack(earlier.join(touched, earlier[key].eqNullSafe(touched[key]), "left_semi")
-                          .groupBy(key).agg(F.min("_survivor").alias("_survivor")))
+        previous = unpack(earlier.join(touched, earlier[key].eqNullSafe(touched[key]), "left_semi"))
         parts = contribution(new, 1).unionByName(contribution(previous, -1))
         (parts.groupBy("insurance_provider")
          .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"), F.sum("_amounts").alias("_amounts"))

@@ -99,3 +99,15 @@ def test_resent_denial_replaces_its_earlier_version_across_restarts(spark, tmp_p
     got = {r.insurance_provider: (r.total_denied, r.denial_count)
            for r in jobs.denial_stream_payer_totals(spark, str(landing), claims, target).collect()}
     assert got == {"AETNA": (Decimal("70.00"), 1), "CIGNA": (Decimal("80.00"), 2), None: (None, 1)}
+
+
+def test_compaction_keeps_the_same_table(spark, odd, landing, tmp_path):
+    from claimlake.operators.dedup import survivor_order
+    target = str(tmp_path / "t")
+    before = jobs.claims_stream_ingest(spark, str(landing), target, max_files_per_trigger=1)
+    rows = sorted(map(tuple, before.collect()), key=str)
+    upto = jobs.compact_upserts(spark, target, "billing_id")
+    assert upto is not None
+    order = survivor_order(before, "billing_id")
+    after = jobs.read_upserted(spark, target, "billing_id", order).select(*before.columns)
+    assert sorted(map(tuple, after.collect()), key=str) == rows

@@ -136,3 +136,21 @@ def test_stored_facts_are_partitioned_and_read_in_order(spark, refreshed):
     assert tuple(spark.table("fact_claims").columns) == GOLD_COLUMNS["fact_claims"]
     plan = stored.where("claim_year = 2025 AND claim_month = 3")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(claim_year" in plan
+
+
+def test_merge_rules_on_made_up_rows(spark):
+    # Made-up diagnosis rows: repeats inside a batch, a row already stored,
+    # and rows that differ only by a NULL.
+    from claimlake.plans.incremental import merge_keyed, merge_rows
+    cols = "diagnosis_id string, encounter_id string, diagnosis_code string, diagnosis_description string, chronic_flag string"
+    stored = spark.createDataFrame([("D1", "E1", "DX1", "Flu", "Yes"), ("D2", "E2", None, "Cold", None)], cols)
+    batch = spark.createDataFrame([("D1", "E1", "DX1", "Flu", "Yes"), ("D2", "E2", None, "Cold", None),
+                                   ("D2", "E2", None, "Cold", "No"), ("D2", "E2", None, "Cold", "No")], cols)
+    got = sorted(map(tuple, merge_rows(stored, batch).collect()), key=str)
+    assert got == sorted([("D1", "E1", "DX1", "Flu", "Yes"), ("D2", "E2", None, "Cold", None),
+                          ("D2", "E2", None, "Cold", "No")], key=str)
+    keyed_cols = "k string, a string"
+    current = spark.createDataFrame([("K1", "b"), ("K2", "x"), (None, "z")], keyed_cols)
+    new = spark.createDataFrame([("K1", "a"), ("K3", "c"), (None, "y")], keyed_cols)
+    got = sorted(map(tuple, merge_keyed(current, new, "k").collect()), key=str)
+    assert got == sorted([("K1", "a"), ("K2", "x"), ("K3", "c"), (None, "y")], key=str)

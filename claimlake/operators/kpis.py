@@ -316,6 +316,31 @@ def payer_mix_by_month(fact_claims: DataFrame) -> DataFrame:
     return shared.withColumn("share_change", change)
 
 
+
+# Age buckets of pending appeals, in days since the denial (upper bounds inclusive).
+BACKLOG_BUCKETS = (("0-30", 30), ("31-90", 90), ("91-180", 180))
+OLDEST_BACKLOG_BUCKET = "181+"
+
+
+def appeal_backlog(fact_denials: DataFrame) -> DataFrame:
+    """Appeals filed but not yet resolved, per payer and age of the denial.
+
+    Age is counted in days from the denial date to the latest denial date in
+    the data (a scalar subquery, so the as-of date never passes through one
+    task with the rows); undated denials form the 'unknown' bucket.
+    """
+    as_of = fact_denials.select(F.max("denial_date")).scalar()
+    age = F.datediff(as_of, F.col("denial_date"))
+    bucket = F.when(F.col("denial_date").isNull(), "unknown")
+    for label, upper in BACKLOG_BUCKETS:
+        bucket = bucket.when(age <= upper, label)
+    bucket = bucket.otherwise(OLDEST_BACKLOG_BUCKET)
+    pending = fact_denials.where((F.col("appeal_filed") == FILED) & F.col("appeal_resolution_date").isNull())
+    return (pending.groupBy("insurance_provider", bucket.alias("age_bucket"))
+            .agg(_count().alias("pending_count"), F.sum("denied_amount").alias("pending_denied"),
+                 F.min("denial_date").alias("oldest_denial_date")))
+
+
 # Reference SQL (DuckDB dialect) for each measure, over the gold tables; made
 # runnable against raw extracts by ``reference_sql.standalone``. Sums are cast
 # to the widths Spark gives decimal sums, rates are doubles.
@@ -495,3 +520,15 @@ SELECT s.*, CASE WHEN (claim_year * 12 + claim_month)
                       - lag(claim_year * 12 + claim_month) OVER w = 1
                  THEN billed_share - lag(billed_share) OVER w END AS share_change
 FROM s WINDOW w AS (PARTITION BY insurance_provider ORDER BY claim_year, claim_month)"""
+
+APPEAL_BACKLOG_SQL = """
+SELECT insurance_provider,
+       CASE WHEN denial_date IS NULL THEN 'unknown'
+            WHEN (SELECT MAX(denial_date) FROM fact_denials) - denial_date <= 30 THEN '0-30'
+            WHEN (SELECT MAX(denial_date) FROM fact_denials) - denial_date <= 90 THEN '31-90'
+            WHEN (SELECT MAX(denial_date) FROM fact_denials) - denial_date <= 180 THEN '91-180'
+            ELSE '181+' END AS age_bucket,
+       COUNT(*) AS pending_count, CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS pending_denied,
+       MIN(denial_date) AS oldest_denial_date
+FROM fact_denials WHERE appeal_filed = 'YES' AND appeal_resolution_date IS NULL
+GROUP BY ALL"""

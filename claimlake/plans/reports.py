@@ -274,6 +274,7 @@ average_length_of_stay = _on_encounters(kpis.average_length_of_stay)
 department_monthly_volume = _on_encounters(clinical.department_monthly_volume)
 department_length_of_stay = _on_encounters(clinical.department_length_of_stay)
 denial_recovery = _on_denials(kpis.denial_recovery)
+appeal_backlog = _on_denials(kpis.appeal_backlog)
 payer_mix_by_month = _on_claims(kpis.payer_mix_by_month)
 
 

@@ -16,10 +16,10 @@ def rate(numerator: Column, denominator: Column) -> Column:
 def with_share(grouped: DataFrame, value: str, name: str = "share") -> DataFrame:
     """Add each group's percentage of the total over all groups.
 
-    Applied only to already-aggregated rows, whose number is bounded by the
-    label cardinality, so the total's single-partition window is tiny.
+    The total is a scalar subquery over the grouped rows, so no rows are
+    moved to a single partition to compute it.
     """
-    total = F.sum(F.col(value)).over(Window.partitionBy())
+    total = grouped.select(F.sum(F.col(value))).scalar()
     return grouped.withColumn(name, rate(F.col(value), total))
 
 

@@ -20,8 +20,10 @@ def extract_path(landing: str, table: str, fmt: str = "parquet") -> str:
 def read_extract_file(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan one extract with every column as string, columns in file order."""
     if fmt == "csv":
-        # Header names bind the columns; no schema inference.
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Header names bind the columns; no schema inference; outer spaces kept.
+        df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
     else:
         df = spark.read.format(fmt).load(path)
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])

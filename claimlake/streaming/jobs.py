@@ -46,7 +46,8 @@ def stream_extract(spark: SparkSession, source_dir: str, table: str, fmt: str =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     return reader.format(fmt).load(path)
 
 

@@ -154,3 +154,19 @@ def test_merge_rules_on_made_up_rows(spark):
     new = spark.createDataFrame([("K1", "a"), ("K3", "c"), (None, "y")], keyed_cols)
     got = sorted(map(tuple, merge_keyed(current, new, "k").collect()), key=str)
     assert got == sorted([("K1", "a"), ("K2", "x"), ("K3", "c"), (None, "y")], key=str)
+
+
+def test_csv_landing_gives_the_same_silver(spark, sf0001, tmp_path):
+    landing = tmp_path / "csv"
+    for name in TABLES:
+        (read_extract(spark, sf0001, name).coalesce(1).write
+         .option("header", True).option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(str(landing / f"{name}.csv")))
+    wh = Warehouse(str(tmp_path / "wh"))
+    written, checks = refresh.run_full_refresh(spark, str(landing), wh, fmt="csv")
+    assert len(written) == 24 and {c[4] for c in checks} == {"match"}
+    L = DerivedLayers(spark, sf0001, lineage=False)
+    for name in ("patients", "claims_and_billing", "procedures"):
+        stored = wh.read(spark, "silver", name).drop(*AUDIT_COLUMNS)
+        want = L.silver(name)
+        assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0

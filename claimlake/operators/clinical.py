@@ -339,6 +339,31 @@ def department_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
                       "min_length_of_stay", "max_length_of_stay")
 
 
+
+def provider_cost_per_encounter(encounters: DataFrame, procedures: DataFrame, medications: DataFrame,
+                                claims: DataFrame) -> DataFrame:
+    """Average procedure, medication and billed charges per encounter, per provider and department.
+
+    Built on the per-encounter rollup (children aggregated by encounter
+    before joining), then averaged per (provider, department); encounters
+    without a charge of a kind count as zero for that kind.
+    """
+    def per_encounter(df: DataFrame, amount: str, name: str) -> DataFrame:
+        return (df.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id")
+                .agg(F.sum(amount).alias(name)))
+    enc = encounters.where(F.col("encounter_id").isNotNull()).select("encounter_id", "provider_id", "department")
+    for part in (per_encounter(procedures, "procedure_cost", "_proc"),
+                 per_encounter(medications, "cost", "_med"),
+                 per_encounter(claims, "billed_amount", "_billed")):
+        enc = enc.join(part, "encounter_id", "left")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return (enc.groupBy("provider_id", "department")
+            .agg(_count().alias("encounter_count"),
+                 F.avg(F.coalesce("_proc", zero).cast("double")).alias("avg_procedure_cost"),
+                 F.avg(F.coalesce("_med", zero).cast("double")).alias("avg_medication_cost"),
+                 F.avg(F.coalesce("_billed", zero).cast("double")).alias("avg_billed_amount")))
+
+
 # Reference SQL (DuckDB dialect) over silver_<table> and gold tables; made
 # runnable against raw extracts by ``reference_sql.standalone``.
 
@@ -504,3 +529,15 @@ SELECT department, visit_type, COUNT(*) AS stay_count, AVG(CAST(length_of_stay A
        quantile_cont(CAST(length_of_stay AS DOUBLE), 0.5) AS median_length_of_stay,
        MIN(length_of_stay) AS min_length_of_stay, MAX(length_of_stay) AS max_length_of_stay
 FROM fact_encounters WHERE length_of_stay IS NOT NULL GROUP BY department, visit_type"""
+
+PROVIDER_COST_PER_ENCOUNTER_SQL = """
+SELECT e.provider_id, e.department, COUNT(*) AS encounter_count,
+       AVG(CAST(COALESCE(p.c, 0) AS DOUBLE)) AS avg_procedure_cost,
+       AVG(CAST(COALESCE(m.c, 0) AS DOUBLE)) AS avg_medication_cost,
+       AVG(CAST(COALESCE(b.c, 0) AS DOUBLE)) AS avg_billed_amount
+FROM silver_encounters e
+LEFT JOIN (SELECT encounter_id, SUM(procedure_cost) AS c FROM silver_procedures GROUP BY 1) p USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, SUM(cost) AS c FROM silver_medications GROUP BY 1) m USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, SUM(billed_amount) AS c FROM silver_claims_and_billing GROUP BY 1) b USING (encounter_id)
+WHERE e.encounter_id IS NOT NULL
+GROUP BY e.provider_id, e.department"""

@@ -302,6 +302,8 @@ provider_denial_rate = _on_silver(clinical.provider_denial_rate, "claims_and_bil
 claim_billing_lag = _on_silver(clinical.claim_billing_lag, "claims_and_billing", "encounters")
 visits_moving_average = _on_silver(clinical.visits_moving_average, "encounters")
 approx_frequent_procedure_codes = _on_silver(sketches.approx_frequent_procedure_codes, "procedures")
+provider_cost_per_encounter = _on_silver(clinical.provider_cost_per_encounter, "encounters", "procedures",
+                                         "medications", "claims_and_billing")
 encounter_cost_rollup = _on_silver(clinical.encounter_cost_rollup, "encounters", "diagnoses", "procedures",
                                    "medications", "lab_tests", "claims_and_billing")
 

@@ -45,10 +45,12 @@ def _star_edges(records: DataFrame, block: list[str]) -> DataFrame:
 def patient_identity_resolution(patients: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     spark = patients.sparkSession
     shared_root(spark)  # make sure checkpoints go to the shared folder
+    # Normalised once and stored: the records feed both blocking passes and the labels.
     records = (patients.where(F.col("patient_id").isNotNull())
                .select("patient_id", "dob", "zip",
                        normalize_name("first_name").alias("_first"),
-                       normalize_name("last_name").alias("_last")))
+                       normalize_name("last_name").alias("_last"))
+               .checkpoint())
     blocked = records.where(F.col("dob").isNotNull() & F.col("zip").isNotNull())
     edges = (_star_edges(blocked, ["dob", "zip", "_first"])
              .unionByName(_star_edges(blocked, ["dob", "zip", "_last"]))
@@ -58,7 +60,6 @@ def patient_identity_resolution(patients: DataFrame, max_iterations: int = MAX_I
     edges = edges.checkpoint()
 
     labels = records.select(F.col("patient_id").alias("node"), F.col("patient_id").alias("label"))
-    labels = labels.checkpoint()
     for _ in range(max_iterations):
         incoming = (edges.join(labels, edges["src"] == labels["node"])
                     .select(F.col("dst").alias("node"), "label"))

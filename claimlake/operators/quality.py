@@ -115,23 +115,35 @@ KEY_CHECKS = tuple((name, spec.columns[0]) for name, spec in TABLES.items()) + (
     ("claims_and_billing", "claim_id"),)
 
 
+def row_fingerprints(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole row, NULL-aware.
+
+    Each column's NULL flag is hashed next to its value, so (a, NULL) and
+    (NULL, a) differ; two seeds give a 128-bit fingerprint, making an
+    accidental match of two different rows of one key vanishingly unlikely.
+    """
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("second seed"), *parts)
+
+
 def key_profile(df: DataFrame, key: str) -> DataFrame:
     """Rows, NULL-key rows, distinct, repeated and conflicting keys of one column.
 
     One aggregation per key value carries the row count and the smallest and
-    largest whole row; a key conflicts when those differ.
+    largest row fingerprint; a key conflicts when they differ. The buffers
+    are fixed-width, so Spark aggregates with hashing rather than sorting.
     """
-    whole = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
-                       for c in df.columns])
-    per_key = df.groupBy(key).agg(_count().alias("rows"), F.min(whole).alias("lo"),
-                                  F.max(whole).alias("hi"))
+    fp1, fp2 = row_fingerprints(df.columns)
+    per_key = df.groupBy(key).agg(_count().alias("rows"), F.min(fp1).alias("lo1"), F.max(fp1).alias("hi1"),
+                                  F.min(fp2).alias("lo2"), F.max(fp2).alias("hi2"))
     has_key = F.col(key).isNotNull()
+    differs = (F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))
     return per_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.coalesce(F.sum(F.when(~has_key, F.col("rows"))), F.lit(0)).alias("null_key_rows"),
         F.count_if(has_key).alias("distinct_keys"),
         F.count_if(has_key & (F.col("rows") >= 2)).alias("repeated_keys"),
-        F.count_if(has_key & ~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_keys"),
+        F.count_if(has_key & differs).alias("conflicting_keys"),
     ).withColumn("is_unique", (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0))
 
 

@@ -112,3 +112,14 @@ def test_null_keys_are_spread_over_partitions(spark):
     assert max(sizes) < 2 * n / 16
     plain = rows.repartition(16, F.col("ref"))
     assert max(r["count"] for r in plain.groupBy(F.spark_partition_id()).count().collect()) >= n / 3
+
+
+def test_row_fingerprints_tell_null_positions_apart(spark):
+    from claimlake.operators.quality import key_profile, row_fingerprints
+    df = spark.createDataFrame([("K", "a", None), ("K", None, "a"), ("J", "x", "y"), ("J", "x", "y")],
+                               "k string, b string, c string")
+    fp1, fp2 = row_fingerprints(["b", "c"])
+    got = [(r[0], r[1]) for r in df.select(fp1, fp2).collect()]
+    assert got[0] != got[1] and got[2] == got[3]
+    row = key_profile(df, "k").first()
+    assert (row.repeated_keys, row.conflicting_keys, row.is_unique) == (2, 1, False)

@@ -170,3 +170,15 @@ def test_csv_landing_gives_the_same_silver(spark, sf0001, tmp_path):
         stored = wh.read(spark, "silver", name).drop(*AUDIT_COLUMNS)
         want = L.silver(name)
         assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_write_refuses_to_replace_a_folder_that_is_not_a_table(spark, tmp_path):
+    from claimlake.sources.storage import write_table
+    keep = tmp_path / "notes"
+    keep.mkdir()
+    (keep / "readme.txt").write_text("not a table")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), str(keep))
+    assert (keep / "readme.txt").exists()
+    assert write_table(spark.range(3), str(tmp_path / "t")) == 3
+    assert write_table(spark.range(5), str(tmp_path / "t")) == 5

@@ -51,17 +51,19 @@ class Warehouse:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
     """Replace the table at ``path`` whole and return the rows written.
 
-    Only a folder that is itself a finished Spark table (it holds the
-    ``_SUCCESS`` marker) is ever replaced; any other existing folder is left
-    alone and the write fails.
+    Only a folder holding nothing but table output (data files, partition
+    folders, commit markers and temporary files of an interrupted write) is
+    ever replaced, so a stopped write can be redone; any other existing
+    folder is left alone and the write fails.
 
     With ``partition_by``, rows are rebalanced on those columns first:
     adaptive execution then splits a heavy value over several tasks and
     merges light ones, so each folder gets a few evenly sized files.
     """
     spark = df.sparkSession
-    if path_exists(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        raise FileExistsError(f"{path} exists and is not a table written by Spark; refusing to replace it")
+    foreign = [n for n in child_names(spark, path) if not _is_table_entry(n)]
+    if foreign:
+        raise FileExistsError(f"{path} holds files that are not table data ({foreign[:3]}); refusing to replace it")
     obs = Observation("rows_written")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
@@ -73,6 +75,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     return int(obs.get["rows"])
 
 
+def _is_table_entry(name: str) -> bool:
+    return name.startswith(("part-", "_", ".")) or ("=" in name and not name.startswith("="))
+
+
 def try_count(spark: SparkSession, path: str, fmt: str = "parquet") -> int | None:
     """Rows of a stored table, or None when it cannot be read."""
     try:

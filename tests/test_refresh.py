@@ -182,3 +182,7 @@ def test_write_refuses_to_replace_a_folder_that_is_not_a_table(spark, tmp_path):
     assert (keep / "readme.txt").exists()
     assert write_table(spark.range(3), str(tmp_path / "t")) == 3
     assert write_table(spark.range(5), str(tmp_path / "t")) == 5
+    # A write stopped half-way leaves only Spark's temporary output; it can be redone.
+    half = tmp_path / "half"
+    (half / "_temporary" / "0").mkdir(parents=True)
+    assert write_table(spark.range(4), str(half)) == 4

@@ -123,3 +123,15 @@ def test_row_fingerprints_tell_null_positions_apart(spark):
     assert got[0] != got[1] and got[2] == got[3]
     row = key_profile(df, "k").first()
     assert (row.repeated_keys, row.conflicting_keys, row.is_unique) == (2, 1, False)
+
+
+def test_slice_measures_equals_hand_written_grouping(spark, odd):
+    from claimlake.operators.measures import slice_measures
+    fc = DerivedLayers(spark, odd).fact_claims
+    got = slice_measures(fc, {"billed": F.sum("billed_amount"), "claims": F.count(F.lit(1))},
+                         by=["insurance_provider", "gender"], where=F.col("claim_status") == "DENIED")
+    want = (fc.where("claim_status = 'DENIED'").groupBy("insurance_provider", "gender")
+            .agg(F.sum("billed_amount").alias("billed"), F.count(F.lit(1)).alias("claims")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    total = slice_measures(fc, {"claims": F.count(F.lit(1))}).first().claims
+    assert total == fc.count()

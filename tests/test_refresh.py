@@ -186,3 +186,14 @@ def test_write_refuses_to_replace_a_folder_that_is_not_a_table(spark, tmp_path):
     half = tmp_path / "half"
     (half / "_temporary" / "0").mkdir(parents=True)
     assert write_table(spark.range(4), str(half)) == 4
+
+
+def test_refresh_restarts_after_a_stop_mid_write(spark, sf0001, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    refresh.ingest_bronze(spark, sf0001, wh)
+    # The stopped run had started writing silver patients and left only temporary output.
+    os.makedirs(os.path.join(wh.path("silver", "patients"), "_temporary", "0"))
+    written, checks = refresh.run_full_refresh(spark, sf0001, wh)
+    assert len(written) == 24 and {c[4] for c in checks} == {"match"}
+    L = DerivedLayers(spark, sf0001)
+    assert wh.read(spark, "silver", "patients").count() == L.silver("patients").count()

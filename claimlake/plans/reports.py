@@ -46,21 +46,25 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
 # --- loads and refreshes -------------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine extracts unchanged as bronze tables with lineage columns; one outcome row per extract."""
     return refresh.bronze_ingest(spark, source_dir, _warehouse(spark, "bronze_ingest"))
 
 
 def landing_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each extract's header with its expected columns: present, missing or extra."""
     headers = {name: extract_header(spark, source_dir, name) for name in TABLES}
     return quality.landing_schema_check(headers)
 
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land bronze, then rebuild the nine silver tables from it; rows written per table."""
     wh = _warehouse(spark, "silver_refresh")
     refresh.ingest_bronze(spark, source_dir, wh)
     return refresh.silver_refresh(spark, wh)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land bronze and silver, then rebuild the three dimensions and three facts; rows per table."""
     wh = _warehouse(spark, "gold_refresh")
     refresh.ingest_bronze(spark, source_dir, wh)
     refresh.refresh_silver(spark, wh)
@@ -68,10 +72,12 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily refresh: bronze, silver, gold and serving views, with stored counts verified."""
     return refresh.full_refresh(spark, source_dir, _warehouse(spark, "full_refresh"))
 
 
 def publish_serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh, then publish one view per gold table over its stored folder; rows per view."""
     wh = _warehouse(spark, "serving")
     refresh.ingest_bronze(spark, source_dir, wh)
     refresh.refresh_silver(spark, wh)
@@ -80,12 +86,14 @@ def publish_serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh, then report row and column counts of all 24 stored tables."""
     wh = _warehouse(spark, "table_counts")
     refresh.run_full_refresh(spark, source_dir, wh)
     return quality.table_counts(refresh.stored_tables(spark, wh))
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh, then compare each stored table's count with the count observed while writing it."""
     wh = _warehouse(spark, "reconcile")
     _, checks = refresh.run_full_refresh(spark, source_dir, wh)
     return spark.createDataFrame(checks, refresh.RECONCILE_SCHEMA)
@@ -141,10 +149,12 @@ def _extracts(L: DerivedLayers) -> dict[str, DataFrame]:
 
 
 def null_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count and percentage of every silver date column, warning above 10%."""
     return quality.null_rate_report(_silver_tables(_layers(spark, source_dir)))
 
 
 def trace_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the claim billing date through extract, bronze, silver and gold to see where values turn NULL."""
     L = _layers_with_lineage(spark, source_dir)
     name = "claims_and_billing"
     return quality.trace_column([("landing", name, L.extract(name)), ("bronze", name, L.bronze(name)),
@@ -153,54 +163,65 @@ def trace_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date text per column: missing values versus present but unparseable ones."""
     return quality.date_format_check(_extracts(_layers(spark, source_dir)))
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each extract's ID column is a unique key, with repeated and conflicting values."""
     return quality.key_uniqueness(_extracts(_layers(spark, source_dir)))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reference between silver tables: child rows, NULL references and references to nothing."""
     L = _layers(spark, source_dir)
     keyed = {(n, s.key): L.silver_keys(n) for n, s in TABLES.items() if s.key}
     return quality.orphan_references(_silver_tables(L), keyed)
 
 
 def claim_id_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim numbers on several billing rows, and the denied amount they count more than once."""
     L = _layers(spark, source_dir)
     return quality.claim_id_fanout(L.silver("claims_and_billing"), L.silver("denials"))
 
 
 def invalid_claim_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine delivered claim values silver could not read; returns the stored quarantine table."""
     bad = quality.invalid_claim_values(_layers(spark, source_dir).bronze("claims_and_billing"))
     return _stored(spark, bad, "claims_quarantine")
 
 
 def conflicting_key_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IDs delivered with different cleaned contents in the keyed tables."""
     L = _layers(spark, source_dir)
     return quality.conflicting_key_records({n: L.bronze(n) for n, s in TABLES.items() if s.key})
 
 
 def silver_dedup_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows, silver rows and rows removed by deduplication, per extract."""
     L = _layers(spark, source_dir)
     return quality.silver_dedup_summary(_extracts(L), _silver_tables(L))
 
 
 def preview_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five rows of chosen claims-fact columns for a quick look after a load."""
     return quality.preview_columns(_layers(spark, source_dir).fact_claims,
                                    ["billing_id", "claim_billing_date", "billed_amount", "claim_month_name"])
 
 
 def encounter_claim_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbilled encounters, bills without an encounter and encounters billed twice or more."""
     L = _layers(spark, source_dir)
     return quality.encounter_claim_reconciliation(L.silver("encounters"), L.silver("claims_and_billing"))
 
 
 def length_of_stay_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters whose supplied stay disagrees with their dates."""
     return quality.length_of_stay_consistency(_layers(spark, source_dir).silver("encounters"))
 
 
 def date_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many fact dates have no row in the observed-visit date dimension."""
     L = _layers(spark, source_dir)
     return quality.date_dimension_coverage([
         ("fact_encounters.visit_date", L.fact_encounters, "visit_date"),
@@ -210,6 +231,7 @@ def date_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One person identifier per patient record, linking records of the same person."""
     return identity.patient_identity_resolution(_layers(spark, source_dir).silver("patients"))
 
 
@@ -237,6 +259,7 @@ def _on_encounters(fn):
 
 
 def claims_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures: total billed, total paid, claims and denials."""
     L = _layers(spark, source_dir)
     return kpis.claims_summary(L.fact_claims, L.fact_denials)
 
@@ -309,11 +332,13 @@ encounter_cost_rollup = _on_silver(clinical.encounter_cost_rollup, "encounters",
 
 
 def provider_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per provider: encounters, patients, average stay and readmission rate."""
     L = _layers(spark, source_dir)
     return clinical.provider_workload(L.dim_provider, L.silver("encounters"))
 
 
 def patient_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per patient: visits, claims, billed and paid totals, denials."""
     L = _layers(spark, source_dir)
     return clinical.patient_activity_summary(L.silver("patients"), L.silver("encounters"),
                                              L.silver("claims_and_billing"), L.fact_denials)
@@ -332,18 +357,22 @@ def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------------
 
 def claims_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream claim extract files into silver claims, upserting by billing id; returns the table."""
     return streams.claims_stream_ingest(spark, source_dir, new_run_dir(spark, "claims_stream"))
 
 
 def encounter_stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream encounter rows into distinct-encounter counts per visit date."""
     return streams.encounter_stream_daily_counts(spark, source_dir, new_run_dir(spark, "encounter_stream"))
 
 
 def denial_stream_payer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream denials into running denied-amount totals per payer."""
     claims = _layers(spark, source_dir).silver("claims_and_billing")
     return streams.denial_stream_payer_totals(spark, source_dir, claims, new_run_dir(spark, "denial_stream"))
 
 
 def lab_critical_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream lab rows and alert once per completed critical result."""
     return streams.lab_critical_alerts_stream(spark, source_dir, new_run_dir(spark, "lab_alerts"))
 

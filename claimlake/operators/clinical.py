@@ -213,7 +213,7 @@ def encounter_cost_rollup(encounters: DataFrame, diagnoses: DataFrame, procedure
 
 
 def polypharmacy_patients(medications: DataFrame, encounters: DataFrame, min_drugs: int = 5) -> DataFrame:
-    """Patients prescribed at least ``min_drugs`` distinct drugs, a medication-safety screen."""
+    """Patients prescribed five or more (``min_drugs``) distinct drugs, a medication-safety screen."""
     per_enc = (medications.where(F.col("encounter_id").isNotNull())
                .groupBy("encounter_id", "drug_name").agg(_count().alias("_rows")))
     enc = encounters.where(F.col("patient_id").isNotNull()).select(

@@ -51,7 +51,7 @@ def frequent_items(df: DataFrame, column: str, min_share_pct: float = 1.0) -> Da
 
 
 def approx_frequent_procedure_codes(procedures: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
-    """Procedure codes holding at least ``min_share_pct`` percent of procedures."""
+    """Procedure codes holding at least 1% (``min_share_pct``) of all procedures, with counts."""
     return frequent_items(procedures, "procedure_code", min_share_pct)
 
 

@@ -17,3 +17,18 @@ def standalone(query: str) -> str:
     if body[:4].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Runnable reference SQL per report name: every gold table and every ``*_SQL`` report constant."""
+    from claimlake.operators import clinical, kpis, quality
+    from claimlake.plans import refresh
+    from claimlake.streaming import jobs
+
+    out = {name: standalone(f"SELECT * FROM {name}") for name in GOLD_SQL}
+    for module in (kpis, clinical, quality, jobs, refresh):
+        for name in dir(module):
+            value = getattr(module, name)
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
+                out[name[:-4].lower()] = standalone(value)
+    return out

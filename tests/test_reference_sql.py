@@ -2,26 +2,15 @@
 
 import pytest
 
-from claimlake.operators import clinical, gold, kpis, quality, silver
-from claimlake.operators.reference_sql import standalone
-from claimlake.plans import refresh, reports
+from claimlake.operators import silver
+from claimlake.operators.reference_sql import all_reference_sql, standalone
+from claimlake.plans import reports
 from claimlake.specs import AUDIT_COLUMNS
-from claimlake.streaming import jobs
 from tests import oracle
 
-
-def _reference_sql():
-    out = {name: standalone(f"SELECT * FROM {name}") for name in gold.GOLD_SQL}
-    for module in (kpis, clinical, quality, jobs, refresh):
-        for name in dir(module):
-            if name.endswith("_SQL") and not name.startswith("_") and isinstance(getattr(module, name), str):
-                out[name[:-4].lower()] = standalone(getattr(module, name))
-    return out
-
-
-REFERENCE = _reference_sql()
-# Streams are covered in test_streaming and loads in test_refresh (they need their own folders);
-# the merge's entry point lands batches first and lives with the check tool.
+REFERENCE = all_reference_sql()
+# Streams are compared in test_streaming; the batch merge needs landed batches and is compared
+# with the full rebuild in test_refresh.
 BATCH_REPORTS = sorted(n for n in REFERENCE if not n.endswith("_stream") and "stream_" not in n
                        and n != "incremental_silver_merge")
 

@@ -68,3 +68,30 @@ def test_reports_prune_columns_at_the_scan(spark, sf001):
     L = DerivedLayers(spark, sf001, lineage=False)
     plan = _physical(clinical.visits_moving_average(L.silver("encounters")))
     assert "ReadSchema" in plan
+
+
+def _window_inputs_are_aggregated(plan: str) -> bool:
+    """Every Window in the plan sits above an aggregate (through sorts, exchanges and projections)."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Window " in line and "WindowGroupLimit" not in line:
+            below = "\n".join(lines[i + 1:i + 8])
+            if "Aggregate" not in below:
+                return False
+    return True
+
+
+def test_per_patient_windows_run_over_distinct_dates(spark, sf001):
+    from claimlake.operators import clinical
+    enc = DerivedLayers(spark, sf001, lineage=False).silver("encounters")
+    for df in (clinical.care_episodes(enc), clinical.readmissions_within_30_days(enc)):
+        assert _window_inputs_are_aggregated(_physical(df))
+
+
+def test_provider_workload_aggregates_before_joining(spark, sf001):
+    from claimlake.operators import clinical
+    L = DerivedLayers(spark, sf001, lineage=False)
+    plan = _physical(clinical.provider_workload(L.dim_provider, L.silver("encounters")))
+    join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    assert any("count(distinct" in line or "partial_count" in line
+               for line in plan.splitlines()[join_at:])

@@ -71,9 +71,19 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query; with the default trigger, process what has landed and stop.
+
+    Any other trigger (for example ``{"processingTime": "1 minute"}``) keeps
+    the query running; it is returned started, for the caller to manage.
+    """
+    trigger = trigger or AVAILABLE_NOW
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger == AVAILABLE_NOW:
+        query.awaitTermination()
     return query
 
 
@@ -83,11 +93,12 @@ def _append_changes(changes_dir: str):
     return write
 
 
-def upsert_by_key(rows: DataFrame, key: str, order: Sequence[str], table_dir: str) -> StreamingQuery:
-    """Run a keyed upsert of a cleaned stream into ``table_dir`` until caught up."""
+def upsert_by_key(rows: DataFrame, key: str, order: Sequence[str], table_dir: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Run a keyed upsert of a cleaned stream into ``table_dir``."""
     state = rows.groupBy(key).agg(F.min(_ranked(order)).alias("_survivor"))
     writer = state.writeStream.outputMode("update").foreachBatch(_append_changes(f"{table_dir}/changes"))
-    return _run(writer, f"{table_dir}/_checkpoint")
+    return _run(writer, f"{table_dir}/_checkpoint", trigger)
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
@@ -139,18 +150,20 @@ def read_upserted(spark: SparkSession, table_dir: str, key: str, order: Sequence
 
 
 def claims_stream_ingest(spark: SparkSession, source_dir: str, table_dir: str,
-                         fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                         fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Clean claim rows as they land and upsert them by billing_id; returns the table."""
     use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, CLAIMS.name, fmt, max_files_per_trigger), CLAIMS)
     order = survivor_order(rows, CLAIMS.key)
-    upsert_by_key(rows, CLAIMS.key, order, table_dir)
+    upsert_by_key(rows, CLAIMS.key, order, table_dir, trigger)
     return read_upserted(spark, table_dir, CLAIMS.key, order).select(*rows.columns)
 
 
 def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str,
                                   fmt: str = "parquet",
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None,
+                                  trigger: dict | None = None) -> DataFrame:
     """Distinct encounters per visit date, updated per micro-batch; no window ever closes."""
     use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, ENCOUNTERS.name, fmt, max_files_per_trigger)
@@ -159,7 +172,7 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_di
               .dropDuplicates(["visit_date", "encounter_id"])
               .groupBy("visit_date").agg(F.count(F.lit(1)).alias("encounter_count")))
     writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(f"{table_dir}/changes"))
-    _run(writer, f"{table_dir}/_checkpoint")
+    _run(writer, f"{table_dir}/_checkpoint", trigger)
     # Counts only grow, so the largest emitted value per date is the current one.
     return (spark.read.parquet(f"{table_dir}/changes").groupBy("visit_date")
             .agg(F.max("encounter_count").alias("encounter_count")))
@@ -167,7 +180,8 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_di
 
 def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: DataFrame,
                                table_dir: str, fmt: str = "parquet",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               trigger: dict | None = None) -> DataFrame:
     """Running denied-amount totals per payer, kept current as denials land.
 
     Denials are upserted by denial_id (the survivor state as in
@@ -209,7 +223,7 @@ def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: Dat
          .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"), F.sum("_amounts").alias("_amounts"))
          .write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}"))
 
-    _run(state.writeStream.outputMode("update").foreachBatch(apply), f"{table_dir}/_checkpoint")
+    _run(state.writeStream.outputMode("update").foreachBatch(apply), f"{table_dir}/_checkpoint", trigger)
     totals = spark.read.parquet(deltas_dir).groupBy("insurance_provider").agg(
         F.sum("_amount").alias("_amount"), F.sum("_rows").alias("denial_count"),
         F.sum("_amounts").alias("_amounts"))
@@ -221,7 +235,8 @@ def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: Dat
 
 def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir: str,
                                fmt: str = "parquet",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               trigger: dict | None = None) -> DataFrame:
     """Alert once per distinct completed critical result; alerts are appended as they arise."""
     use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, LAB_TESTS.name, fmt, max_files_per_trigger), LAB_TESTS)
@@ -229,7 +244,7 @@ def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir:
               .select("lab_id", "encounter_id", "test_name", "test_date")
               .dropDuplicates(["lab_id", "encounter_id", "test_name", "test_date"]))
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{alerts_dir}/data")
-    _run(writer, f"{alerts_dir}/_checkpoint")
+    _run(writer, f"{alerts_dir}/_checkpoint", trigger)
     return spark.read.parquet(f"{alerts_dir}/data")
 
 

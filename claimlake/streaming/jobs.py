@@ -20,12 +20,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimlake.functions.cleaning import strip_label
 from claimlake.operators.dedup import survivor_order
 from claimlake.operators.silver import clean
-from claimlake.specs import CLAIMS, DENIALS, ENCOUNTERS, LAB_TESTS
+from claimlake.specs import CLAIMS, DENIALS, ENCOUNTERS, LAB_TESTS, TABLES
 from claimlake.sources.extracts import read_extract_file
 from claimlake.sources.storage import child_names, path_exists
 
@@ -41,7 +43,11 @@ def stream_extract(spark: SparkSession, source_dir: str, table: str, fmt: str =
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of an extract's rows, every column text, as files arrive."""
     path = extract_glob(source_dir, table, fmt)
-    schema = read_extract_file(spark, path, fmt).schema
+    try:
+        schema = read_extract_file(spark, path, fmt).schema
+    except AnalysisException:
+        # Nothing has landed yet: the declared columns, all text, describe what will.
+        schema = StructType([StructField(c, StringType()) for c in TABLES[table].columns])
     reader = spark.readStream.schema(schema).option("basePath", source_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

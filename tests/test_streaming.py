@@ -111,3 +111,16 @@ def test_compaction_keeps_the_same_table(spark, odd, landing, tmp_path):
     order = survivor_order(before, "billing_id")
     after = jobs.read_upserted(spark, target, "billing_id", order).select(*before.columns)
     assert sorted(map(tuple, after.collect()), key=str) == rows
+
+
+def test_stream_started_before_any_file_lands(spark, odd, tmp_path):
+    landing = tmp_path / "empty"
+    landing.mkdir()
+    target = str(tmp_path / "t")
+    query = jobs.stream_extract(spark, str(landing), "claims_and_billing")
+    assert query.isStreaming and query.columns[0] == "billing_id"
+    first = read_extract(spark, odd, "claims_and_billing").limit(50)
+    first.coalesce(1).write.parquet(str(landing / "claims_and_billing_1.parquet"))
+    got = jobs.claims_stream_ingest(spark, str(landing), target)
+    assert got.count() == DerivedLayers(spark, odd).silver("claims_and_billing").join(
+        first.select("billing_id").distinct(), "billing_id", "left_semi").count()

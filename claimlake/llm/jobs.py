@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import read_documents
 from claimlake.llm.exact_dedup import exact_duplicates
+from claimlake.llm.line_dedup import repeated_lines
+from claimlake.llm.mixing import mixed, topic
 from claimlake.llm.packing import pack_documents
+from claimlake.llm.personal_data import KINDS, personal_data_spans
+from claimlake.llm.quality import quality_verdicts
 from claimlake.llm.sharding import hilbert_shards
 from claimlake.llm.simhash import simhash_groups
 from claimlake.llm.token_counts import count_tokens
+from claimlake.llm.toxicity import toxicity_scores
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -23,6 +28,17 @@ def vocabulary_path() -> str:
 
 
 
+def mix_attributes() -> dict[str, Column]:
+    """What the mix balances: the source, the language and the topic of a document."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
+
+
+def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of every document, its group of copies, and whether it is the occurrence that stays."""
+    return repeated_lines(read_documents(spark, source_dir)).select(
+        F.col("id").alias("doc_id"), "line", "group_id", "group_size", "kept")
+
+
 def simhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near copies."""
     groups = simhash_groups(read_documents(spark, source_dir), shingle=4, distance=4)
@@ -36,12 +52,47 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of three quarters of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
+    scored = toxicity_scores(read_documents(spark, source_dir), labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "votes")
+
+
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which of the documents with equal texts stays."""
     return exact_duplicates(read_documents(spark, source_dir), keep="largest").select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measures of each document, and whether it passes the quality rules."""
+    judged = quality_verdicts(read_documents(spark, source_dir), carry=["doc_id", "lang", "source"])
+    return judged.select("doc_id", "quality.*")
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data, by kind."""
+    found = personal_data_spans(read_documents(spark, source_dir))
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, KINDS),
+        F.sha2(written(certain).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def source_mixing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability with which the mix keeps each document, and whether it does."""
+    return mixed(read_documents(spark, source_dir), mix_attributes(), carry=["doc_id"]).select("doc_id", "mix.*")
+
+
 def best_fit_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     packed = pack_documents(read_documents(spark, source_dir), vocabulary_path(), capacity=1024, end_id=2)

@@ -248,3 +248,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = member.join(first, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The documents with one of each group of near copies; of rows equal in id and text, one stays."""
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    groups = simhash_groups(keyed, "_row", text_col, **settings)
+    first = groups.where("id = component_id").select(F.col("id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

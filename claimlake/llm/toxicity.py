@@ -19,7 +19,7 @@ INSULTS = ("bastard clown coward creep crybaby degenerate disgusting dumb dumbas
            "loser lowlife maggot moron parasite pathetic pervert psycho scum scumbag stupid trash vermin worthless").split()
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that may become pattern voters.
-STEMS = (4, 5, 6, 7)
+STEMS = range(4, 11)
 
 
 def _stems(text: str) -> set[str]:
@@ -59,27 +59,27 @@ class Votes:
         return sorted({i for end, (i, n) in self.automaton.iter(text) if end < n or not text[end - n].isalpha()})
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """The probability that each text is toxic, by a generative model of its votes and its given label.
+def label_model(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each text is toxic, and the same for a text that sets off one voter alone.
 
-    Estimates how often each voter speaks up in either class, and the share of
-    given labels that are right, by expectation maximisation. Voters that agree
-    beyond what the class explains share their weight.
+    A generative model of votes and given labels: expectation maximisation
+    estimates how often each voter speaks up in either class, and the share of
+    given labels that are right. Voters that agree beyond what the class
+    explains share their weight; silence says nothing.
     """
     toxic = np.where(labels == 1, 0.95, 0.05)
+    squash = lambda logit: 1 / (1 + np.exp(-np.clip(logit, -9, 9)))
     for _ in range(rounds):
         a, b = weights * toxic, weights * (1 - toxic)
-        prior = a.sum() / weights.sum()
-        in_toxic, in_clean = (a @ votes + 0.1) / (a.sum() + 1), (b @ votes + 0.1) / (b.sum() + 1)
+        prior = np.log(a.sum() / b.sum())
+        in_toxic, in_clean = (a @ votes + 1) / (a.sum() + 2), (b @ votes + 1) / (b.sum() + 2)
         rest = (votes - np.outer(toxic, in_toxic) - np.outer(1 - toxic, in_clean)) * np.sqrt(weights / weights.sum())[:, None]
         spread = np.sqrt((rest ** 2).sum(0)) + 1e-9
-        alike = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
-        share = 1 / np.maximum(alike.sum(0), 1)
+        share = 1 / np.maximum(np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1).sum(0), 1)
         right = np.clip((weights * np.where(labels == 1, toxic, 1 - toxic)).sum() / weights.sum(), 0.6, 0.99)
-        logit = (np.log(prior / (1 - prior)) + np.where(labels == 1, 1, -1) * np.log(right / (1 - right))
-                 + votes @ (share * np.log(in_toxic / in_clean)) + (1 - votes) @ (share * np.log((1 - in_toxic) / (1 - in_clean))))
-        toxic = np.clip(1 / (1 + np.exp(-np.clip(logit, -30, 30))), 1e-4, 1 - 1e-4)
-    return toxic
+        says = np.log(in_toxic / in_clean)
+        toxic = squash(prior + np.where(labels == 1, 1, -1) * np.log(right / (1 - right)) + votes @ (share * says))
+    return toxic, squash(prior + says)
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, weights: np.ndarray, ridge: float = 1e-3, rounds: int = 30) -> np.ndarray:
@@ -119,7 +119,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Voters are common insults and beginnings of words that mark toxic texts of
     the sample, also in languages without a word list. A label model weighs
     them and the given labels into probabilities, on which a linear classifier
-    is trained; only its coefficients go to the executors.
+    is trained, along with one made-up text per voter that sets off only this
+    one, since short texts do. Only the coefficients go to the executors.
     """
     chosen, stands_for = _sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")), sample_size)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -127,7 +128,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     if len(stands_for) == 2:
         sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "label"), "toxicity-sample")
         toxic = sample.where("label = 1").count()
-        voters += [v for v in pattern_voters(sample, max(3, toxic // 200), precision) if v not in voters]
+        voters += [v for v in pattern_voters(sample, max(3, toxic // 80), precision) if v not in voters]
         known = voters
 
         def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +143,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         given = rows["label"].to_numpy()
         if len(set(given)) == 2:
             each = np.where(given == 1, stands_for[1], stands_for[0])
-            weights = fit_linear(matrix, posterior_labels(matrix, given, each), each)
+            toxic_texts, alone = label_model(matrix, given, each)
+            single = np.full(len(voters), each.sum() / len(voters) / 10)
+            weights = fit_linear(np.vstack([matrix, np.eye(len(voters))]), np.append(toxic_texts, alone), np.append(each, single))
 
     final, coefficients = voters, weights
 

@@ -13,7 +13,7 @@ from claimlake.operators.components import connected_components
 
 BITS = 64
 #: Lines above this many characters are compared by their words: edit distance takes the product of both lengths.
-LONG_LINE = 20_000
+LONG_LINE = 2_000
 #: Lines to compare whose texts are sent to all executors; more are matched by a shuffle.
 SMALL_SET = 1_000_000
 
@@ -123,9 +123,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one document and share their verdicts. Other columns are not read.
     """
     lines = _lines(docs, id_col, text_col).withColumn("key", F.when(F.size("words") >= least_words, F.col("key")))
-    groups = near_line_groups(lines, distance, similarity)
-    found = stored(lines.select("id", "row", "line", "key").join(groups, "key", "left").select(
-        "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-places")
+    places = stored(lines.select("id", "row", "line", "key"), "line-places")
+    found = stored(places.join(near_line_groups(lines, distance, similarity), "key", "left").select(
+        "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-groups")
     here = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "line")
     stays = found.where("group_id is not null").groupBy("group_id").agg(
         F.min(here).alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")

@@ -14,12 +14,12 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 DAY_FIRST_FORMAT = "dd-MM-yyyy HH:mm"
 
 # Exact shapes accepted before the strict datetime parser runs.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 # Decimal text: optional sign, digits, optional fraction.
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Whole number: optional minus sign and digits.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

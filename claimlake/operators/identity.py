@@ -4,10 +4,8 @@ Two records match when dob and zip are equal (both present) and their
 normalised first names or normalised last names are equal; matching is
 transitive. Candidate pairs are never enumerated: every record is linked to
 the smallest id of each blocking group it belongs to (a star per group), and
-connected components are then found by iterative minimum-label propagation
-over those edges. Each iteration is a join and an aggregation on record ids;
-lineage is cut through a checkpoint in the shared folder, so executor loss
-re-reads the last checkpoint instead of replaying every iteration.
+the connected components of those links are the persons. Chains of matches may
+have any length.
 """
 
 from __future__ import annotations
@@ -20,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from claimlake.operators.components import connected_components
 from claimlake.session import shared_root
 
-MAX_ITERATIONS = 100
-
 
 @pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
@@ -42,7 +39,7 @@ def _star_edges(records: DataFrame, block: list[str]) -> DataFrame:
     return keyed.join(leaders, block).select(F.col("patient_id").alias("src"), "dst")
 
 
-def patient_identity_resolution(patients: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def patient_identity_resolution(patients: DataFrame) -> DataFrame:
     spark = patients.sparkSession
     shared_root(spark)  # make sure checkpoints go to the shared folder
     # Normalised once and stored: the records feed both blocking passes and the labels.
@@ -52,25 +49,9 @@ def patient_identity_resolution(patients: DataFrame, max_iterations: int = MAX_I
                        normalize_name("last_name").alias("_last"))
                .checkpoint())
     blocked = records.where(F.col("dob").isNotNull() & F.col("zip").isNotNull())
-    edges = (_star_edges(blocked, ["dob", "zip", "_first"])
-             .unionByName(_star_edges(blocked, ["dob", "zip", "_last"]))
-             .where(F.col("src") != F.col("dst")))
-    # Undirected: both directions, deduplicated.
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-
-    labels = records.select(F.col("patient_id").alias("node"), F.col("patient_id").alias("label"))
-    for _ in range(max_iterations):
-        incoming = (edges.join(labels, edges["src"] == labels["node"])
-                    .select(F.col("dst").alias("node"), "label"))
-        updated = (labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated.checkpoint()
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("patient_id"), F.col("label").alias("person_id"), "group_size"))
+    links = _star_edges(blocked, ["dob", "zip", "_first"]).unionByName(_star_edges(blocked, ["dob", "zip", "_last"]))
+    found = connected_components(links, "identity")
+    people = records.select("patient_id").distinct().join(found, F.col("patient_id") == F.col("node"), "left").select(
+        "patient_id", F.coalesce("component", "patient_id").alias("person_id"))
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return people.join(sizes, "person_id").select("patient_id", "person_id", "group_size")

@@ -1,4 +1,4 @@
-"""Join helpers with explicit size and NULL handling."""
+"""Join conditions with explicit NULL handling."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.session import shared_root
-
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only when its measured row count is within ``max_rows``.
-
-    The rows are first written to the shared checkpoint folder, so counting
-    them does not compute them twice; above the bound the DataFrame is
-    returned unmarked and the join shuffles instead.
-    """
-    shared_root(df.sparkSession)
-    stable = df.checkpoint()
-    return F.broadcast(stable) if stable.count() <= max_rows else stable
-
 
 def all_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """NULL-safe equality of every listed column."""

@@ -293,7 +293,7 @@ def denial_recovery(fact_denials: DataFrame) -> DataFrame:
     return (fact_denials.groupBy("insurance_provider", "denial_reason_code")
             .agg(_count().alias("denial_count"), F.count_if(filed).alias("appealed_count"),
                  F.sum("denied_amount").alias("total_denied"),
-                 F.sum(F.when(won, F.col("denied_amount"))).alias("recovered_amount"))
+                 F.sum(F.when(won, F.col("denied_amount")).otherwise(0)).alias("recovered_amount"))
             .withColumn("recovery_rate", rate(F.col("recovered_amount"), F.col("total_denied"))))
 
 

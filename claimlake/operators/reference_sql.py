@@ -1,18 +1,17 @@
 """Makes a report's reference SQL runnable over the raw extracts alone.
 
-Report SQL refers to ``silver_<table>`` and the gold table names; this
-prefixes the silver and gold definitions as common table expressions.
+Report SQL refers to ``silver_<table>``, which this prefixes as common table
+expressions, and to the gold tables, which have to be registered under their
+names.
 """
 
 from __future__ import annotations
 
-from claimlake.operators.gold import GOLD_SQL
 from claimlake.operators.silver import SILVER_SQL
 
 
 def standalone(query: str) -> str:
     ctes = [f"silver_{name} AS ({sql})" for name, sql in SILVER_SQL.items()]
-    ctes += [f"{name} AS ({sql})" for name, sql in GOLD_SQL.items()]
     body = query.strip()
     if body[:4].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
@@ -20,12 +19,12 @@ def standalone(query: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
-    """Runnable reference SQL per report name: every gold table and every ``*_SQL`` report constant."""
+    """Runnable reference SQL per report name: every ``*_SQL`` report constant."""
     from claimlake.operators import clinical, kpis, quality
     from claimlake.plans import refresh
     from claimlake.streaming import jobs
 
-    out = {name: standalone(f"SELECT * FROM {name}") for name in GOLD_SQL}
+    out = {}
     for module in (kpis, clinical, quality, jobs, refresh):
         for name in dir(module):
             value = getattr(module, name)

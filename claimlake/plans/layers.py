@@ -121,7 +121,3 @@ class StoredLayers(Layers):
         return self.warehouse.read(self.spark, "gold", name)
 
 
-def derived(spark: SparkSession, landing: str) -> DerivedLayers:
-    return DerivedLayers(spark, landing)
-
-

@@ -49,7 +49,7 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: Warehouse,
             df = with_audit_columns(raw, loaded_at)
             return (name, "loaded", warehouse.write(df, "bronze", name), None)
         except Exception as exc:  # reported per table by design
-            return (name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+            return (name, "failed", None, f"{type(exc).__name__}: {exc}")
     return _each(tables, land)
 
 
@@ -143,21 +143,22 @@ def run_full_refresh(spark: SparkSession, landing: str, warehouse: Warehouse,
     """
     bronze = ingest_bronze(spark, landing, warehouse, TABLES, fmt)
     written = [("bronze", name, n) for name, _, n, _ in bronze]
-    if any(status == "failed" for _, status, _, _ in bronze):
+    failed = {name: error for name, status, _, error in bronze if status == "failed"}
+    if failed:
+        log.error("refresh stopped before silver; extracts that failed: %s", failed)
         return written, []
     written += [("silver", name, n) for name, n in refresh_silver(spark, warehouse)]
     written += [("gold", name, n) for name, n in refresh_gold(spark, warehouse)]
     publish_views(spark, warehouse)
-    checks = reconcile(spark, warehouse, written)
-    bad = [c for c in checks if c[4] != "match"]
-    if bad:
-        raise RuntimeError(f"stored counts do not match what was written: {bad}")
-    return written, checks
+    return written, reconcile(spark, warehouse, written)
 
 
 def full_refresh(spark: SparkSession, landing: str, warehouse: Warehouse, fmt: str = "parquet") -> DataFrame:
     """The daily refresh; one row per table written (24 when everything succeeds)."""
-    written, _ = run_full_refresh(spark, landing, warehouse, fmt)
+    written, checks = run_full_refresh(spark, landing, warehouse, fmt)
+    bad = [c for c in checks if c[4] != "match"]
+    if bad:
+        raise RuntimeError(f"stored counts do not match what was written: {bad}")
     return spark.createDataFrame(written, LAYER_COUNT_SCHEMA)
 
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.specs import TABLES
-
 
 def extract_path(landing: str, table: str, fmt: str = "parquet") -> str:
     return f"{landing.rstrip('/')}/{table}.{fmt}"
@@ -26,7 +24,7 @@ def read_extract_file(spark: SparkSession, path: str, fmt: str = "parquet") -> D
               .csv(path))
     else:
         df = spark.read.format(fmt).load(path)
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    return df.select([F.col(f"`{c.replace('`', '``')}`").cast("string").alias(c) for c in df.columns])
 
 
 def read_extract(spark: SparkSession, landing: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -36,7 +34,3 @@ def read_extract(spark: SparkSession, landing: str, table: str, fmt: str = "parq
 def extract_header(spark: SparkSession, landing: str, table: str, fmt: str = "parquet") -> list[str]:
     """Column names as delivered, read from the file footer or CSV header only."""
     return read_extract(spark, landing, table, fmt).columns
-
-
-def expected_columns(table: str) -> tuple[str, ...]:
-    return TABLES[table].columns

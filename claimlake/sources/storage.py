@@ -34,7 +34,7 @@ class Warehouse:
         """
         df = spark.read.format(self.fmt).load(self.path(layer, table))
         if layer == "gold" and table in GOLD_COLUMNS:
-            df = df.select(*GOLD_COLUMNS[table])
+            df = df.selectExpr(*_gold_columns(table))
         return df
 
     def write(self, df: DataFrame, layer: str, table: str) -> int:
@@ -44,10 +44,16 @@ class Warehouse:
     def select_sql(self, layer: str, table: str) -> str:
         """SQL reading a stored table in its declared column order."""
         path = self.path(layer, table).replace("`", "``")
-        cols = ", ".join(GOLD_COLUMNS[table]) if layer == "gold" and table in GOLD_COLUMNS else "*"
+        cols = ", ".join(_gold_columns(table)) if layer == "gold" and table in GOLD_COLUMNS else "*"
         return f"SELECT {cols} FROM {self.fmt}.`{path}`"
 
 
+def _gold_columns(table: str) -> list[str]:
+    """The declared columns; calendar parts that name folders are whole numbers even where every date is missing."""
+    parts = GOLD_PARTITIONS.get(table, ())
+    return [f"CAST({c} AS INT) AS {c}" if c in parts else c for c in GOLD_COLUMNS[table]]
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
     """Replace the table at ``path`` whole and return the rows written.
 
@@ -58,21 +64,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
     With ``partition_by``, rows are rebalanced on those columns first:
     adaptive execution then splits a heavy value over several tasks and
-    merges light ones, so each folder gets a few evenly sized files.
+    merges light ones, so each folder gets a few evenly sized files. A table
+    without rows is written as one empty file, so that it can still be read.
     """
     spark = df.sparkSession
     foreign = [n for n in child_names(spark, path) if not _is_table_entry(n)]
     if foreign:
         raise FileExistsError(f"{path} holds files that are not table data ({foreign[:3]}); refusing to replace it")
     obs = Observation("rows_written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-    writer = out.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return int(obs.get["rows"])
+    out = (df.hint("rebalance", *partition_by) if partition_by else df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    # "static" replaces the whole table whatever the session prefers; "dynamic" would leave old folders standing.
+    writer = out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+    rows = int(obs.get["rows"])
+    if partition_by and not rows:
+        spark.createDataFrame([], df.schema).coalesce(1).write.format(fmt).mode("overwrite").save(path)
+    return rows
 
 
 def _is_table_entry(name: str) -> bool:

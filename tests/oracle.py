@@ -4,20 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import functools
 import math
 import os
 
 import duckdb
 
-from claimlake.specs import TABLES
+from claimlake.plans.layers import DerivedLayers
+from claimlake.session import get_session
+from claimlake.specs import GOLD_TABLES, TABLES
 
 
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
+@functools.cache
+def gold_tables(source_dir: str) -> dict:
+    """The gold tables as the library builds them, for SQL that states measures over them."""
+    layers = DerivedLayers(get_session(), source_dir)
+    return {name: layers.gold(name).toArrow() for name in GOLD_TABLES}
+
+
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    for name, rows in gold_tables(source_dir).items():
+        con.register(name, rows)
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con

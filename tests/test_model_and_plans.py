@@ -95,14 +95,3 @@ def test_provider_workload_aggregates_before_joining(spark, sf001):
     join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
     assert any("count(distinct" in line or "partial_count" in line
                for line in plan.splitlines()[join_at:])
-
-
-def test_broadcast_only_within_the_measured_bound(spark):
-    from claimlake.operators.joins import bounded_broadcast
-    big = spark.range(100_000).withColumnRenamed("id", "k")
-    small = spark.range(3).withColumnRenamed("id", "k")
-    within = big.join(bounded_broadcast(small, max_rows=10), "k")
-    beyond = big.join(bounded_broadcast(small, max_rows=2), "k")
-    assert "broadcast" in within._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in beyond._jdf.queryExecution().analyzed().toString().lower()
-    assert within.count() == beyond.count() == 3

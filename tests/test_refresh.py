@@ -109,11 +109,9 @@ def test_incremental_merge_equals_full_rebuild(spark, sf0001, tmp_path):
     again = {r.table_name: r.row_count for r in incremental_silver_merge(spark, batches[:2], wh).collect()}
     assert again == counts
     L = DerivedLayers(spark, sf0001)
-    from claimlake.plans.incremental import IncrementalSilver
-    merged = IncrementalSilver(spark, wh)
     for name in TABLES:
         full = L.silver(name).drop(*AUDIT_COLUMNS)
-        inc = merged.silver(name).drop(*AUDIT_COLUMNS)
+        inc = wh.read(spark, "silver", name).drop(*AUDIT_COLUMNS)
         assert counts[name] == full.count()
         assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
 

@@ -505,9 +505,9 @@ DENIAL_RECOVERY_SQL = f"""
 SELECT insurance_provider, denial_reason_code, COUNT(*) AS denial_count,
        COUNT(*) FILTER (WHERE appeal_filed = 'YES') AS appealed_count,
        CAST(SUM(denied_amount) AS DECIMAL(28,2)) AS total_denied,
-       CAST(SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID') AS DECIMAL(28,2))
+       CAST(COALESCE(SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID'), 0) AS DECIMAL(28,2))
          AS recovered_amount,
-       {_rate_sql("SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID')",
+       {_rate_sql("COALESCE(SUM(denied_amount) FILTER (WHERE appeal_filed = 'YES' AND final_outcome = 'PAID'), 0)",
                   "SUM(denied_amount)")} AS recovery_rate
 FROM fact_denials GROUP BY insurance_provider, denial_reason_code"""
 

@@ -40,3 +40,11 @@ def slice_measures(fact: DataFrame, measures: dict[str, Column], by: Sequence[st
         fact = fact.where(where)
     aggs = [expr.alias(name) for name, expr in measures.items()]
     return fact.groupBy(*by).agg(*aggs) if by else fact.agg(*aggs)
+
+
+def with_unknown_ages(fact: DataFrame, dim_patient: DataFrame, unknown_label: str) -> DataFrame:
+    """The fact with ``unknown_label`` as age group where no patient record tells an age."""
+    known = dim_patient.where(F.col("patient_id").isNotNull() & F.col("age").isNotNull()).select(
+        "patient_id", F.lit(True).alias("_age_known"))
+    return fact.join(known, "patient_id", "left").withColumn(
+        "age_group", F.when(F.col("_age_known"), F.col("age_group")).otherwise(F.lit(unknown_label))).drop("_age_known")

@@ -11,8 +11,9 @@ cluster's shared folder and return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.operators import clinical, identity, kpis, quality, sketches
+from claimlake.operators import clinical, identity, kpis, quality, sketches, measures
 from claimlake.operators import denial_model as model_ops
 from claimlake.plans import refresh
 from claimlake.plans.layers import DerivedLayers
@@ -376,3 +377,14 @@ def lab_critical_alerts_stream(spark: SparkSession, source_dir: str) -> DataFram
     """Stream lab rows and alert once per completed critical result."""
     return streams.lab_critical_alerts_stream(spark, source_dir, new_run_dir(spark, "lab_alerts"))
 
+
+def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient encounters, readmission rate and average stay by provider specialty and patient age band."""
+    layers = _layers(spark, source_dir)
+    specialties = layers.dim_provider.select("provider_id", "specialty")
+    fact = measures.with_unknown_ages(layers.fact_encounters, layers.dim_patient, "Unknown").join(specialties, "provider_id", "left")
+    return measures.slice_measures(fact, {
+        "encounter_count": F.count(F.lit(1)),
+        "readmission_rate": measures.rate(F.count_if(F.col("readmitted_flag") == "YES"), F.count(F.lit(1))),
+        "avg_length_of_stay": F.avg(F.col("length_of_stay").cast("double")),
+    }, by=["specialty", "age_group"], where=F.col("visit_type") == "INPATIENT")

@@ -8,6 +8,8 @@ from claimlake.functions.cleaning import parse_int, parse_money
 from claimlake.operators import kpis
 from claimlake.operators.components import connected_components
 from claimlake.plans.incremental import incremental_silver_merge
+from claimlake.plans import reports
+from claimlake.plans.layers import DerivedLayers
 from claimlake.plans.refresh import refresh_gold, run_full_refresh
 from claimlake.sources.extracts import read_extract, read_extract_file
 from claimlake.sources.storage import Warehouse
@@ -69,3 +71,10 @@ def test_recovery_rate_is_zero_where_nothing_came_back(spark):
                                         "final_outcome string, denied_amount decimal(18,2)")
     found = {r.insurance_provider: (r.recovered_amount, float(r.recovery_rate)) for r in kpis.denial_recovery(facts).collect()}
     assert found["P"] == (0, 0.0) and found["Q"][0] == 5 and found["Q"][1] in (0.25, 25.0)
+
+
+def test_sliced_measures_add_up(spark, odd):
+    rows = reports.slice_measures(spark, odd).toPandas()
+    fact = DerivedLayers(spark, odd).fact_encounters.where("visit_type = 'INPATIENT'")
+    assert rows["encounter_count"].sum() == fact.count() and "Unknown" in set(rows["age_group"])
+    assert not rows.duplicated(["specialty", "age_group"]).any() and rows["readmission_rate"].between(0, 100).all()

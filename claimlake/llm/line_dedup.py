@@ -12,31 +12,40 @@ from claimlake.llm.common import stored
 from claimlake.operators.components import connected_components
 
 BITS = 64
-#: Lines above this many characters are compared by their words: edit distance takes the product of both lengths.
-LONG_LINE = 2_000
+#: What separates words: anything but letters and digits. Naming the ASCII ones first makes matching faster.
+NO_WORD = r"[\x00-/:-@\[-`{-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
 #: Lines to compare whose texts are sent to all executors; more are matched by a shuffle.
 SMALL_SET = 1_000_000
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, row, line, words, key)`` for every line; key is a hash of the normalised words, NULL without words."""
+def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
+    """``(id, row, line, key, signs)`` for every line.
+
+    ``key`` is a hash of the line's lower-cased words, NULL for fewer than
+    ``least_words``. ``signs`` writes each word as one of 49,152 characters, so
+    that the edit distance of two such strings counts words.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"),
                        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    return rows.select("id", "row", F.posexplode("lines").alias("line", "text")).select(
-        "id", "row", "line", words.alias("words")).withColumn(
-        "key", F.when(F.size("words") > 0, F.xxhash64("words")))
+    words = F.array_remove(F.split(F.lower("text"), NO_WORD), "")
+    hashed = rows.select("id", "row", F.posexplode("lines").alias("line", "text")).select(
+        "id", "row", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+    # Code units 0400 to C3FF of UTF-16; the leading 1 keeps four digits after it.
+    sign = F.transform("hashes", lambda h: F.substring(F.hex(F.pmod(h, F.lit(0xC000)) + 0x10400), 2, 4))
+    return hashed.select(
+        "id", "row", "line", F.when(F.size("hashes") >= least_words, F.xxhash64("hashes")).alias("key"),
+        F.decode(F.unhex(F.array_join(sign, "")), "UTF-16BE").alias("signs"))
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """``(key, print)``: the SimHash of each distinct line's words.
+    """``(key, print)``: the SimHash of each distinct line's words, as their signs give them.
 
     The 64 bit counts are summed two to a number. A line that occurs often adds
     the same words each time, which leaves every majority as it is.
     """
     low = (1 << 32) + 1
-    hashes = lines.where("key is not null").select("key", F.explode("words").alias("word")).select(
-        "key", F.xxhash64("word").alias("hash"))
+    hashes = lines.where("key is not null").select("key", F.explode(F.split("signs", "")).alias("sign")).select(
+        "key", F.xxhash64("sign").alias("hash"))
     sums = [F.sum(F.shiftright("hash", k).bitwiseAND(F.lit(low))).alias(f"s{k}") for k in range(32)]
     counted = hashes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *sums)
     bits = F.lit(0).cast("bigint")
@@ -65,20 +74,15 @@ def _apart(a: str, b: str) -> Column:
 
 
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of line keys ``(a, b)`` whose normalised texts have the edit similarity asked for."""
+    """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for."""
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     wanted = F.broadcast(keys) if keys.count() <= SMALL_SET else keys
-    texts = stored(lines.where("key is not null").join(wanted, "key").groupBy("key").agg(
-        F.first(F.array_join("words", " ")).alias("text")), "line-texts")
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    longer = F.greatest(F.length("left"), F.length("right"))
-    most = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    words = [F.split(c, " ") for c in ("left", "right")]
-    overlap = F.size(F.array_intersect(*words)) >= similarity * F.size(F.array_union(*words))
-    near = F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0
-    close = F.abs(F.length("left") - F.length("right")) <= most
-    return both.where(close & F.when(longer > LONG_LINE, overlap).otherwise(near)).select("a", "b")
+    signs = stored(lines.join(wanted, "key").groupBy("key").agg(F.first("signs").alias("signs")), "line-signs")
+    both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
+    most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
+    return both.where((F.abs(F.length("left") - F.length("right")) <= most) & (
+        F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0)).select("a", "b")
 
 
 def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> DataFrame:
@@ -91,15 +95,17 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
     """
     prints = stored(line_fingerprints(lines), "line-prints")
     masks = _blocks(distance, prints.count())
-    keyed = prints.select("key", F.explode(F.array(*[
+    keyed = prints.select("key", "print", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.max("key").alias("last")).where("lead < last")
-    met = stored(keyed.join(shared.select("bucket", "lead"), "bucket").join(prints, "key"), "line-buckets")
+    shared = stored(keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.count(F.lit(1)).alias("size")).where(
+        "size > 1").select("bucket", "lead"), "line-shared")
+    met = stored(keyed.join(shared, "bucket"), "line-buckets")
     leads = met.where("key <> lead").select("lead", "key", "print").distinct().join(
         prints.toDF("lead", "lead_print"), "lead").where(_apart("print", "lead_print") <= 4 * distance)
     first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), lines, similarity), "line-links")
     groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-    placed = met.join(groups, "key", "left").select("bucket", "key", "print", F.coalesce("component", "key").alias("group"))
+    placed = stored(met.join(groups, "key", "left").select(
+        "bucket", "key", "print", F.coalesce("component", "key").alias("group")), "line-placed")
     several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_ = placed.join(several.select("bucket"), "bucket", "left_semi")
     other = open_.toDF("bucket", "b", "other_print", "other_group")
@@ -116,15 +122,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     (from 0), ``group_id``, ``group_size`` and ``kept``. Lines are equal when
     their lower-cased letters and digits are; distinct ones are linked when
     their SimHashes differ in at most ``distance`` bits and their edit
-    similarity is at least ``similarity``, and links are taken transitively.
+    similarity, counted in words, is at least ``similarity``; links are taken
+    transitively.
     The occurrence with the smallest id, then the earliest line, stays. Lines
     of fewer than ``least_words`` words always stay and have no group, as do
     empty ones. A NULL text is one empty line. Rows equal in id and text count
     as one document and share their verdicts. Other columns are not read.
     """
-    lines = _lines(docs, id_col, text_col).withColumn("key", F.when(F.size("words") >= least_words, F.col("key")))
-    places = stored(lines.select("id", "row", "line", "key"), "line-places")
-    found = stored(places.join(near_line_groups(lines, distance, similarity), "key", "left").select(
+    lines = stored(signed_lines(docs, id_col, text_col, least_words), "lines")
+    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, distance, similarity), "key", "left").select(
         "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-groups")
     here = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "line")
     stays = found.where("group_id is not null").groupBy("group_id").agg(

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from claimlake.llm import jobs
 from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
-from claimlake.llm.line_dedup import repeated_lines, without_repeated_lines
+from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
 from claimlake.llm.mixing import mixed
 from claimlake.llm.packing import best_fit, pack_documents
 from claimlake.llm.personal_data import personal_data_spans
@@ -115,6 +115,16 @@ def test_lines(spark):
     assert texts[2] == "Own words stay in place\n\nyes" and texts[3] is None and texts[None] == "" and texts[4] == "yes"
 
 
+def test_line_signs_stand_for_words(spark):
+    docs = spark.createDataFrame([(1, "Été, the RIVER_stone—and 12 more\n...\n"), (2, "été the river stone and 12 more"),
+                                  (3, "été the river stone or 12 more")], "doc_id int, text string")
+    lines = {(r.id, r.line): r for r in signed_lines(docs, "doc_id", "text", 3).collect()}
+    first, same, other = lines[1, 0], lines[2, 0], lines[3, 0]
+    assert first.key == same.key != other.key and first.signs == same.signs and len(first.signs) == 7
+    assert [a == b for a, b in zip(first.signs, other.signs)] == [True] * 4 + [False] + [True] * 2
+    assert lines[1, 1].key is None and lines[1, 1].signs == lines[1, 2].signs == ""
+
+
 def test_mix_meets_given_shares(spark, odd_docs):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x" * 40).alias("text"), F.when(
         F.col("id") % 10 < 7, "big").otherwise("small").alias("source"), F.when(F.col("id") % 2 == 0, "en").alias("lang"))

@@ -90,8 +90,8 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
 
     Lines that agree in a block meet in a bucket. First each is compared with
     the bucket's smallest only, which joins large families of copies without
-    comparing their members with each other. Then pairs are formed in buckets
-    that still hold several groups, between those groups.
+    comparing their members with each other. Then the lines outside the
+    smallest one's group are compared with the bucket's other groups.
     """
     prints = stored(line_fingerprints(lines), "line-prints")
     masks = _blocks(distance, prints.count())
@@ -104,13 +104,13 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
         prints.toDF("lead", "lead_print"), "lead").where(_apart("print", "lead_print") <= 4 * distance)
     first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), lines, similarity), "line-links")
     groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-    placed = stored(met.join(groups, "key", "left").select(
-        "bucket", "key", "print", F.coalesce("component", "key").alias("group")), "line-placed")
-    several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = placed.join(several.select("bucket"), "bucket", "left_semi")
-    other = open_.toDF("bucket", "b", "other_print", "other_group")
-    pairs = open_.join(other, "bucket").where((F.col("group") < F.col("other_group")) & (
-        _apart("print", "other_print") <= distance)).select(F.col("key").alias("a"), "b")
+    placed = stored(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
+        groups.toDF("lead", "lead_group"), "lead", "left").select(
+        "bucket", "key", "print", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+    other = placed.select("bucket", F.col("key").alias("b"), F.col("print").alias("other_print"), F.col("group").alias("other_group"))
+    pairs = placed.where("group <> home").join(other, "bucket").where(
+        ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
+            _apart("print", "other_print") <= distance)).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
     return connected_components(first.union(verified(pairs, lines, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 

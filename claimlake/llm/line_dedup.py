@@ -12,8 +12,10 @@ from claimlake.llm.common import stored
 from claimlake.operators.components import connected_components
 
 BITS = 64
-#: What separates words: anything but letters and digits. Naming the ASCII ones first makes matching faster.
-NO_WORD = r"[\x00-/:-@\[-`{-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
+#: What separates words: anything but letters and digits. ASCII letters fail the first, cheap test.
+NO_WORD = r"[\W_&&[^\p{L}\p{N}]]+"
+#: The characters that stand for words: those of two bytes in UTF-8.
+SIGNS = "".join(map(chr, range(0x80, 0x800)))
 #: Lines to compare whose texts are sent to all executors; more are matched by a shuffle.
 SMALL_SET = 1_000_000
 
@@ -22,7 +24,7 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int)
     """``(id, row, line, key, signs)`` for every line.
 
     ``key`` is a hash of the line's lower-cased words, NULL for fewer than
-    ``least_words``. ``signs`` writes each word as one of 49,152 characters, so
+    ``least_words``. ``signs`` writes each word as one of 1,920 characters, so
     that the edit distance of two such strings counts words.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"),
@@ -30,31 +32,32 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int)
     words = F.array_remove(F.split(F.lower("text"), NO_WORD), "")
     hashed = rows.select("id", "row", F.posexplode("lines").alias("line", "text")).select(
         "id", "row", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    # Code units 0400 to C3FF of UTF-16; the leading 1 keeps four digits after it.
-    sign = F.transform("hashes", lambda h: F.substring(F.hex(F.pmod(h, F.lit(0xC000)) + 0x10400), 2, 4))
+    signs = F.array(*map(F.lit, SIGNS))
     return hashed.select(
         "id", "row", "line", F.when(F.size("hashes") >= least_words, F.xxhash64("hashes")).alias("key"),
-        F.decode(F.unhex(F.array_join(sign, "")), "UTF-16BE").alias("signs"))
+        F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SIGNS))).cast("int"))), "").alias("signs"))
 
 
-def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """``(key, print)``: the SimHash of each distinct line's words, as their signs give them.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``(key, signs, print)``: each distinct line and the SimHash of its words, as their signs give them.
 
-    The 64 bit counts are summed two to a number. A line that occurs often adds
-    the same words each time, which leaves every majority as it is.
+    Bits are counted in runs of 127 words, eight counts to a number, and the
+    runs then summed, two counts to a number. All of it needs one shuffle.
     """
-    low = (1 << 32) + 1
-    hashes = lines.where("key is not null").select("key", F.explode(F.split("signs", "")).alias("sign")).select(
-        "key", F.xxhash64("sign").alias("hash"))
-    sums = [F.sum(F.shiftright("hash", k).bitwiseAND(F.lit(low))).alias(f"s{k}") for k in range(32)]
-    counted = hashes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *sums)
-    bits = F.lit(0).cast("bigint")
-    for k in range(32):
-        total = F.col(f"s{k}")
-        for count, bit in ((total.bitwiseAND(F.lit((1 << 32) - 1)), k), (F.shiftrightunsigned(total, 32), k + 32)):
-            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << bit if bit < 63 else -(1 << 63))).otherwise(
-                F.lit(0).cast("bigint")))
-    return counted.select("key", bits.alias("print"))
+    each, two = int("01" * 8, 16), (1 << 32) + 1
+    once = lines.where("key is not null").groupBy("key").agg(F.first("signs").alias("signs"))
+    hashes = once.select("key", F.posexplode(F.split("signs", "")).alias("at", "sign")).select(
+        "key", F.floor(F.col("at") / 127).alias("run"), F.xxhash64("sign").alias("hash"))
+    runs = hashes.groupBy("key", "run").agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.shiftright("hash", j).bitwiseAND(F.lit(each))).alias(f"b{j}") for j in range(8)])
+    counted = runs.groupBy("key").agg(F.sum("n").alias("n"), *[
+        F.sum(F.shiftright(f"b{k % 8}", k // 8 * 8).bitwiseAND(F.lit(255 * two))).alias(f"s{k}") for k in range(32)])
+    # Bit 30 of 2 * count + 2^30 - 1 - n is set if the count is over half of n.
+    halves = counted.select("key", ((F.lit((1 << 30) - 1) - F.col("n")) * two).alias("rest"),
+                            F.array(*[f"s{k}" for k in reversed(range(32))]).alias("sums"))
+    prints = halves.select("key", F.aggregate("sums", F.lit(0).cast("bigint"), lambda bits, s: F.shiftleft(bits, 1).bitwiseOR(
+        F.shiftright(s * 2 + F.col("rest"), 30).bitwiseAND(F.lit(two)))).alias("print"))
+    return once.join(prints, "key")
 
 
 def _blocks(distance: int, lines: int) -> list[int]:
@@ -73,12 +76,12 @@ def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for."""
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     wanted = F.broadcast(keys) if keys.count() <= SMALL_SET else keys
-    signs = stored(lines.join(wanted, "key").groupBy("key").agg(F.first("signs").alias("signs")), "line-signs")
+    signs = stored(texts.select("key", "signs").join(wanted, "key"), "line-signs")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
     return both.where((F.abs(F.length("left") - F.length("right")) <= most) & (
@@ -93,7 +96,8 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
     comparing their members with each other. Then the lines outside the
     smallest one's group are compared with the bucket's other groups.
     """
-    prints = stored(line_fingerprints(lines), "line-prints")
+    texts = stored(distinct_lines(lines), "line-texts")
+    prints = texts.select("key", "print")
     masks = _blocks(distance, prints.count())
     keyed = prints.select("key", "print", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("bucket"))
@@ -102,7 +106,7 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
     met = stored(keyed.join(shared, "bucket"), "line-buckets")
     leads = met.where("key <> lead").select("lead", "key", "print").distinct().join(
         prints.toDF("lead", "lead_print"), "lead").where(_apart("print", "lead_print") <= 4 * distance)
-    first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), lines, similarity), "line-links")
+    first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, similarity), "line-links")
     groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
     placed = stored(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
         groups.toDF("lead", "lead_group"), "lead", "left").select(
@@ -111,7 +115,7 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
     pairs = placed.where("group <> home").join(other, "bucket").where(
         ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
             _apart("print", "other_print") <= distance)).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
-    return connected_components(first.union(verified(pairs, lines, similarity)), "line-groups").withColumnRenamed("node", "key")
+    return connected_components(first.union(verified(pairs, texts, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", distance: int = 3,

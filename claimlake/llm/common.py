@@ -23,7 +23,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs no more than its own tasks.
     """
     folder = new_run_dir(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.parquet(folder)
 
 

@@ -16,8 +16,8 @@ BITS = 64
 NO_WORD = r"[\W_&&[^\p{L}\p{N}]]+"
 #: The characters that stand for words: those of two bytes in UTF-8.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
-#: Lines to compare whose texts are sent to all executors; more are matched by a shuffle.
-SMALL_SET = 1_000_000
+#: Rows of one or two numbers that are sent to all executors, at most some 150 MB; more are matched by a shuffle.
+SMALL_SET = 2_000_000
 
 
 def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
@@ -76,12 +76,16 @@ def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _spread(keys: DataFrame) -> DataFrame:
+    """A stored table of one or two numbers a row, marked for broadcast where its size allows."""
+    return F.broadcast(keys) if keys.count() <= SMALL_SET else keys
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for."""
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    wanted = F.broadcast(keys) if keys.count() <= SMALL_SET else keys
-    signs = stored(texts.select("key", "signs").join(wanted, "key"), "line-signs")
+    signs = stored(texts.select("key", "signs").join(_spread(keys), "key"), "line-signs")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
     return both.where((F.abs(F.length("left") - F.length("right")) <= most) & (
@@ -103,7 +107,7 @@ def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> Data
         F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("bucket"))
     shared = stored(keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.count(F.lit(1)).alias("size")).where(
         "size > 1").select("bucket", "lead"), "line-shared")
-    met = stored(keyed.join(shared, "bucket"), "line-buckets")
+    met = stored(keyed.join(_spread(shared), "bucket"), "line-buckets")
     leads = met.where("key <> lead").select("lead", "key", "print").distinct().join(
         prints.toDF("lead", "lead_print"), "lead").where(_apart("print", "lead_print") <= 4 * distance)
     first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, similarity), "line-links")

@@ -10,6 +10,8 @@ dominant state or payer never concentrate rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,18 +159,18 @@ def visit_trend(fact_encounters: DataFrame) -> DataFrame:
             .orderBy(F.col("visit_year").asc_nulls_last(), F.col("visit_month").asc_nulls_last()))
 
 
-def readmission_rate(fact_encounters: DataFrame) -> DataFrame:
-    """Share of encounters carrying the supplied readmission flag (no date rule)."""
+def readmission_rate(fact_encounters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share of encounters carrying the supplied readmission flag (no date rule), overall or per ``by``."""
     flagged = F.col("readmitted_flag") == READMITTED
-    return (fact_encounters.agg(_count().alias("encounter_count"),
-                                F.count_if(flagged).alias("readmitted_count"))
+    return (fact_encounters.groupBy(*by)
+            .agg(_count().alias("encounter_count"), F.count_if(flagged).alias("readmitted_count"))
             .withColumn("readmission_rate",
                         rate(F.col("readmitted_count"), F.col("encounter_count"))))
 
 
-def average_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
-    """Mean supplied length of stay over encounters that report one."""
-    return fact_encounters.agg(
+def average_length_of_stay(fact_encounters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean supplied length of stay over encounters that report one, overall or per ``by``."""
+    return fact_encounters.groupBy(*by).agg(
         F.count("length_of_stay").alias("stay_count"),
         F.avg(F.col("length_of_stay").cast("double")).alias("avg_length_of_stay"),
     )

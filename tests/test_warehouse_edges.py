@@ -78,3 +78,13 @@ def test_sliced_measures_add_up(spark, odd):
     fact = DerivedLayers(spark, odd).fact_encounters.where("visit_type = 'INPATIENT'")
     assert rows["encounter_count"].sum() == fact.count() and "Unknown" in set(rows["age_group"])
     assert not rows.duplicated(["specialty", "age_group"]).any() and rows["readmission_rate"].between(0, 100).all()
+
+
+def test_encounter_measures_per_attribute(spark):
+    visits = spark.createDataFrame([("ICU", "YES", 4), ("ICU", "NO", None), ("ICU", None, 1), ("ICU", "YES", 1), (None, "NO", None)],
+                                   "department string, readmitted_flag string, length_of_stay int")
+    rates = {tuple(r) for r in kpis.readmission_rate(visits, by=["department"]).collect()}
+    assert rates == {("ICU", 4, 2, 50.0), (None, 1, 0, 0.0)}
+    assert {tuple(r) for r in kpis.average_length_of_stay(visits, by=["department"]).collect()} == {("ICU", 3, 2.0), (None, 0, None)}
+    assert [tuple(r) for r in kpis.readmission_rate(visits).collect()] == [(5, 2, 40.0)]
+    assert [tuple(r) for r in kpis.average_length_of_stay(visits.limit(0)).collect()] == [(0, None)]

@@ -12,22 +12,25 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.keys import spread_null_key
 from claimlake.operators.kpis import DENIED
 
 CATEGORICAL = ("insurance_provider", "payment_method", "visit_type", "age_group", "gender",
                "ethnicity", "state")
 PAID = "PAID"
+#: Length of the feature vector; labels are hashed into it, so no list of labels is gathered.
+HASHED_FEATURES = 1 << 14
 
 
 def claim_features(fact_claims: DataFrame, encounters: DataFrame) -> DataFrame:
     enc = encounters.where(F.col("encounter_id").isNotNull()).select(
         F.col("encounter_id").alias("_eid"), "visit_type")
-    joined = fact_claims.join(enc, fact_claims["encounter_id"] == enc["_eid"], "left")
+    joined = fact_claims.join(enc, spread_null_key(fact_claims["encounter_id"], "billing_id", "claim_id", "patient_id") == enc["_eid"], "left")
     status = F.col("claim_status")
     label = F.when(status == DENIED, 1.0).when(status == PAID, 0.0)
     return joined.select(
@@ -42,15 +45,11 @@ def claim_features(fact_claims: DataFrame, encounters: DataFrame) -> DataFrame:
 
 
 def denial_pipeline() -> Pipeline:
-    cats = [*CATEGORICAL, "claim_month"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                        handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["log_billed", "billed_missing"],
-                                outputCol="features")
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, "claim_month", "log_billed", "billed_missing"], outputCol="features",
+                           numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, ohe, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def train_denial_model(features: DataFrame) -> PipelineModel:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import log2
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import stored
 from claimlake.operators.components import connected_components
 
-BITS = 64
+#: Random buckets of a line. Of lines with an edit similarity of 0.8, some 95% share at least one.
+BUCKETS = 12
 #: What separates words: anything but letters and digits. ASCII letters fail the first, cheap test.
 NO_WORD = r"[\W_&&[^\p{L}\p{N}]]+"
 #: The characters that stand for words: those of two bytes in UTF-8.
@@ -38,42 +36,31 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int)
         F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SIGNS))).cast("int"))), "").alias("signs"))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """``(key, signs, print)``: each distinct line and the SimHash of its words, as their signs give them.
+def distinct_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(key, signs, buckets)``: each distinct line and the hashes under which near copies of it are looked for.
 
-    Bits are counted in runs of 127 words, eight counts to a number, and the
-    runs then summed, two counts to a number. All of it needs one shuffle.
-    """
-    each, two = int("01" * 8, 16), (1 << 32) + 1
-    once = lines.where("key is not null").groupBy("key").agg(F.first("signs").alias("signs"))
-    hashes = once.select("key", F.posexplode(F.split("signs", "")).alias("at", "sign")).select(
-        "key", F.floor(F.col("at") / 127).alias("run"), F.xxhash64("sign").alias("hash"))
-    runs = hashes.groupBy("key", "run").agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.shiftright("hash", j).bitwiseAND(F.lit(each))).alias(f"b{j}") for j in range(8)])
-    counted = runs.groupBy("key").agg(F.sum("n").alias("n"), *[
-        F.sum(F.shiftright(f"b{k % 8}", k // 8 * 8).bitwiseAND(F.lit(255 * two))).alias(f"s{k}") for k in range(32)])
-    # Bit 30 of 2 * count + 2^30 - 1 - n is set if the count is over half of n.
-    halves = counted.select("key", ((F.lit((1 << 30) - 1) - F.col("n")) * two).alias("rest"),
-                            F.array(*[f"s{k}" for k in reversed(range(32))]).alias("sums"))
-    prints = halves.select("key", F.aggregate("sums", F.lit(0).cast("bigint"), lambda bits, s: F.shiftleft(bits, 1).bitwiseOR(
-        F.shiftright(s * 2 + F.col("rest"), 30).bitwiseAND(F.lit(two)))).alias("print"))
-    return once.join(prints, "key")
-
-
-def _blocks(distance: int, lines: int) -> list[int]:
-    """Bit masks of which two fingerprints within ``distance`` agree in at least one.
-
-    The bits are cut into blocks; each mask takes all but ``distance`` of them.
-    More blocks make the masks longer, so that unrelated lines seldom meet.
+    Lines too short for any edit are left out. Where one edit is the most, the
+    line without each of its words in turn gives the buckets, which finds all
+    copies. For longer lines a bucket stands for the two pairs of neighbouring
+    words that come first in two random orders (MinHash): lines with a share
+    ``j`` of their pairs in common agree in it with probability ``j ** 2``.
+    All of it needs one shuffle.
     """
-    shared = next(c for c in range(1, BITS) if BITS * c / (c + distance) >= log2(lines + 1) + 3 or c == 5)
-    edges = [BITS * i // (shared + distance) for i in range(shared + distance + 1)]
-    parts = [sum(1 << b for b in range(a, z)) for a, z in zip(edges, edges[1:])]
-    return [m - (1 << 64) if m >> 63 else m for m in (sum(c) for c in combinations(parts, shared))]
-
-
-def _apart(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+    size = F.length("signs")
+    one_edit, more_edits = size * (1 - similarity) < 2 - 1e-9, (size + 2) * (1 - similarity) >= 2 - 1e-9
+    once = lines.where(F.col("key").isNotNull() & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"))
+    framed = F.concat(F.lit("^"), "signs", F.lit("$"))
+    pairs = F.concat(*[F.regexp_extract_all(s, F.lit("(?s).."), F.lit(0)) for s in (framed, F.concat("signs", F.lit("$")))])
+    hashes = once.where(more_edits).select("key", F.explode(pairs).alias("pair")).select("key", F.xxhash64("pair").alias("pair")).select(
+        "key", *[F.xxhash64("pair", F.lit(i)).alias(f"h{i}") for i in range(BUCKETS)])
+    least = hashes.groupBy("key").agg(*[F.min(half).alias(f"{name}{i}") for i in range(BUCKETS) for name, half in (
+        ("a", F.shiftrightunsigned(f"h{i}", 32)), ("b", F.col(f"h{i}").bitwiseAND(F.lit((1 << 32) - 1))))])
+    random = least.select("key", F.array(*[F.xxhash64(F.lit(i), f"a{i}", f"b{i}") for i in range(BUCKETS)]).alias("random"))
+    shorter = F.when(one_edit, F.transform(F.sequence(F.lit(0), size), lambda i: F.xxhash64(F.concat(
+        F.substring("signs", F.lit(1), i), F.substring("signs", i + 2, size)))))
+    none = F.array().cast("array<bigint>")
+    return once.join(random, "key", "left").withColumn("buckets", F.array_distinct(F.concat(
+        F.coalesce("random", none), F.coalesce(shorter, none)))).drop("random")
 
 
 def _spread(keys: DataFrame) -> DataFrame:
@@ -81,64 +68,67 @@ def _spread(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= SMALL_SET else keys
 
 
+def _most_edits(a: Column | str, b: Column | str, similarity: float) -> Column:
+    """The edits that lines of ``a`` and ``b`` words may be apart."""
+    return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for."""
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     signs = stored(texts.select("key", "signs").join(_spread(keys), "key"), "line-signs")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
-    most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
+    most = _most_edits(F.length("left"), F.length("right"), similarity)
     return both.where((F.abs(F.length("left") - F.length("right")) <= most) & (
         F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0)).select("a", "b")
 
 
-def near_line_groups(lines: DataFrame, distance: int, similarity: float) -> DataFrame:
+def near_line_groups(lines: DataFrame, similarity: float) -> DataFrame:
     """``(key, component)`` for the distinct lines that near copies connect with a smaller key.
 
-    Lines that agree in a block meet in a bucket. First each is compared with
-    the bucket's smallest only, which joins large families of copies without
-    comparing their members with each other. Then the lines outside the
-    smallest one's group are compared with the bucket's other groups.
+    First each line is compared with the smallest of each of its buckets only,
+    which joins large families of copies without comparing their members with
+    each other. Then the lines outside the smallest one's group are compared
+    with the bucket's other groups. So any two lines that share a bucket end up
+    compared or in one group, whatever else the table holds.
     """
-    texts = stored(distinct_lines(lines), "line-texts")
-    prints = texts.select("key", "print")
-    masks = _blocks(distance, prints.count())
-    keyed = prints.select("key", "print", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("bucket"))
+    texts = stored(distinct_lines(lines, similarity), "line-texts")
+    keyed = texts.select("key", F.length("signs").alias("words"), F.explode("buckets").alias("bucket"))
     shared = stored(keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.count(F.lit(1)).alias("size")).where(
         "size > 1").select("bucket", "lead"), "line-shared")
     met = stored(keyed.join(_spread(shared), "bucket"), "line-buckets")
-    leads = met.where("key <> lead").select("lead", "key", "print").distinct().join(
-        prints.toDF("lead", "lead_print"), "lead").where(_apart("print", "lead_print") <= 4 * distance)
-    first = stored(verified(leads.select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, similarity), "line-links")
+    leads = met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b"))
+    first = stored(verified(leads, texts, similarity), "line-links")
     groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
     placed = stored(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
         groups.toDF("lead", "lead_group"), "lead", "left").select(
-        "bucket", "key", "print", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
-    other = placed.select("bucket", F.col("key").alias("b"), F.col("print").alias("other_print"), F.col("group").alias("other_group"))
+        "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+    other = placed.select("bucket", F.col("key").alias("b"), F.col("words").alias("other_words"), F.col("group").alias("other_group"))
     pairs = placed.where("group <> home").join(other, "bucket").where(
         ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
-            _apart("print", "other_print") <= distance)).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
+            F.abs(F.col("words") - F.col("other_words")) <= _most_edits("words", "other_words", similarity))).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
     return connected_components(first.union(verified(pairs, texts, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", distance: int = 3,
-                   similarity: float = 0.8, least_words: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
+                   least_words: int = 3) -> DataFrame:
     """Find every line's group of copies and the one occurrence that stays.
 
     Returns one row per line: ``id``, ``row`` (a hash of id and text), ``line``
     (from 0), ``group_id``, ``group_size`` and ``kept``. Lines are equal when
     their lower-cased letters and digits are; distinct ones are linked when
-    their SimHashes differ in at most ``distance`` bits and their edit
-    similarity, counted in words, is at least ``similarity``; links are taken
-    transitively.
+    their edit similarity, counted in words, is at least ``similarity``; links
+    are taken transitively. Candidates for lines of ten words or more come
+    from random buckets, which miss about one in twenty of the pairs at 0.8 and
+    fewer of closer ones.
     The occurrence with the smallest id, then the earliest line, stays. Lines
     of fewer than ``least_words`` words always stay and have no group, as do
     empty ones. A NULL text is one empty line. Rows equal in id and text count
     as one document and share their verdicts. Other columns are not read.
     """
     lines = stored(signed_lines(docs, id_col, text_col, least_words), "lines")
-    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, distance, similarity), "key", "left").select(
+    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, similarity), "key", "left").select(
         "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-groups")
     here = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "line")
     stays = found.where("group_id is not null").groupBy("group_id").agg(

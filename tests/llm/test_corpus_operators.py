@@ -109,12 +109,29 @@ def test_lines(spark):
     near = base[:-1] + ("1" if base[-1] != "1" else "2")
     docs = spark.createDataFrame([(1, f"{base}\nonly here once though"), (2, f"Own words stay in place\n{base.upper()}!\n\nyes"),
                                   (3, None), (4, "yes"), (None, base), (5, near)], "doc_id int, text string")
-    rows = repeated_lines(docs, distance=20).collect()
+    rows = repeated_lines(docs).collect()
     assert len(rows) == 10 and {(r.id, r.line) for r in rows if not r.kept} == {(2, 1), (None, 0), (5, 0)}
-    texts = {r.doc_id: r.text for r in without_repeated_lines(docs, distance=20).collect()}
+    texts = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
     assert texts[2] == "Own words stay in place\n\nyes" and texts[3] is None and texts[None] == "" and texts[4] == "yes"
 
 
+def _with_edits(words: list[str], edits: int, draw: np.random.Generator) -> list[str]:
+    out = list(words)
+    for at in draw.choice(len(words), edits, replace=False):
+        out[at] = f"edit{draw.integers(10**9)}"
+    return out
+
+
+def test_most_near_copies_of_lines_are_found(spark):
+    draw, rows = np.random.default_rng(5), []
+    for i in range(600):  # made up: each even id has a copy with as many words changed as 0.8 allows
+        words = [f"{w}{draw.integers(999)}" for w in draw.choice(WORDS, 5 + i % 56)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(_with_edits(words, len(words) // 5, draw)))]
+    copies = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.id for r in repeated_lines(copies).where("not kept").collect()}
+    assert len(found) >= 0.9 * 600 and all(i % 2 for i in found)
+
+
 def test_line_signs_stand_for_words(spark):
     docs = spark.createDataFrame([(1, "Été, the RIVER_stone—and 12 more\n...\n"), (2, "été the river stone and 12 more"),
                                   (3, "été the river stone or 12 more")], "doc_id int, text string")

@@ -122,7 +122,7 @@ def _with_edits(words: list[str], edits: int, draw: np.random.Generator) -> list
     return out
 
 
-def test_most_near_copies_of_lines_are_found(spark):
+def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     draw, rows = np.random.default_rng(5), []
     for i in range(600):  # made up: each even id has a copy with as many words changed as 0.8 allows
         words = [f"{w}{draw.integers(999)}" for w in draw.choice(WORDS, 5 + i % 56)]
@@ -130,6 +130,9 @@ def test_most_near_copies_of_lines_are_found(spark):
     copies = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {r.id for r in repeated_lines(copies).where("not kept").collect()}
     assert len(found) >= 0.9 * 600 and all(i % 2 for i in found)
+    others = spark.range(10_000, 40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[
+        F.hash("id", F.lit(k)).cast("string") for k in range(8)]).alias("text"))
+    assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
 def test_line_signs_stand_for_words(spark):

@@ -10,34 +10,38 @@ from claimlake.operators.components import connected_components
 
 #: Random buckets of a line. Of lines with an edit similarity of 0.8, some 95% share at least one.
 BUCKETS = 12
-#: What separates words: anything but letters and digits. ASCII letters fail the first, cheap test.
-NO_WORD = r"[\W_&&[^\p{L}\p{N}]]+"
+#: What separates words: anything but letters, digits and the marks on them. ASCII letters fail the first, cheap test.
+NO_WORD = r"(?:[\W_&&[^\p{L}\p{N}\p{M}]]\p{M}*+)++|^\p{M}++"
+#: A character, with its marks, of a script that puts no spaces between words.
+UNSPACED = (r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+            r"&&[\p{L}\p{N}]]\p{M}*+)")
 #: The characters that stand for words: those of two bytes in UTF-8.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
 #: Rows of one or two numbers that are sent to all executors, at most some 150 MB; more are matched by a shuffle.
 SMALL_SET = 2_000_000
 
 
-def signed_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
+def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, row, line, key, signs)`` for every line.
 
-    ``key`` is a hash of the line's lower-cased words, NULL for fewer than
-    ``least_words``. ``signs`` writes each word as one of 1,920 characters, so
+    ``key`` is a hash of the line's lower-cased words, NULL if it has none. In
+    scripts without spaces each character is a word. ``signs`` writes each word as one of 1,920 characters, so
     that the edit distance of two such strings counts words.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"),
                        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
-    words = F.array_remove(F.split(F.lower("text"), NO_WORD), "")
+    text = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace(F.lower("text"), UNSPACED, " $1 ")).otherwise(F.lower("text"))
+    words = F.array_remove(F.split(text, NO_WORD), "")
     hashed = rows.select("id", "row", F.posexplode("lines").alias("line", "text")).select(
         "id", "row", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     signs = F.array(*map(F.lit, SIGNS))
     return hashed.select(
-        "id", "row", "line", F.when(F.size("hashes") >= least_words, F.xxhash64("hashes")).alias("key"),
+        "id", "row", "line", F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("key"),
         F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SIGNS))).cast("int"))), "").alias("signs"))
 
 
-def distinct_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """``(key, signs, buckets)``: each distinct line and the hashes under which near copies of it are looked for.
+def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
+    """``(key, signs, buckets)``: each distinct line of ``least_words`` and the hashes under which near copies of it are looked for.
 
     Lines too short for any edit are left out. Where one edit is the most, the
     line without each of its words in turn gives the buckets, which finds all
@@ -48,7 +52,7 @@ def distinct_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """
     size = F.length("signs")
     one_edit, more_edits = size * (1 - similarity) < 2 - 1e-9, (size + 2) * (1 - similarity) >= 2 - 1e-9
-    once = lines.where(F.col("key").isNotNull() & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"))
+    once = lines.where((size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"))
     framed = F.concat(F.lit("^"), "signs", F.lit("$"))
     pairs = F.concat(*[F.regexp_extract_all(s, F.lit("(?s).."), F.lit(0)) for s in (framed, F.concat("signs", F.lit("$")))])
     hashes = once.where(more_edits).select("key", F.explode(pairs).alias("pair")).select("key", F.xxhash64("pair").alias("pair")).select(
@@ -84,7 +88,7 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0)).select("a", "b")
 
 
-def near_line_groups(lines: DataFrame, similarity: float) -> DataFrame:
+def near_line_groups(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
     """``(key, component)`` for the distinct lines that near copies connect with a smaller key.
 
     First each line is compared with the smallest of each of its buckets only,
@@ -93,7 +97,7 @@ def near_line_groups(lines: DataFrame, similarity: float) -> DataFrame:
     with the bucket's other groups. So any two lines that share a bucket end up
     compared or in one group, whatever else the table holds.
     """
-    texts = stored(distinct_lines(lines, similarity), "line-texts")
+    texts = stored(distinct_lines(lines, similarity, least_words), "line-texts")
     keyed = texts.select("key", F.length("signs").alias("words"), F.explode("buckets").alias("bucket"))
     shared = stored(keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.count(F.lit(1)).alias("size")).where(
         "size > 1").select("bucket", "lead"), "line-shared")
@@ -123,12 +127,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     from random buckets, which miss about one in twenty of the pairs at 0.8 and
     fewer of closer ones.
     The occurrence with the smallest id, then the earliest line, stays. Lines
-    of fewer than ``least_words`` words always stay and have no group, as do
-    empty ones. A NULL text is one empty line. Rows equal in id and text count
+    of fewer than ``least_words`` words are linked to equal ones only. Lines
+    without a letter or digit always stay and have no group. A NULL text is one empty line. Rows equal in id and text count
     as one document and share their verdicts. Other columns are not read.
     """
-    lines = stored(signed_lines(docs, id_col, text_col, least_words), "lines")
-    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, similarity), "key", "left").select(
+    lines = stored(signed_lines(docs, id_col, text_col), "lines")
+    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, similarity, least_words), "key", "left").select(
         "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-groups")
     here = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "line")
     stays = found.where("group_id is not null").groupBy("group_id").agg(

@@ -110,9 +110,9 @@ def test_lines(spark):
     docs = spark.createDataFrame([(1, f"{base}\nonly here once though"), (2, f"Own words stay in place\n{base.upper()}!\n\nyes"),
                                   (3, None), (4, "yes"), (None, base), (5, near)], "doc_id int, text string")
     rows = repeated_lines(docs).collect()
-    assert len(rows) == 10 and {(r.id, r.line) for r in rows if not r.kept} == {(2, 1), (None, 0), (5, 0)}
+    assert len(rows) == 10 and {(r.id, r.line) for r in rows if not r.kept} == {(2, 1), (4, 0), (None, 0), (5, 0)}
     texts = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
-    assert texts[2] == "Own words stay in place\n\nyes" and texts[3] is None and texts[None] == "" and texts[4] == "yes"
+    assert texts[2] == "Own words stay in place\n\nyes" and texts[3] is None and texts[None] == texts[4] == ""
 
 
 def _with_edits(words: list[str], edits: int, draw: np.random.Generator) -> list[str]:
@@ -135,10 +135,20 @@ def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
+def test_short_lines_and_scripts_without_spaces_repeat(spark):
+    lines = ["Yes", "read more", "今天天气很好我们去公园", "วันนี้อากาศดีมาก", "no", "read less", "今天天气很好我们去学校了吗", "***", "❤️", ""]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[:4] + lines[7:]).upper())], "doc_id int, text string")
+    rows = repeated_lines(docs).collect()
+    assert {(r.id, r.line) for r in rows if not r.kept} == {(2, i) for i in range(4)}
+    near = spark.createDataFrame([(1, "今天天气很好我们去公园"), (2, "今天天气真好我们去公园")], "doc_id int, text string")
+    assert len({r.key for r in signed_lines(near, "doc_id", "text").collect()}) == 2
+    assert [r.kept for r in repeated_lines(near).orderBy("id").collect()] == [True, False]
+
+
 def test_line_signs_stand_for_words(spark):
     docs = spark.createDataFrame([(1, "Été, the RIVER_stone—and 12 more\n...\n"), (2, "été the river stone and 12 more"),
                                   (3, "été the river stone or 12 more")], "doc_id int, text string")
-    lines = {(r.id, r.line): r for r in signed_lines(docs, "doc_id", "text", 3).collect()}
+    lines = {(r.id, r.line): r for r in signed_lines(docs, "doc_id", "text").collect()}
     first, same, other = lines[1, 0], lines[2, 0], lines[3, 0]
     assert first.key == same.key != other.key and first.signs == same.signs and len(first.signs) == 7
     assert [a == b for a, b in zip(first.signs, other.signs)] == [True] * 4 + [False] + [True] * 2

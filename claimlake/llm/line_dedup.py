@@ -17,23 +17,30 @@ UNSPACED = (r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhm
             r"&&[\p{L}\p{N}]]\p{M}*+)")
 #: The characters that stand for words: those of two bytes in UTF-8.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
+#: Characters for the words that two lines share, enough to tell 63,360 of them apart.
+SHARED_SIGNS = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]))
 #: Rows of one or two numbers that are sent to all executors, at most some 150 MB; more are matched by a shuffle.
 SMALL_SET = 2_000_000
 
 
+def _word_hashes(line: Column) -> Column:
+    """A hash of each lower-cased word; in scripts without spaces each character is one."""
+    text = F.when(line.rlike(UNSPACED), F.regexp_replace(F.lower(line), UNSPACED, " $1 ")).otherwise(F.lower(line))
+    return F.transform(F.array_remove(F.split(text, NO_WORD), ""), lambda w: F.xxhash64(w))
+
+
 def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, row, line, key, signs)`` for every line.
 
     ``key`` is a hash of the line's lower-cased words, NULL if it has none. In
     scripts without spaces each character is a word. ``signs`` writes each word as one of 1,920 characters, so
-    that the edit distance of two such strings counts words.
+    that the edit distance of two such strings counts words. Different words
+    may have the same sign, so it is never more than the real distance.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"),
                        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
-    text = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace(F.lower("text"), UNSPACED, " $1 ")).otherwise(F.lower("text"))
-    words = F.array_remove(F.split(text, NO_WORD), "")
     hashed = rows.select("id", "row", F.posexplode("lines").alias("line", "text")).select(
-        "id", "row", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+        "id", "row", "line", _word_hashes(F.col("text")).alias("hashes"))
     signs = F.array(*map(F.lit, SIGNS))
     return hashed.select(
         "id", "row", "line", F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("key"),
@@ -41,7 +48,7 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """``(key, signs, buckets)``: each distinct line of ``least_words`` and the hashes under which near copies of it are looked for.
+    """``(key, signs, place, buckets)``: each distinct line of ``least_words`` and the hashes under which near copies of it are looked for.
 
     Lines too short for any edit are left out. Where one edit is the most, the
     line without each of its words in turn gives the buckets, which finds all
@@ -52,7 +59,7 @@ def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> Dat
     """
     size = F.length("signs")
     one_edit, more_edits = size * (1 - similarity) < 2 - 1e-9, (size + 2) * (1 - similarity) >= 2 - 1e-9
-    once = lines.where((size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"))
+    once = lines.where((size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"), F.first(F.struct("row", "line")).alias("place"))
     framed = F.concat(F.lit("^"), "signs", F.lit("$"))
     pairs = F.concat(*[F.regexp_extract_all(s, F.lit("(?s).."), F.lit(0)) for s in (framed, F.concat("signs", F.lit("$")))])
     hashes = once.where(more_edits).select("key", F.explode(pairs).alias("pair")).select("key", F.xxhash64("pair").alias("pair")).select(
@@ -77,25 +84,53 @@ def _most_edits(a: Column | str, b: Column | str, similarity: float) -> Column:
     return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for."""
+def _within(a: Column, b: Column, most: Column) -> Column:
+    return F.call_function("levenshtein", a, b, most) >= 0
+
+
+def _words_of(keys: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(key, hashes)``: the words of some lines, read from one document that holds each."""
+    places = stored(texts.join(_spread(keys), "key").select("key", "place.*"), "line-places")
+    rows = stored(places.select("row").distinct(), "line-rows")
+    lines = docs.join(_spread(rows), "row").dropDuplicates(["row"]).select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return stored(lines.join(places, ["row", "line"]).select("key", _word_hashes(F.col("text")).alias("hashes")), "line-words")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for.
+
+    The signs rule out most pairs. The others are compared by the hashes of
+    their words: each word that both lines have gets a character of its own.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     signs = stored(texts.select("key", "signs").join(_spread(keys), "key"), "line-signs")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     most = _most_edits(F.length("left"), F.length("right"), similarity)
-    return both.where((F.abs(F.length("left") - F.length("right")) <= most) & (
-        F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0)).select("a", "b")
+    likely = stored(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
+        F.col("left"), F.col("right"), most)).select("a", "b", most.alias("most")), "line-likely")
+    words = _words_of(stored(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs)
+    both = likely.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b").withColumn(
+        "shared", F.array_intersect("left", "right"))
+    signs = F.split(F.lit(SHARED_SIGNS), "")
+
+    def spelled(side: str, other: str) -> Column:
+        at = lambda w: F.array_position("shared", w).cast("int")
+        return F.array_join(F.transform(side, lambda w: F.when(at(w) == 0, F.lit(other)).otherwise(
+            F.get(signs, (at(w) - 1) % len(SHARED_SIGNS)))), "")
+
+    return both.where(_within(spelled("left", "a"), spelled("right", "b"), F.col("most"))).select("a", "b")
 
 
-def near_line_groups(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
+def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
     """``(key, component)`` for the distinct lines that near copies connect with a smaller key.
 
     First each line is compared with the smallest of each of its buckets only,
     which joins large families of copies without comparing their members with
     each other. Then the lines outside the smallest one's group are compared
     with the bucket's other groups. So any two lines that share a bucket end up
-    compared or in one group, whatever else the table holds.
+    compared or in one group, whatever else the table holds. ``docs`` has the
+    ``row`` and ``text`` of the documents that the lines are from.
     """
     texts = stored(distinct_lines(lines, similarity, least_words), "line-texts")
     keyed = texts.select("key", F.length("signs").alias("words"), F.explode("buckets").alias("bucket"))
@@ -103,7 +138,7 @@ def near_line_groups(lines: DataFrame, similarity: float, least_words: int) -> D
         "size > 1").select("bucket", "lead"), "line-shared")
     met = stored(keyed.join(_spread(shared), "bucket"), "line-buckets")
     leads = met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b"))
-    first = stored(verified(leads, texts, similarity), "line-links")
+    first = stored(verified(leads, texts, docs, similarity), "line-links")
     groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
     placed = stored(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
         groups.toDF("lead", "lead_group"), "lead", "left").select(
@@ -112,7 +147,7 @@ def near_line_groups(lines: DataFrame, similarity: float, least_words: int) -> D
     pairs = placed.where("group <> home").join(other, "bucket").where(
         ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
             F.abs(F.col("words") - F.col("other_words")) <= _most_edits("words", "other_words", similarity))).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
-    return connected_components(first.union(verified(pairs, texts, similarity)), "line-groups").withColumnRenamed("node", "key")
+    return connected_components(first.union(verified(pairs, texts, docs, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -132,7 +167,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one document and share their verdicts. Other columns are not read.
     """
     lines = stored(signed_lines(docs, id_col, text_col), "lines")
-    found = stored(lines.select("id", "row", "line", "key").join(near_line_groups(lines, similarity, least_words), "key", "left").select(
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    groups = near_line_groups(lines, texts, similarity, least_words)
+    found = stored(lines.select("id", "row", "line", "key").join(groups, "key", "left").select(
         "id", "row", "line", F.coalesce("component", "key").alias("group_id")), "line-groups")
     here = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "line")
     stays = found.where("group_id is not null").groupBy("group_id").agg(

@@ -145,6 +145,11 @@ def test_short_lines_and_scripts_without_spaces_repeat(spark):
     assert [r.kept for r in repeated_lines(near).orderBy("id").collect()] == [True, False]
 
 
+def test_different_short_lines_all_stay(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.format_string("Invoice %d paid", "id").alias("text"))
+    assert repeated_lines(docs).where("kept").count() == 6000
+
+
 def test_line_signs_stand_for_words(spark):
     docs = spark.createDataFrame([(1, "Été, the RIVER_stone—and 12 more\n...\n"), (2, "été the river stone and 12 more"),
                                   (3, "été the river stone or 12 more")], "doc_id int, text string")

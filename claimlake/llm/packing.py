@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.bpe_transducer import PIECES, _byte_letters
@@ -18,8 +18,8 @@ from claimlake.session import new_run_dir
 
 #: Tokens that are packed together at the lowest level; bounds the memory of a task.
 BLOCK = 1 << 22
-#: Groups whose underfull sequences meet at the next level.
-FAN_IN = 16
+#: Sequence ids from here on are those packed from underfull ones.
+REPACKED = 1 << 62
 #: A sequence filled to this share isn't offered to others again.
 NEARLY_FULL = 0.99
 
@@ -101,15 +101,38 @@ def _packed_blocks(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     return docs.mapInPandas(pack, columns)
 
 
-def _merge(capacity: int):
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        bins, places, filled = best_fit(group["filled"].tolist(), capacity)
-        members: list[list[dict]] = [[] for _ in filled]
-        for b, place, inside in zip(bins, places, group["members"]):
-            members[b] += [{"sequence_id": m["sequence_id"], "base": m["base"] + place} for m in inside]
-        return pd.DataFrame({"run": group["run"].iloc[0], "filled": filled, "members": members})
+def best_fit_counts(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """What ``best_fit`` does, for any number of items given as a count of each size.
 
-    return merge
+    Returns rows of size, first item, number of items, first bin and place:
+    items of a size, numbered from 0, go one each into bins that follow each other.
+    """
+    by_room: dict[int, list[tuple[int, int]]] = {}
+    rows, bins = [], 0
+    for size in sorted(counts, reverse=True):
+        item, left = 0, counts[size]
+        while left:
+            room = min((r for r in by_room if r >= size), default=capacity)
+            each = room // size
+            if room in by_room:
+                first, n = by_room[room].pop()
+                if not by_room[room]:
+                    del by_room[room]
+            else:
+                first, n = bins, -(-left // each)
+                bins += n
+            alike = min(n, left // each)
+            for some, inside in ((alike, each), (min(n - alike, 1), left - alike * each)):
+                if some and inside:
+                    for k in range(inside):
+                        rows.append((size, item, some, first, capacity - room + k * size))
+                        item += some
+                    if rest := room - inside * size:
+                        by_room.setdefault(rest, []).append((first, some))
+                    first, n, left = first + some, n - some, left - some * inside
+            if n:
+                by_room.setdefault(room, []).append((first, n))
+    return rows
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -124,10 +147,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     packed like any other row; other columns are not read.
 
     Each task packs its documents block by block. Sequences that it fills
-    nearly are final; the others go up a tree as items of their size, where
-    each merge packs those of ``FAN_IN`` groups by best fit again. A merge
-    leaves at most one sequence half empty, and only that one goes further up,
-    so no merge has more than a few rows from each group below it.
+    nearly are final; all others are packed by best fit again, together, as
+    items of their size. That needs only how many there are of each size, at
+    most ``capacity`` numbers, however large the table is.
     """
     folder = new_run_dir(docs.sparkSession, "packed")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -137,23 +159,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     pieces = docs.sparkSession.read.schema(
         f"id {id_type}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint, "
         "filled int, run int, open boolean").parquet(f"{folder}/pieces")
-    level = pieces.where("open and offset = 0").select("run", "filled", F.array(F.struct(
-        "sequence_id", F.lit(0).cast("bigint").alias("base"))).alias("members"))
-    runs = (level.agg(F.max("run")).first()[0] or 0) + 1
-    final = None
-    shape = "run int, filled int, members array<struct<sequence_id: bigint, base: bigint>>"
-    step = 0
-    while final is None or runs > 1:
-        runs, step = -(-runs // FAN_IN), step + 1
-        merged = level.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int")).groupBy("run").applyInPandas(
-            _merge(capacity), shape)
-        merged.write.parquet(f"{folder}/level-{step}")
-        merged = docs.sparkSession.read.schema(shape).parquet(f"{folder}/level-{step}")
-        done = merged if runs == 1 else merged.where(F.col("filled") * 2 > capacity)
-        level = merged.where(F.col("filled") * 2 <= capacity)
-        final = done if final is None else final.union(done)
-    moved = final.select(F.col("members")[0]["sequence_id"].alias("_to"), F.explode("members").alias("_m")).select(
-        "_to", F.col("_m.sequence_id").alias("sequence_id"), F.col("_m.base").alias("_base"))
+    underfull = pieces.where("open and offset = 0").select("run", "filled", "sequence_id")
+    sizes = underfull.groupBy("run", "filled").agg(F.count(F.lit(1)).alias("n"))
+    plan = docs.sparkSession.createDataFrame(best_fit_counts({r["filled"]: r["n"] for r in sizes.groupBy("filled").agg(
+        F.sum("n").alias("n")).collect()}, capacity), "filled int, _item bigint, _n bigint, _bin bigint, _base bigint")
+    before = sizes.select("run", "filled", (F.sum("n").over(Window.partitionBy("filled").orderBy("run")) - F.col("n")).alias("_before"))
+    numbered = underfull.withColumn("_at", F.row_number().over(Window.partitionBy("run", "filled").orderBy("sequence_id")) - 1).join(
+        before, ["run", "filled"]).withColumn("_at", F.col("_at") + F.col("_before"))
+    moved = numbered.join(F.broadcast(plan), "filled").where("_at >= _item and _at < _item + _n").select(
+        "sequence_id", (F.col("_at") - F.col("_item") + F.col("_bin") + REPACKED).alias("_to"), "_base")
     columns = ["id", "piece", "start", "length", "ids", "sequence_id", "offset"]
     reopened = pieces.where("open").join(moved, "sequence_id").withColumns({
         "sequence_id": F.col("_to"), "offset": F.col("offset") + F.col("_base")})

@@ -11,7 +11,7 @@ from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
 from claimlake.llm.mixing import mixed
-from claimlake.llm.packing import best_fit, pack_documents
+from claimlake.llm.packing import best_fit, best_fit_counts, pack_documents
 from claimlake.llm.personal_data import personal_data_spans
 from claimlake.llm.quality import quality_verdicts
 from claimlake.llm.sharding import hilbert_index, hilbert_shards
@@ -87,6 +87,27 @@ def test_packing_is_complete_and_dense(odd_docs, vocabulary):
     assert best_fit([5, 5, 3, 7], 10)[2] == [10, 10]
 
 
+def test_packing_joins_unlike_lengths_from_distant_partitions(spark, vocabulary):
+    docs = spark.range(0, 40, 1, 40).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20, F.repeat(F.lit(" the"), F.lit(39)))
+                                            .otherwise(F.repeat(F.lit(" the"), F.lit(23))).alias("text"))
+    rows = pack_documents(docs, vocabulary, capacity=64).toPandas()
+    assert rows["length"].sum() == 20 * 64 and rows["sequence_id"].nunique() == 20
+    assert (rows.groupby("sequence_id")["offset"].max() < 64).all() and not rows.duplicated(["sequence_id", "offset"]).any()
+
+
+def test_best_fit_by_counts_equals_best_fit():
+    draw = np.random.default_rng(2)
+    for n in (0, 1, 50, 3000):
+        sizes = draw.integers(1, 60, n).tolist()
+        filled: dict[int, list] = {}
+        for size, _, some, first, place in best_fit_counts({s: sizes.count(s) for s in set(sizes)}, 64):
+            for b in range(first, first + some):
+                filled.setdefault(b, []).append((place, size))
+        assert sorted(s for held in filled.values() for _, s in held) == sorted(sizes)
+        assert all(a + s == b for held in filled.values() for (a, s), (b, _) in zip(sorted(held), sorted(held)[1:]))
+        assert sorted(sum(s for _, s in held) for held in filled.values()) == sorted(best_fit(sizes, 64)[2])
+
+
 def test_shards_are_even_and_follow_the_curve(spark, odd_docs):
     rows = hilbert_shards(odd_docs.withColumn("size", F.length("text")), ["source", "size"], ["doc_id"], shards=4).toPandas()
     sizes = rows.groupby("shard")["slot"].agg(["count", "max"])

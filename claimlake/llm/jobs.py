@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.llm.collocations import collocations
 from claimlake.llm.common import read_documents
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines
 from claimlake.llm.mixing import mixed, topic
+from claimlake.llm.near_duplicates import near_duplicate_groups
 from claimlake.llm.packing import pack_documents
 from claimlake.llm.personal_data import KINDS, personal_data_spans
 from claimlake.llm.quality import quality_verdicts
@@ -108,3 +110,14 @@ def sharding(spark: SparkSession, source_dir: str) -> DataFrame:
     dealt = hilbert_shards(rows, ["source", "lang", "size"], ["text_crc32", "doc_id"], shards=16)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(read_documents(spark, source_dir))
+
+
+def minhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs, and whether a document is the one that stays."""
+    groups = near_duplicate_groups(read_documents(spark, source_dir), shingle=2, percent=80)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.common import stored
 
-#: Centroids of each half. A pair of them is a cell of the index.
-CODES = 16
+#: Centroids of each half. A pair of them is a cell of the index; smaller cells than these take longer to visit than to score.
+CODES = 6
 #: Vectors that the codebooks are fitted on; every vector is indexed.
 SAMPLE = 8192
-#: Rows of one part of the index, and anchors that search it together.
-PART_ROWS, BLOCK_ANCHORS = 4096, 2048
+#: Rows of one part of the index, and the most anchors that search it together.
+PART_ROWS, BLOCK_ANCHORS = 1 << 15, 1 << 14
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -98,25 +98,30 @@ class MultiIndex:
     def scores(self, anchor: np.ndarray, rows: slice) -> np.ndarray:
         return (self.vectors[rows] @ anchor.astype(self.vectors.dtype)).astype(np.int64)
 
-    def best(self, anchor: np.ndarray, wanted: Callable[[slice], np.ndarray], windows: np.ndarray, k: int) -> list[list[tuple[int, int]]]:
+    def best(self, anchor: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray], windows: list[tuple[int, int]], k: int) -> list[list[tuple[int, int]]]:
         """For each window ``(low, high)`` of scores, the first ``k`` rows ``(-score, id)`` that are wanted.
 
         The visit ends once no cell left can hold a better row for any window.
         """
         found: list[list[tuple[int, int]]] = [[] for _ in windows]
-        top = windows[:, 1].max() if len(windows) else 0
+        top = max(high for _, high in windows)
         for upper, lower, rows in self.visit(anchor):
             if all(upper < (-own[-1][0] if len(own) == k else low) for own, (low, _) in zip(found, windows)):
                 break
             if rows.start == rows.stop or lower > top:
                 continue
-            scores, fits = self.scores(anchor, rows), wanted(rows)
-            for w, (low, high) in enumerate(windows):
-                least = max(low, -found[w][-1][0]) if len(found[w]) == k else low
-                at = np.flatnonzero(fits & (scores >= least) & (scores <= high))
+            least = [max(low, -own[-1][0]) if len(own) == k else low for own, (low, _) in zip(found, windows)]
+            scores = self.scores(anchor, rows)
+            near = np.flatnonzero(scores >= min(least))
+            near = near[wanted(near + rows.start)]
+            if not len(near):
+                continue
+            scores, ids = scores[near], self.ids[near + rows.start]
+            for w, (_, high) in enumerate(windows):
+                at = np.flatnonzero((scores >= least[w]) & (scores <= high))
                 if len(at):
-                    at = at[np.lexsort((self.ids[rows][at], -scores[at]))[:k]]
-                    found[w] = sorted([*found[w], *zip((-scores[at]).tolist(), self.ids[rows][at].tolist())])[:k]
+                    at = at[np.lexsort((ids[at], -scores[at]))[:k]]
+                    found[w] = sorted([*found[w], *zip((-scores[at]).tolist(), ids[at].tolist())])[:k]
         return found
 
 
@@ -170,11 +175,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     schema = "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, negative_score bigint"
     if not size["anchors"] or not size["width"]:
         return spark.createDataFrame([], schema)
-    parts, blocks, width = -(-size["rows"] // PART_ROWS), -(-size["anchors"] // BLOCK_ANCHORS), size["width"]
+    parts, width = -(-size["rows"] // PART_ROWS), size["width"]
+    blocks = max(-(-size["anchors"] // BLOCK_ANCHORS), -(-spark.sparkContext.defaultParallelism // parts))  # no core idles
     sample = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"], width).astype(float)
     books = [codebook(half) for half in (sample[:, : width // 2], sample[:, width // 2:])]
     anchors = stored(rows.where("anchor").select("id", "label", "vector"), "anchors")
-    everything = np.array([[np.iinfo(np.int64).min // 2, np.iinfo(np.int64).max // 2]])
+    everything = [(-(1 << 63), (1 << 63) - 1)]
 
     def nearest_same(index: MultiIndex, block: pd.DataFrame, queries: np.ndarray) -> Iterator[tuple]:
         for own, label, query in zip(block["id"], block["label"], queries):
@@ -185,7 +191,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     def nearest_other(index: MultiIndex, block: pd.DataFrame, queries: np.ndarray) -> Iterator[tuple]:
         for own, label, scores, query in zip(block["id"], block["label"], block["scores"], queries):
             targets = sorted(set(map(int, scores)))
-            windows = np.array([(-(-low * s // 100), high * s // 100) for s in targets])
+            windows = [(-(-low * s // 100), high * s // 100) for s in targets]
             for target, found in zip(targets, index.best(query, lambda r: index.labels[r] != label, windows, negatives)):
                 for score, other in found:
                     yield own, label, target, other, -score

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimlake.specs import GOLD_COLUMNS, GOLD_PARTITIONS
 
 LAYERS = ("bronze", "silver", "gold")
+BATCH_FOLDER = "batch-"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,10 @@ class Warehouse:
         Partitioned tables come back with partition columns last; the
         declared order is restored for gold.
         """
-        df = spark.read.format(self.fmt).load(self.path(layer, table))
+        reader = spark.read.format(self.fmt)
+        if layer == "bronze":  # batches that were landed later lie in folders of their own
+            reader = reader.option("recursiveFileLookup", "true")
+        df = reader.load(self.path(layer, table))
         if layer == "gold" and table in GOLD_COLUMNS:
             df = df.selectExpr(*_gold_columns(table))
         return df
@@ -41,6 +45,16 @@ class Warehouse:
         parts = GOLD_PARTITIONS.get(table, ()) if layer == "gold" else ()
         return write_table(df, self.path(layer, table), self.fmt, parts)
 
+    def batch_path(self, table: str, batch_id: str) -> str:
+        """Where a bronze table keeps the rows of one batch; replacing the table replaces its batches too."""
+        return f"{self.path('bronze', table)}/{BATCH_FOLDER}{batch_id}"
+
+    def replace_months(self, df: DataFrame, table: str) -> None:
+        """Replace only those months of a stored gold fact that ``df`` has rows of."""
+        months = GOLD_PARTITIONS[table]
+        df.hint("rebalance", *months).write.format(self.fmt).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*months).save(self.path("gold", table))
+
     def select_sql(self, layer: str, table: str) -> str:
         """SQL reading a stored table in its declared column order."""
         path = self.path(layer, table).replace("`", "``")
@@ -83,13 +97,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 
 
 def _is_table_entry(name: str) -> bool:
-    return name.startswith(("part-", "_", ".")) or ("=" in name and not name.startswith("="))
+    return name.startswith(("part-", "_", ".", BATCH_FOLDER)) or ("=" in name and not name.startswith("="))
 
 
 def try_count(spark: SparkSession, path: str, fmt: str = "parquet") -> int | None:
     """Rows of a stored table, or None when it cannot be read."""
     try:
-        return spark.read.format(fmt).load(path).count()
+        return spark.read.format(fmt).option("recursiveFileLookup", "true").load(path).count()
     except Exception:  # an unreadable table is a finding, not a failure
         return None
 

@@ -20,12 +20,12 @@ def standalone(query: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Runnable reference SQL per report name: every ``*_SQL`` report constant."""
-    from claimlake.operators import clinical, kpis, quality
+    from claimlake.operators import clinical, kpis, quality, revenue
     from claimlake.plans import refresh
     from claimlake.streaming import jobs
 
     out = {}
-    for module in (kpis, clinical, quality, jobs, refresh):
+    for module in (kpis, clinical, quality, revenue, jobs, refresh):
         for name in dir(module):
             value = getattr(module, name)
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):

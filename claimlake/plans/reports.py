@@ -10,12 +10,14 @@ cluster's shared folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators import clinical, identity, kpis, quality, sketches, measures
+from claimlake.operators import clinical, deidentify, identity, kpis, measures, quality, revenue, sketches
 from claimlake.operators import denial_model as model_ops
-from claimlake.plans import refresh
+from claimlake.plans import dashboard, publish, refresh
 from claimlake.plans.layers import DerivedLayers
 from claimlake.session import new_run_dir
 from claimlake.sources.extracts import extract_header
@@ -86,6 +88,21 @@ def publish_serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.publish_serving_views(spark, wh)
 
 
+def audited_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build gold unseen, audit it, and switch all serving views to it only if every check passes."""
+    wh = _warehouse(spark, "audited")
+    sources = [*publish.SOURCES.values()]
+    refresh.ingest_bronze(spark, source_dir, wh, sources)
+    refresh.refresh_silver(spark, wh, sources)
+    return publish.audited_publish(spark, wh)
+
+
+def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse, then read every figure of the dashboard from its serving views."""
+    refresh.run_full_refresh(spark, source_dir, _warehouse(spark, "dashboard"))
+    return _stored(spark, dashboard.dashboard_snapshot(spark), "dashboard_snapshot")
+
+
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh, then report row and column counts of all 24 stored tables."""
     wh = _warehouse(spark, "table_counts")
@@ -355,6 +372,39 @@ def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_ops.score_claims(model_ops.load_denial_model(f"{run}/model"), features)
 
 
+# --- revenue and research -----------------------------------------------------------
+
+def claim_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each claim's way from visit to outcome; replaces the stored gold table and returns it."""
+    L, wh = _layers(spark, source_dir), _warehouse(spark, "claim_lifecycle")
+    wh.write(revenue.claim_lifecycle(L.silver("claims_and_billing"), L.silver("encounters"), L.silver("denials")), "gold", "claim_lifecycle")
+    return wh.read(spark, "gold", "claim_lifecycle")
+
+
+def duplicate_service_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services claimed more than once for the same person and day, double registrations included."""
+    L = _layers(spark, source_dir)
+    return revenue.duplicate_service_claims(L.silver("procedures"), L.silver("encounters"), L.silver("claims_and_billing"),
+                                            identity.patient_identity_resolution(L.silver("patients")))
+
+
+payer_contract_variance = _on_silver(revenue.payer_contract_variance, "claims_and_billing", "procedures")
+
+
+def deidentified_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write claims, encounters and denials without identifiers; returns the claims copy.
+
+    The secret behind the keys is the session setting
+    ``spark.claimlake.export.secret``, a name that Spark redacts in its logs.
+    Without it, each export gets a random one and cannot be linked to others.
+    """
+    L, run = _layers(spark, source_dir), new_run_dir(spark, "deidentified")
+    pseudonyms = deidentify.Pseudonyms(spark, spark.conf.get("spark.claimlake.export.secret", None) or secrets.token_hex(32))
+    for name in deidentify.EXPORTS:
+        write_table(deidentify.deidentified(L.gold(name), name, pseudonyms), f"{run}/{name}")
+    return spark.read.parquet(f"{run}/fact_claims")
+
+
 # --- streams ----------------------------------------------------------------------
 
 def claims_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ NO_WORD = r"(?:[\W_&&[^\p{L}\p{N}\p{M}]]\p{M}*+)++|^\p{M}++"
 #: A character, with its marks, of a script that puts no spaces between words.
 UNSPACED = (r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
             r"&&[\p{L}\p{N}]]\p{M}*+)")
+#: A quick first test for ``UNSPACED``: everything from Thai on but the blocks of Latin, Greek, punctuation and symbols.
+MAYBE_UNSPACED = r"[\x{0E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]"
 #: The characters that stand for words: those of two bytes in UTF-8.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
 #: Characters for the words that two lines share, enough to tell 63,360 of them apart.
@@ -25,7 +27,7 @@ SMALL_SET = 2_000_000
 
 def _word_hashes(line: Column) -> Column:
     """A hash of each lower-cased word; in scripts without spaces each character is one."""
-    text = F.when(line.rlike(UNSPACED), F.regexp_replace(F.lower(line), UNSPACED, " $1 ")).otherwise(F.lower(line))
+    text = F.when(line.rlike(MAYBE_UNSPACED), F.regexp_replace(F.lower(line), UNSPACED, " $1 ")).otherwise(F.lower(line))
     return F.transform(F.array_remove(F.split(text, NO_WORD), ""), lambda w: F.xxhash64(w))
 
 
@@ -110,16 +112,18 @@ def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: fl
     likely = stored(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
         F.col("left"), F.col("right"), most)).select("a", "b", most.alias("most")), "line-likely")
     words = _words_of(stored(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs)
-    both = likely.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b").withColumn(
-        "shared", F.array_intersect("left", "right"))
+    both = likely.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
     signs = F.split(F.lit(SHARED_SIGNS), "")
 
-    def spelled(side: str, other: str) -> Column:
-        at = lambda w: F.array_position("shared", w).cast("int")
-        return F.array_join(F.transform(side, lambda w: F.when(at(w) == 0, F.lit(other)).otherwise(
-            F.get(signs, (at(w) - 1) % len(SHARED_SIGNS)))), "")
+    def near(shared: Column) -> Column:
+        def spelled(side: str, other: str) -> Column:
+            at = lambda w: F.array_position(shared, w).cast("int")
+            return F.array_join(F.transform(side, lambda w: F.when(at(w) == 0, F.lit(other)).otherwise(
+                F.get(signs, (at(w) - 1) % len(SHARED_SIGNS)))), "")
+        return _within(spelled("left", "a"), spelled("right", "b"), F.col("most"))
 
-    return both.where(_within(spelled("left", "a"), spelled("right", "b"), F.col("most"))).select("a", "b")
+    # As the variable of a function the shared words are found once a pair; as a column, again for every word.
+    return both.where(F.exists(F.array(F.array_intersect("left", "right")), near)).select("a", "b")
 
 
 def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least_words: int) -> DataFrame:

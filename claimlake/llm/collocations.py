@@ -16,7 +16,9 @@ from claimlake.llm.common import stored
 #: Characters that end a piece of text; no phrase goes across them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Words and breaks of an index, unless one text has more.
-INDEX_WORDS = 1 << 21
+INDEX_WORDS = 1 << 20
+#: Phrases that an index writes out at a time.
+SLICE = 1 << 17
 #: Bits of the table that tells an index which shorter phrases are frequent: 8 MB at any size of the corpus.
 FILTER_BITS = 1 << 26
 
@@ -73,7 +75,7 @@ class Phrases:
     forward: np.ndarray
     backward: np.ndarray
 
-    def where(self, keep: np.ndarray) -> Phrases:
+    def where(self, keep: np.ndarray | slice) -> Phrases:
         return Phrases(self.words[keep], self.size[keep], self.forward[keep], self.backward[keep])
 
 
@@ -162,10 +164,10 @@ def _counted(texts: DataFrame, filters: list, least: int) -> DataFrame:
                 for bits in filters:
                     at = _hashed(hashes[phrases.words], lang)
                     phrases = index.extended(phrases.where(bits.value[at >> np.uint64(5)] >> (at % np.uint64(32)).astype(np.uint32) & 1 == 1))
-                text = names[phrases.words[:, 0]]
-                for column in phrases.words.T[1:]:
-                    text = text + " " + names[column]
-                yield pd.DataFrame({"lang": lang, "phrase": text, "n": phrases.size})
+                del index
+                for at in range(0, len(phrases.size), SLICE):
+                    part = phrases.where(slice(at, at + SLICE))
+                    yield pd.DataFrame({"lang": lang, "phrase": [" ".join(p) for p in names[part.words]], "n": part.size})
 
     return _frequent(texts.mapInPandas(make, "lang string, phrase string, n bigint"), least)
 

@@ -21,6 +21,8 @@ INDEX_WORDS = 1 << 20
 SLICE = 1 << 17
 #: Bits of the table that tells an index which shorter phrases are frequent: 8 MB at any size of the corpus.
 FILTER_BITS = 1 << 26
+#: Bits of it that one task puts together.
+FILTER_PART = 1 << 20
 
 _TO_BREAK = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
 
@@ -37,7 +39,10 @@ class _WordIds(dict):
 
 
 def _indexed_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """``(lang, words, counts, ids)``: texts as word ids, so many of one language together as make an index."""
+    """``(lang, words, counts, ids)``: texts as word ids, so many of one language together as make an index.
+
+    ``words`` has the words of the ids from 1 on, separated by spaces.
+    """
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_: dict[str, tuple[_WordIds, list[np.ndarray]]] = {}
         held = 0
@@ -46,7 +51,7 @@ def _indexed_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
             for lang, (known, texts) in open_.items():
                 ids = np.concatenate(texts)
                 counts = np.bincount(ids, minlength=len(known))[1:]
-                yield pd.DataFrame({"lang": [lang], "words": [[w.decode("utf-8", "surrogatepass") for w in known][1:]],
+                yield pd.DataFrame({"lang": [lang], "words": [b" ".join([*known][1:]).decode("utf-8", "surrogatepass")],
                                     "counts": [counts], "ids": [ids.tobytes()]})
 
         for batch in batches:
@@ -63,7 +68,7 @@ def _indexed_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
         yield from closed()
 
     return docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).mapInPandas(
-        make, "lang string, words array<string>, counts array<bigint>, ids binary")
+        make, "lang string, words string, counts array<bigint>, ids binary")
 
 
 @dataclass
@@ -145,11 +150,17 @@ def _filter_of(frequent: DataFrame) -> np.ndarray:
     def place(langs: pd.Series, phrases: pd.Series) -> pd.Series:
         return pd.Series([int(_hashed(_word_hashes(p.split(" "))[None, :], lang)[0]) for lang, p in zip(langs, phrases)], dtype="int64")
 
-    cells = frequent.select(place("lang", "phrase").alias("at")).groupBy(F.shiftright("at", 5).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(at % 32 as int))")).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return out
+    def bits(cells: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(FILTER_PART, bool)
+        flags[cells["at"].to_numpy() % FILTER_PART] = True
+        return pd.DataFrame({"part": [cells["at"].iloc[0] // FILTER_PART], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
+
+    parts = frequent.select(place("lang", "phrase").alias("at")).distinct().groupBy(F.floor(F.col("at") / FILTER_PART)).applyInPandas(
+        bits, "part int, bits binary")
+    out = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for part, row in parts.collect():
+        out[part] = np.frombuffer(row, np.uint8)
+    return out.ravel()
 
 
 def _counted(texts: DataFrame, filters: list, least: int) -> DataFrame:
@@ -157,13 +168,13 @@ def _counted(texts: DataFrame, filters: list, least: int) -> DataFrame:
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, ids in zip(batch["lang"], batch["words"], batch["ids"]):
-                names = np.array(["", *words], object)
+                names = np.array(["", *words.split(" ")], object)
                 hashes = _word_hashes(names)
                 index = PhraseIndex(np.frombuffer(ids, np.int32), len(names), len(filters))
                 phrases = index.words()
                 for bits in filters:
                     at = _hashed(hashes[phrases.words], lang)
-                    phrases = index.extended(phrases.where(bits.value[at >> np.uint64(5)] >> (at % np.uint64(32)).astype(np.uint32) & 1 == 1))
+                    phrases = index.extended(phrases.where(bits.value[at >> np.uint64(3)] >> (at % np.uint64(8)).astype(np.uint8) & 1 == 1))
                 del index
                 for at in range(0, len(phrases.size), SLICE):
                     part = phrases.where(slice(at, at + SLICE))
@@ -220,7 +231,7 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     """
     spark = docs.sparkSession
     texts = stored(_indexed_texts(docs, lang_col, text_col), "word-ids")
-    counted = texts.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
+    counted = texts.select("lang", F.explode(F.arrays_zip(F.split("words", " ", -1).alias("words"), "counts")).alias("w")).select(
         "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
     levels, filters = [stored(_frequent(counted, least), "phrases-1")], []
     for size in range(2, longest + 1):

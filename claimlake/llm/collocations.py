@@ -178,7 +178,7 @@ def _counted(texts: DataFrame, filters: list, least: int) -> DataFrame:
                 del index
                 for at in range(0, len(phrases.size), SLICE):
                     part = phrases.where(slice(at, at + SLICE))
-                    yield pd.DataFrame({"lang": lang, "phrase": [" ".join(p) for p in names[part.words]], "n": part.size})
+                    yield pd.DataFrame({"lang": lang, "phrase": list(map(" ".join, zip(*[names[w].tolist() for w in part.words.T]))), "n": part.size})
 
     return _frequent(texts.mapInPandas(make, "lang string, phrase string, n bigint"), least)
 

@@ -30,8 +30,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is.
 
-    Unicode lower-casing gives the same result, faster, unless the text has an
-    upper-case letter outside A-Z.
+    Texts of ASCII characters alone take the faster function; it would change capitals of other scripts.
     """
-    return F.when(text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"),
-                  F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())).otherwise(F.lower(text))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())).otherwise(F.lower(text))

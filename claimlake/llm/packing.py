@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,12 +13,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimlake.llm.bpe_transducer import PIECES, _byte_letters
 from claimlake.session import new_run_dir
 
 #: Tokens that are packed together at the lowest level; bounds the memory of a task.
 BLOCK = 1 << 22
+#: White-space characters in a row from which a text takes the slower encoder.
+LONG_BLANK = 1 << 19
 #: Sequence ids from here on are those packed from underfull ones.
 REPACKED = 1 << 62
 #: A sequence filled to this share isn't offered to others again.
@@ -62,6 +66,13 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], lis
     return bins, places, filled
 
 
+def token_ids(text: str, fast: tiktoken.Encoding, tokenizer_path: str) -> np.ndarray:
+    """The ids of a text. The fast encoder gives up on white space of about a million characters; such texts take the slower one."""
+    if len(text) >= LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+        return np.array(Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids)
+    return fast.encode_to_numpy(text, allowed_special="all")
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of each piece; all but the first are full."""
     first = length % capacity or min(length, capacity)
@@ -89,7 +100,7 @@ def _packed_blocks(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         held = 0
         for batch in batches:
             for key, text in zip(batch["id"], batch["text"]):
-                ids = np.append(tokenizer.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text, tokenizer, tokenizer_path), end_id).astype("<u4")
                 rows += [(key, k, at, n, ids[at: at + n].tobytes()) for k, (at, n) in enumerate(cut(len(ids), capacity))]
                 held += len(ids)
                 if held >= BLOCK:

@@ -11,7 +11,7 @@ from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
 from claimlake.llm.mixing import mixed
-from claimlake.llm.packing import best_fit, best_fit_counts, pack_documents
+from claimlake.llm.packing import best_fit, best_fit_counts, encoding, pack_documents, token_ids
 from claimlake.llm.personal_data import personal_data_spans
 from claimlake.llm.quality import quality_verdicts
 from claimlake.llm.sharding import hilbert_index, hilbert_shards
@@ -223,3 +223,15 @@ def test_toxicity_learns_words_that_no_list_has(spark):
     lambda d: toxicity_scores(d, d.select("doc_id", F.lit(1).alias("toxic")))])
 def test_empty_tables_give_empty_results(odd_docs, operator):
     assert operator(odd_docs.limit(0)).count() == 0
+
+
+def test_rare_capitals_are_not_lowered(spark):
+    """Capitals that newer Unicode versions added, made up into texts for the test."""
+    docs = spark.createDataFrame([(1, "\u2c2f x A"), (2, "\u2c5f x a"), (3, "\u2c2f X a"), (4, "É b"), (5, "é b")], "doc_id bigint, text string")
+    assert {r.id: r.keep_id for r in exact_duplicates(docs).collect()} == {1: 3, 2: 2, 3: 3, 4: 4, 5: 5}
+
+
+def test_long_white_space_is_encoded(vocabulary):
+    fast, slow = encoding(vocabulary), Tokenizer.from_file(vocabulary)
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_100_000, "word " * 200_000):
+        assert token_ids(text, fast, vocabulary).tolist() == slow.encode(text, add_special_tokens=False).ids

@@ -7,6 +7,7 @@ and NPIs keep their leading zeros and bad dates stay visible as text.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,5 +33,10 @@ def read_extract(spark: SparkSession, landing: str, table: str, fmt: str = "parq
 
 
 def extract_header(spark: SparkSession, landing: str, table: str, fmt: str = "parquet") -> list[str]:
-    """Column names as delivered, read from the file footer or CSV header only."""
-    return read_extract(spark, landing, table, fmt).columns
+    """Column names as delivered, read from the file footer or CSV header only; none if the extract is missing."""
+    try:
+        return read_extract(spark, landing, table, fmt).columns
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.operators import quality
-from claimlake.plans import refresh
+from claimlake.plans import refresh, reports
 from claimlake.plans.incremental import incremental_silver_merge
 from claimlake.plans.layers import DerivedLayers
 from claimlake.sources.extracts import read_extract
@@ -87,6 +87,13 @@ def test_missing_extract_stops_before_silver(spark, sf0001, tmp_path):
     assert not os.path.exists(wh.path("silver", "encounters"))
 
 
+def test_header_check_reports_a_missing_extract(spark, sf0001, tmp_path):
+    for name in list(TABLES)[1:]:
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    found = {(r.table_name, r.finding) for r in reports.landing_schema_check(spark, str(tmp_path)).collect()}
+    assert found == {("patients", "missing"), *((name, "present") for name in list(TABLES)[1:])}
+
+
 def test_reconcile_reports_mismatch_and_unreadable(spark, refreshed):
     wh, written, _ = refreshed
     n = dict(((layer, name), c) for layer, name, c in written)[("silver", "patients")]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.measures import rate, top_k, with_share
@@ -21,6 +21,8 @@ FILED = "YES"          # cleaned appeal_filed value meaning an appeal was filed
 PAID_OUTCOME = "PAID"  # cleaned final_outcome value meaning the claim was paid
 DENIED = "DENIED"      # cleaned claim_status value of a denied claim
 READMITTED = "YES"     # cleaned readmitted_flag value of a readmission
+#: Ranges into which amounts are counted each time they grow by a factor of e.
+AMOUNT_RANGES = 128
 
 
 def _count():
@@ -243,46 +245,42 @@ def top_patients_by_billed(fact_claims: DataFrame, k: int = 100) -> DataFrame:
     return top_k(grouped, [F.col("total_billed").desc(), F.col("patient_id").asc()], k)
 
 
+def _amount_range(amount: Column) -> Column:
+    """A whole number that never falls as the amount rises; amounts in one range differ by less than 1%."""
+    size = amount.cast("double")
+    return (F.signum(size) * F.floor(F.log1p(F.abs(size)) * AMOUNT_RANGES)).cast("int")
+
+
 def billed_amount_percentiles(fact_claims: DataFrame) -> DataFrame:
     """Exact median and 90th percentile per payer, linearly interpolated.
 
-    Values are first reduced to (payer, amount, multiplicity) by a partial
-    aggregation, then each payer's distinct amounts are ranked with a running
-    count; the ranks at p * (n - 1) pick the two neighbours to interpolate.
-    Work per payer is bounded by its distinct amounts, not its rows, and no
-    group's values are ever gathered into one buffer.
+    Claims are counted per payer and amount range first. A running count over
+    the ranges, a few thousand at most, tells which of them hold the wanted
+    positions; only amounts of those ranges are put in order. So no task sorts
+    all amounts of a payer, whatever share of the claims it holds.
     """
-    payer = "insurance_provider"
-    values = (fact_claims.where(F.col("billed_amount").isNotNull())
-              .groupBy(payer, "billed_amount").agg(_count().alias("_m")))
-    w_run = Window.partitionBy(payer).orderBy("billed_amount").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (values
-              .withColumn("_hi", F.sum("_m").over(w_run))  # last 0-based rank is _hi - 1
-              .withColumn("_n", F.sum("_m").over(Window.partitionBy(payer)))
-              .withColumn("_lo", F.col("_hi") - F.col("_m")))
-
-    def value_at(rank_col: str):
-        hit = (F.col(rank_col) >= F.col("_lo")) & (F.col(rank_col) < F.col("_hi"))
-        return F.max(F.when(hit, F.col("billed_amount").cast("double")))
-
-    out = ranked
-    picks = []
-    for name, p in (("median_billed", 0.5), ("p90_billed", 0.9)):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        out = (out.withColumn(f"_{name}_pos", pos)
-                  .withColumn(f"_{name}_a", F.floor(pos))
-                  .withColumn(f"_{name}_b", F.ceil(pos)))
-        picks += [value_at(f"_{name}_a").alias(f"_{name}_va"),
-                  value_at(f"_{name}_b").alias(f"_{name}_vb"),
-                  F.first(f"_{name}_pos").alias(f"_{name}_p")]
-    agg = out.groupBy(payer).agg(F.first("_n").alias("claim_count"), *picks)
-    cols = [payer, "claim_count"]
-    for name in ("median_billed", "p90_billed"):
-        va, vb, p = F.col(f"_{name}_va"), F.col(f"_{name}_vb"), F.col(f"_{name}_p")
-        cols.append((va + (vb - va) * (p - F.floor(p))).alias(name))
-    return agg.select(*cols)
-
+    payer, shares = "insurance_provider", {"median_billed": 0.5, "p90_billed": 0.9}
+    values = fact_claims.where(F.col("billed_amount").isNotNull()).groupBy(
+        payer, _amount_range(F.col("billed_amount")).alias("_range"), "billed_amount").agg(_count().alias("_m"))
+    ranges = values.groupBy(payer, "_range").agg(F.sum("_m").alias("_in_range"))
+    whole = Window.partitionBy(payer)
+    places = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(p * (F.col("_n") - 1)), F.ceil(p * (F.col("_n") - 1)))
+                                                  for p in shares.values()])))
+    counted = ranges.withColumn("_n", F.sum("_in_range").over(whole)).withColumn(
+        "_before", F.sum("_in_range").over(whole.orderBy("_range")) - F.col("_in_range"))
+    holding = counted.select(F.col(payer).alias("_payer"), F.col("_range").alias("_held"), "_n", "_before", F.filter(
+        places, lambda at: (at >= F.col("_before")) & (at < F.col("_before") + F.col("_in_range"))).alias("_at")).where(F.size("_at") > 0)
+    within = values.join(holding, F.col(payer).eqNullSafe(F.col("_payer")) & (F.col("_range") == F.col("_held")))
+    last = F.col("_before") + F.sum("_m").over(Window.partitionBy(payer, "_range").orderBy("billed_amount"))
+    found = within.withColumn("_end", last).select(payer, "_n", F.col("billed_amount").cast("double").alias("_value"), F.explode(F.filter(
+        "_at", lambda at: (at >= F.col("_end") - F.col("_m")) & (at < F.col("_end")))).alias("_place"))
+
+    def percentile(p: float) -> Column:
+        position = p * (F.col("_n") - 1)
+        low, high = (F.max(F.when(F.col("_place") == at, F.col("_value"))) for at in (F.floor(position), F.ceil(position)))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return found.groupBy(payer).agg(F.max("_n").alias("claim_count"), *[percentile(p).alias(name) for name, p in shares.items()])
 
 
 def denial_recovery(fact_denials: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import secrets
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators import clinical, deidentify, identity, kpis, measures, quality, revenue, sketches
+from claimlake.operators import clinical, deidentify, identity, kpis, measures, quality, readmission_model, revenue, sketches
 from claimlake.operators import denial_model as model_ops
 from claimlake.plans import dashboard, publish, refresh
 from claimlake.plans.layers import DerivedLayers
@@ -372,6 +373,19 @@ def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_ops.score_claims(model_ops.load_denial_model(f"{run}/model"), features)
 
 
+def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the readmission model, store it in a fresh run folder, and score every encounter at its end."""
+    L = _layers(spark, source_dir)
+    features = _stored(spark, readmission_model.readmission_features(
+        _stored(spark, L.silver("encounters"), "readmission_encounters"), L.dim_patient, L.silver("diagnoses")), "readmission_features")
+    model = readmission_model.train_readmission_model(features)
+    if model is not None:
+        path = f"{new_run_dir(spark, 'readmission_model')}/model"
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    return readmission_model.score_encounters(model, features)
+
+
 # --- revenue and research -----------------------------------------------------------
 
 def claim_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,7 +433,8 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str) -> DataF
 
 def denial_stream_payer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream denials into running denied-amount totals per payer."""
-    claims = _layers(spark, source_dir).silver("claims_and_billing")
+    claims = _stored(spark, _layers(spark, source_dir).silver("claims_and_billing").select("claim_id", "insurance_provider"),
+                     "claim_payers")
     return streams.denial_stream_payer_totals(spark, source_dir, claims, new_run_dir(spark, "denial_stream"))
 
 

@@ -1,7 +1,14 @@
 """The denial model's held-out quality, and the shape of the physical plans."""
 
+import datetime
+import math
+from decimal import Decimal
+
+import numpy as np
+
 from claimlake.operators import denial_model as m
 from claimlake.operators import kpis
+from claimlake.operators import readmission_model as r
 from claimlake.plans.layers import DerivedLayers
 
 
@@ -17,6 +24,50 @@ def test_denial_model_holdout_auc(spark, sf001, tmp_path):
     assert scored.where("denial_probability < 0 or denial_probability > 1").count() == 0
 
 
+def test_readmission_model_holdout_auc(spark, sf001, tmp_path):
+    L = DerivedLayers(spark, sf001)
+    encounters = L.silver("encounters").cache()
+    features = r.readmission_features(encounters, L.dim_patient, L.silver("diagnoses")).cache()
+    assert features.count() == encounters.where("patient_id is not null and visit_date is not null").count()
+    model = r.train_readmission_model(features)
+    assert r.holdout_auc(model, features) >= 0.55
+    assert r.score_encounters(model, features).where("readmission_probability between 0 and 1").count() == features.count()
+
+
+def test_history_ends_with_the_encounter(spark):
+    """Made-up visits of one patient: later ones change no feature, and an encounter is not its own history."""
+    columns = ("encounter_id string, patient_id string, visit_date date, discharge_date date, visit_type string, department string,"
+               "admission_type string, diagnosis_code string, length_of_stay int, readmitted_flag string")
+    day = lambda month, d: datetime.date(2024, month, d)
+    rest = ("EMERGENCY", None, None, "J10", 2, None)
+    visits = [("E1", "P1", day(1, 1), day(1, 3), *rest), ("E2", "P1", day(1, 20), None, *rest), ("E3", "P1", day(4, 1), day(4, 2), *rest),
+              ("E4", None, day(4, 1), None, *rest), ("E5", "P2", day(6, 1), None, *rest)]
+    patients = spark.createDataFrame([("P1", "30-44", "F", None, "CA")],
+                                     "patient_id string, age_group string, gender string, insurance_type string, state string")
+    diagnoses = spark.createDataFrame([("E1", "Yes"), ("E1", "No"), ("E3", "Yes")], "encounter_id string, chronic_flag string")
+
+    def features(rows):
+        got = r.readmission_features(spark.createDataFrame(rows, columns), patients, diagnoses).collect()
+        return {f.encounter_id: (*[round(math.expm1(f[c])) for c in ("visits_30d", "visits_90d", "visits_365d", "urgent_365d", "chronic_365d")],
+                                 f.chronic, f.label) for f in got}
+
+    assert features(visits) == {"E1": (0, 0, 0, 0, 0, 1.0, 1.0), "E2": (1, 1, 1, 1, 1, 0.0, 0.0), "E3": (0, 1, 2, 2, 1, 1.0, 0.0),
+                                "E5": (0, 0, 0, 0, 0, 0.0, None)}
+    assert features(visits[:2])["E2"][:6] == (1, 1, 1, 1, 1, 0.0)
+
+
+def test_percentiles_of_amounts(spark):
+    amounts = {"A": ["0.00", "-5.10", "10.00", "10.01", "10.01", "99999999.99"], None: ["3.00"], "B": ["1.00", "2.00"], "C": [None]}
+    rows = [(payer, a and Decimal(a)) for payer, some in amounts.items() for a in some]
+    got = {x.insurance_provider: x for x in kpis.billed_amount_percentiles(
+        spark.createDataFrame(rows, "insurance_provider string, billed_amount decimal(18,2)")).collect()}
+    assert set(got) == {"A", "B", None}
+    for payer, x in got.items():
+        want = [float(a) for a in amounts[payer]]
+        assert x.claim_count == len(want)
+        assert math.isclose(x.median_billed, np.percentile(want, 50)) and math.isclose(x.p90_billed, np.percentile(want, 90))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -5,13 +5,16 @@ the silver rules and keeps its progress in a checkpoint folder, so a
 restarted job resumes after the last committed micro-batch: files are
 neither skipped nor read twice.
 
-Keyed upserts use a stateful streaming aggregation: the state holds, per
-key, the survivor among all versions seen so far (the same minimum the
-batch silver job takes). Each micro-batch emits only the keys it changed
-and appends them to a change folder named by the batch id; a replayed batch
-rewrites its own folder, so the sink is idempotent. Reading the table takes
-the minimum per key over the newest compacted snapshot and the change
-folders after it, which equals the latest state.
+A job has two halves. ``start_...`` returns the running query at once, also
+while nothing has landed; a second function reads what the query has written
+so far, from any session and at any time. The functions named like the
+reports do both for the files that have landed, then stop.
+
+Keyed upserts append, per micro-batch, one row for each key of the batch to a
+change folder named by the batch id; a replayed batch rewrites its own folder,
+so the sink is idempotent. Reading the table takes the survivor per key (the
+same minimum the batch silver job takes) over the newest compacted snapshot
+and the complete change folders after it. No stream state is kept for them.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from claimlake.functions.cleaning import strip_label
 from claimlake.operators.dedup import survivor_order
 from claimlake.operators.silver import clean
-from claimlake.specs import CLAIMS, DENIALS, ENCOUNTERS, LAB_TESTS, TABLES
+from claimlake.specs import CLAIMS, DENIALS, ENCOUNTERS, LAB_TESTS, TABLES, TableSpec
 from claimlake.sources.extracts import read_extract_file
 from claimlake.sources.storage import child_names, path_exists
 
 COMPLETED = "COMPLETED"
+ALERT_COLUMNS = ["lab_id", "encounter_id", "test_name", "test_date"]
 
 
 def extract_glob(source_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -68,7 +72,7 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 def use_disk_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session already chose a provider.
 
-    Upsert and dedup state grows with every key ever seen (late rows must
+    The state of a deduplication grows with every key ever seen (late rows must
     still count), so it has to live on local disk with only a cache in
     memory, and checkpoint as a changelog rather than full snapshots.
     """
@@ -77,20 +81,13 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+#: Process what has landed, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the query; with the default trigger, process what has landed and stop.
-
-    Any other trigger (for example ``{"processingTime": "1 minute"}``) keeps
-    the query running; it is returned started, for the caller to manage.
-    """
-    trigger = trigger or AVAILABLE_NOW
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    if trigger == AVAILABLE_NOW:
-        query.awaitTermination()
-    return query
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start the query; a trigger such as ``{"processingTime": "1 minute"}`` keeps it running until it is stopped."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def _append_changes(changes_dir: str):
@@ -99,12 +96,23 @@ def _append_changes(changes_dir: str):
     return write
 
 
-def upsert_by_key(rows: DataFrame, key: str, order: Sequence[str], table_dir: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Run a keyed upsert of a cleaned stream into ``table_dir``."""
-    state = rows.groupBy(key).agg(F.min(_ranked(order)).alias("_survivor"))
-    writer = state.writeStream.outputMode("update").foreachBatch(_append_changes(f"{table_dir}/changes"))
-    return _run(writer, f"{table_dir}/_checkpoint", trigger)
+def _batches(spark: SparkSession, folder: str, after: int = -1, before: int | None = None) -> DataFrame | None:
+    """The completely written batches of a change folder, or None if there are none."""
+    found = [int(n.split("=", 1)[1]) for n in child_names(spark, folder) if n.startswith("batch=")]
+    complete = [f"{folder}/batch={b}" for b in sorted(found) if b > after and (before is None or b < before)
+                and path_exists(spark, f"{folder}/batch={b}/_SUCCESS")]
+    return spark.read.parquet(*complete) if complete else None
+
+
+def _survivors(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min(_ranked(survivor_order(rows, key))).alias("_survivor"))
+
+
+def upsert_by_key(rows: DataFrame, key: str, table_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a keyed upsert of a cleaned stream into ``table_dir``."""
+    append = _append_changes(f"{table_dir}/changes")
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: append(_survivors(batch, key), batch_id))
+    return _start(writer, f"{table_dir}/_checkpoint", trigger)
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
@@ -118,21 +126,18 @@ def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = N
     return max(done) if done else None
 
 
-def upsert_state(spark: SparkSession, table_dir: str, key: str, before: int | None = None) -> DataFrame:
-    """(key, survivor) as of all committed batches (or those before batch ``before``).
+def upsert_state(spark: SparkSession, table_dir: str, key: str, before: int | None = None) -> DataFrame | None:
+    """(key, survivor) as of all complete batches (or those before batch ``before``); None if there are none.
 
     Reads the latest snapshot plus the change batches after it, so the cost
     is bounded by the table plus the changes since the last compaction.
     """
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    if before is not None:
-        changes = changes.where(F.col("batch") < before)
     snap = _latest_snapshot(spark, table_dir, before)
-    parts = changes.select(key, "_survivor")
+    parts = _batches(spark, f"{table_dir}/changes", -1 if snap is None else snap, before)
     if snap is not None:
-        parts = (changes.where(F.col("batch") > snap).select(key, "_survivor")
-                 .unionByName(spark.read.parquet(f"{table_dir}/snapshots/upto={snap}")))
-    return parts.groupBy(key).agg(F.min("_survivor").alias("_survivor"))
+        folded = spark.read.parquet(f"{table_dir}/snapshots/upto={snap}")
+        parts = folded if parts is None else parts.unionByName(folded)
+    return None if parts is None else parts.groupBy(key).agg(F.min("_survivor").alias("_survivor"))
 
 
 def compact_upserts(spark: SparkSession, table_dir: str, key: str) -> int | None:
@@ -141,7 +146,9 @@ def compact_upserts(spark: SparkSession, table_dir: str, key: str) -> int | None
     Older batches and snapshots are kept (nothing is deleted); reads simply
     start from the newest complete snapshot.
     """
-    batches = [int(n.split("=", 1)[1]) for n in child_names(spark, f"{table_dir}/changes") if n.startswith("batch=")]
+    folder = f"{table_dir}/changes"
+    batches = [int(n.split("=", 1)[1]) for n in child_names(spark, folder)
+               if n.startswith("batch=") and path_exists(spark, f"{folder}/{n}/_SUCCESS")]
     if not batches:
         return None
     upto = max(batches)
@@ -150,27 +157,43 @@ def compact_upserts(spark: SparkSession, table_dir: str, key: str) -> int | None
     return upto
 
 
-def read_upserted(spark: SparkSession, table_dir: str, key: str, order: Sequence[str]) -> DataFrame:
-    latest = upsert_state(spark, table_dir, key)
-    return latest.select(key, *[F.col(f"_survivor.{c}.v").alias(c) for c in order])
+def read_upserted(spark: SparkSession, table_dir: str, spec: TableSpec) -> DataFrame:
+    """The current rows of an upserted table; no rows, with the declared columns, before the first batch."""
+    latest = upsert_state(spark, table_dir, spec.key)
+    if latest is None:
+        return clean(_nothing(spark, spec), spec)
+    names = latest.schema["_survivor"].dataType.names
+    first = [c for c in spec.columns if c == spec.key or c in names]
+    return latest.select(*[F.col(c) if c == spec.key else F.col(f"_survivor.{c}.v").alias(c)
+                           for c in [*first, *[n for n in names if n not in first]]])
 
 
-def claims_stream_ingest(spark: SparkSession, source_dir: str, table_dir: str,
-                         fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> DataFrame:
-    """Clean claim rows as they land and upsert them by billing_id; returns the table."""
-    use_disk_state_store(spark)
+def _nothing(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in spec.columns]))
+
+
+def start_claims_ingest(spark: SparkSession, source_dir: str, table_dir: str, fmt: str = "parquet",
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Clean claim rows as they land and upsert them by billing_id; ``ingested_claims`` reads the table."""
     rows = clean(stream_extract(spark, source_dir, CLAIMS.name, fmt, max_files_per_trigger), CLAIMS)
-    order = survivor_order(rows, CLAIMS.key)
-    upsert_by_key(rows, CLAIMS.key, order, table_dir, trigger)
-    return read_upserted(spark, table_dir, CLAIMS.key, order).select(*rows.columns)
+    return upsert_by_key(rows, CLAIMS.key, table_dir, trigger)
+
+
+def ingested_claims(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The silver claims as of the last complete micro-batch."""
+    return read_upserted(spark, table_dir, CLAIMS)
+
 
+def claims_stream_ingest(spark: SparkSession, source_dir: str, table_dir: str, fmt: str = "parquet",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the claims that have landed since the last run; returns the table."""
+    start_claims_ingest(spark, source_dir, table_dir, fmt, max_files_per_trigger).awaitTermination()
+    return ingested_claims(spark, table_dir)
 
-def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                                  fmt: str = "parquet",
-                                  max_files_per_trigger: int | None = None,
-                                  trigger: dict | None = None) -> DataFrame:
-    """Distinct encounters per visit date, updated per micro-batch; no window ever closes."""
+
+def start_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Count distinct encounters per visit date as they land; no window ever closes. ``daily_counts`` reads the result."""
     use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, ENCOUNTERS.name, fmt, max_files_per_trigger)
                  .select("encounter_id", "visit_date"), ENCOUNTERS)
@@ -178,35 +201,42 @@ def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_di
               .dropDuplicates(["visit_date", "encounter_id"])
               .groupBy("visit_date").agg(F.count(F.lit(1)).alias("encounter_count")))
     writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(f"{table_dir}/changes"))
-    _run(writer, f"{table_dir}/_checkpoint", trigger)
-    # Counts only grow, so the largest emitted value per date is the current one.
-    return (spark.read.parquet(f"{table_dir}/changes").groupBy("visit_date")
-            .agg(F.max("encounter_count").alias("encounter_count")))
-
-
-def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: DataFrame,
-                               table_dir: str, fmt: str = "parquet",
-                               max_files_per_trigger: int | None = None,
-                               trigger: dict | None = None) -> DataFrame:
-    """Running denied-amount totals per payer, kept current as denials land.
-
-    Denials are upserted by denial_id (the survivor state as in
-    ``upsert_by_key``). For every micro-batch, each changed denial adds its
-    new contribution and withdraws the one of the version it replaces, so a
-    re-sent denial is never counted twice. The contributions are joined to
-    the fixed silver claims on claim_id (fan-out as in the denials fact) and
-    written as per-payer deltas under the batch id; the totals are the sum
+    return _start(writer, f"{table_dir}/_checkpoint", trigger)
+
+
+def daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Encounters per visit date so far. Counts only grow, so the largest written value of a date is the current one."""
+    changes = _batches(spark, f"{table_dir}/changes")
+    if changes is None:
+        return spark.createDataFrame([], "visit_date date, encounter_count bigint")
+    return changes.groupBy("visit_date").agg(F.max("encounter_count").alias("encounter_count"))
+
+
+def encounter_stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, fmt: str = "parquet",
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count the encounters that have landed since the last run; returns all counts."""
+    start_daily_counts(spark, source_dir, table_dir, fmt, max_files_per_trigger).awaitTermination()
+    return daily_counts(spark, table_dir)
+
+
+def start_payer_totals(spark: SparkSession, source_dir: str, claims: DataFrame, table_dir: str, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep denied-amount totals per payer current as denials land; ``payer_totals`` reads them.
+
+    ``claims`` tells the payer of each claim_id. It is read for every
+    micro-batch, so pass a stored table. Denials are upserted by denial_id.
+    Each denial of a micro-batch adds its current contribution and withdraws
+    the one it had before, so a re-sent denial is never counted twice. The
+    contributions are joined to the claims (fan-out as in the denials fact)
+    and written as per-payer deltas under the batch id; the totals are the sum
     of all deltas. Both writes are idempotent per batch id, so a replayed
     batch after a restart changes nothing.
     """
-    use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, DENIALS.name, fmt, max_files_per_trigger), DENIALS)
     key = DENIALS.key
-    order = survivor_order(rows, key)
-    state = rows.groupBy(key).agg(F.min(_ranked(order)).alias("_survivor"))
     payers = claims.where(F.col("claim_id").isNotNull()).select(
         F.col("claim_id").alias("_claim"), "insurance_provider")
-    changes_dir, deltas_dir = f"{table_dir}/changes", f"{table_dir}/payer_deltas"
+    append, append_deltas = _append_changes(f"{table_dir}/changes"), _append_changes(f"{table_dir}/payer_deltas")
 
     def contribution(denials: DataFrame, sign: int) -> DataFrame:
         joined = denials.join(payers, denials["claim_id"] == payers["_claim"], "left")
@@ -215,43 +245,68 @@ def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: Dat
                              F.lit(sign).cast("bigint").alias("_rows"),
                              (amount.isNotNull().cast("bigint") * sign).alias("_amounts"))
 
-    def unpack(df: DataFrame) -> DataFrame:
-        return df.select(key, *[F.col(f"_survivor.{c}.v").alias(c) for c in ("claim_id", "denied_amount")])
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
-        new = unpack(spark.read.parquet(f"{changes_dir}/batch={batch_id}"))
-        earlier = upsert_state(spark, table_dir, key, before=batch_id)
-        touched = new.select(key)
-        previous = unpack(earlier.join(touched, earlier[key].eqNullSafe(touched[key]), "left_semi"))
-        parts = contribution(new, 1).unionByName(contribution(previous, -1))
-        (parts.groupBy("insurance_provider")
-         .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"), F.sum("_amounts").alias("_amounts"))
-         .write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}"))
-
-    _run(state.writeStream.outputMode("update").foreachBatch(apply), f"{table_dir}/_checkpoint", trigger)
-    totals = spark.read.parquet(deltas_dir).groupBy("insurance_provider").agg(
-        F.sum("_amount").alias("_amount"), F.sum("_rows").alias("denial_count"),
-        F.sum("_amounts").alias("_amounts"))
+        append(_survivors(batch, key), batch_id)
+        touched = _batches(spark, f"{table_dir}/changes", batch_id - 1, batch_id + 1).select(F.col(key).alias("_touched"))
+
+        def state(before: int) -> DataFrame | None:
+            found = upsert_state(spark, table_dir, key, before)
+            return None if found is None else found.join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi").select(
+                *[F.col(f"_survivor.{c}.v").alias(c) for c in ("claim_id", "denied_amount")])
+
+        parts, earlier = contribution(state(batch_id + 1), 1), state(batch_id)
+        if earlier is not None:
+            parts = parts.unionByName(contribution(earlier, -1))
+        append_deltas(parts.groupBy("insurance_provider").agg(
+            *[F.sum(c).alias(c) for c in ("_amount", "_rows", "_amounts")]), batch_id)
+
+    return _start(rows.writeStream.foreachBatch(apply), f"{table_dir}/_checkpoint", trigger)
+
+
+def payer_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Denied amount and denials per payer as of the last complete micro-batch."""
+    deltas = _batches(spark, f"{table_dir}/payer_deltas")
+    if deltas is None:
+        return spark.createDataFrame([], "insurance_provider string, total_denied decimal(28,2), denial_count bigint")
+    totals = deltas.groupBy("insurance_provider").agg(
+        F.sum("_amount").alias("_amount"), F.sum("_rows").alias("denial_count"), F.sum("_amounts").alias("_amounts"))
     return totals.where(F.col("denial_count") > 0).select(
         "insurance_provider",
         F.when(F.col("_amounts") > 0, F.col("_amount")).cast("decimal(28,2)").alias("total_denied"),
         "denial_count")
 
 
-def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir: str,
-                               fmt: str = "parquet",
-                               max_files_per_trigger: int | None = None,
-                               trigger: dict | None = None) -> DataFrame:
-    """Alert once per distinct completed critical result; alerts are appended as they arise."""
+def denial_stream_payer_totals(spark: SparkSession, source_dir: str, claims: DataFrame, table_dir: str, fmt: str = "parquet",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the denials that have landed since the last run; returns the totals per payer."""
+    start_payer_totals(spark, source_dir, claims, table_dir, fmt, max_files_per_trigger).awaitTermination()
+    return payer_totals(spark, table_dir)
+
+
+def start_critical_alerts(spark: SparkSession, source_dir: str, alerts_dir: str, fmt: str = "parquet",
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Alert once per distinct completed critical result, as it lands; ``critical_alerts`` reads the alerts."""
     use_disk_state_store(spark)
     rows = clean(stream_extract(spark, source_dir, LAB_TESTS.name, fmt, max_files_per_trigger), LAB_TESTS)
     alerts = (rows.where((F.col("status") == COMPLETED) & (strip_label("test_result") == "critical"))
-              .select("lab_id", "encounter_id", "test_name", "test_date")
-              .dropDuplicates(["lab_id", "encounter_id", "test_name", "test_date"]))
+              .select(*ALERT_COLUMNS).dropDuplicates(ALERT_COLUMNS))
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{alerts_dir}/data")
-    _run(writer, f"{alerts_dir}/_checkpoint", trigger)
-    return spark.read.parquet(f"{alerts_dir}/data")
+    return _start(writer, f"{alerts_dir}/_checkpoint", trigger)
+
+
+def critical_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """All alerts raised so far."""
+    schema = clean(_nothing(spark, LAB_TESTS), LAB_TESTS).select(*ALERT_COLUMNS).schema
+    if not child_names(spark, f"{alerts_dir}/data/_spark_metadata"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{alerts_dir}/data")
+
+
+def lab_critical_alerts_stream(spark: SparkSession, source_dir: str, alerts_dir: str, fmt: str = "parquet",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raise alerts for the results that have landed since the last run; returns all alerts."""
+    start_critical_alerts(spark, source_dir, alerts_dir, fmt, max_files_per_trigger).awaitTermination()
+    return critical_alerts(spark, alerts_dir)
 
 
 # Reference SQL (DuckDB dialect): what each stream holds once every row has

@@ -1,5 +1,7 @@
 """Streams over a landing folder split into several files, arriving in batches."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,14 +104,13 @@ def test_resent_denial_replaces_its_earlier_version_across_restarts(spark, tmp_p
 
 
 def test_compaction_keeps_the_same_table(spark, odd, landing, tmp_path):
-    from claimlake.operators.dedup import survivor_order
     target = str(tmp_path / "t")
     before = jobs.claims_stream_ingest(spark, str(landing), target, max_files_per_trigger=1)
     rows = sorted(map(tuple, before.collect()), key=str)
     upto = jobs.compact_upserts(spark, target, "billing_id")
     assert upto is not None
-    order = survivor_order(before, "billing_id")
-    after = jobs.read_upserted(spark, target, "billing_id", order).select(*before.columns)
+    after = jobs.ingested_claims(spark, target)
+    assert after.columns == before.columns
     assert sorted(map(tuple, after.collect()), key=str) == rows
 
 
@@ -124,3 +125,38 @@ def test_stream_started_before_any_file_lands(spark, odd, tmp_path):
     got = jobs.claims_stream_ingest(spark, str(landing), target)
     assert got.count() == DerivedLayers(spark, odd).silver("claims_and_billing").join(
         first.select("billing_id").distinct(), "billing_id", "left_semi").count()
+
+
+def _until(query, holds, seconds=240):
+    """Wait until ``holds()`` while the query runs."""
+    end = time.monotonic() + seconds
+    while not holds():
+        assert query.isActive, query.exception()
+        assert time.monotonic() < end
+        time.sleep(0.5)
+
+
+def test_streams_run_on_as_files_land(spark, tmp_path):
+    """Made-up claims and lab results, landing while both streams already run on an empty folder."""
+    from claimlake.specs import CLAIMS, LAB_TESTS
+    landing, claims, alerts = tmp_path / "landing", str(tmp_path / "claims"), str(tmp_path / "alerts")
+    landing.mkdir()
+
+    def land(name, spec, **values):
+        row = [values.get(c) for c in spec.columns]
+        spark.createDataFrame([row], ", ".join(f"{c} string" for c in spec.columns)).coalesce(1).write.parquet(str(landing / name))
+
+    often = {"processingTime": "1 second"}
+    queries = [jobs.start_claims_ingest(spark, str(landing), claims, trigger=often),
+               jobs.start_critical_alerts(spark, str(landing), alerts, trigger=often)]
+    try:
+        assert jobs.ingested_claims(spark, claims).count() == 0 and jobs.critical_alerts(spark, alerts).count() == 0
+        land("claims_and_billing_1.parquet", CLAIMS, billing_id="B1", insurance_provider="b")
+        land("lab_tests_1.parquet", LAB_TESTS, lab_id="L1", status="completed", test_result="Critical")
+        _until(queries[0], lambda: jobs.ingested_claims(spark, claims).count() == 1)
+        _until(queries[1], lambda: jobs.critical_alerts(spark, alerts).count() == 1)
+        land("claims_and_billing_2.parquet", CLAIMS, billing_id="B1", insurance_provider="a")
+        _until(queries[0], lambda: [r.insurance_provider for r in jobs.ingested_claims(spark, claims).collect()] == ["A"])
+    finally:
+        for query in queries:
+            query.stop()

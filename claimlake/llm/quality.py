@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from claimlake.llm.common import SPACE, stored
 
 SYMBOLS = r"[#*$%&|<>]"
-#: What the adaptive rules look at, the side on which a document stands out, and the least spread of clean text.
-RULES = {"symbols_per_word": ("high", 0.02), "word_length": ("both", 0.5), "repeated_share": ("high", 0.05),
-         "repeated_lines_share": ("high", 0.1)}
+#: What the adaptive rules look at: the sides on which a document stands out, the quantile from which it does (for the lower
+#: side, its complement), how many times its distance from the median may be added to it, and the least such distance.
+RULES = {"symbols_per_word": ("high", 0.75, 8, 0.02), "word_length": ("both", 0.75, 12, 0.05),
+         "repeated_share": ("high", 0.99, 3, 0.01), "repeated_lines_share": ("high", 0.99, 3, 0.05)}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,11 +35,11 @@ def _repeated_window_words(words: Column, width: int = 3) -> Column:
     return F.when(F.size(words) > width, covered).otherwise(0)
 
 
-def measures(docs: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
-    """The carried columns and ``measured``, a struct of counts over the words and lines of the text."""
+def measures(docs: DataFrame, text_col: str, carry: dict[str, Column]) -> DataFrame:
+    """The carried values and ``measured``, a struct of counts over the words and lines of the text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACE.replace("[", "[^", 1)))
-    with_words = docs.select(*carry, text.alias("_text"), F.array_remove(F.split(text, f"{SPACE}+"), "").alias("_words"),
+    with_words = docs.select(*[c.alias(n) for n, c in carry.items()], text.alias("_text"), F.array_remove(F.split(text, f"{SPACE}+"), "").alias("_words"),
                              lines.alias("_lines"))
     long = lambda c: c.cast("bigint")
     return with_words.select(*carry, F.struct(
@@ -55,11 +56,12 @@ def _ratios(measured: Column) -> dict[str, Column]:
             "repeated_lines_share": measured["n_dup_lines"] / F.greatest(measured["n_lines"], F.lit(1))}
 
 
-def cutoffs(rated: DataFrame, lang_col: str, source_col: str, least_rows: int, spread: float) -> DataFrame:
+def cutoffs(rated: DataFrame, lang_col: str, source_col: str, prior_rows: int) -> DataFrame:
     """Bounds for each language and source, from quantile sketches that merge.
 
-    A source with fewer than ``least_rows`` documents of a language takes the
-    merged sketch of all sources of that language.
+    A source's own bounds are averaged with those of the merged sketch of its
+    language, which weighs as much as ``prior_rows`` documents: the fewer
+    documents a source has, the more it is judged like its language.
     """
     names = list(RULES)
     own = rated.groupBy(lang_col, source_col).agg(F.count(F.lit(1)).alias("_n"), *[
@@ -68,19 +70,24 @@ def cutoffs(rated: DataFrame, lang_col: str, source_col: str, least_rows: int, s
     both = own.join(language, F.col(lang_col).eqNullSafe(F.col("_lang")))
 
     def bounds(name: str) -> Column:
-        side, least = RULES[name]
-        sketch = F.when(F.col("_n") >= least_rows, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return F.struct(
-            (mid - spread * F.greatest(mid - low, F.lit(least)) if side == "both" else F.lit(float("-inf"))).alias("low"),
-            (mid + spread * F.greatest(high - mid, F.lit(least))).alias("high")).alias(f"_cut_{name}")
+        sides, quantile, times, least = RULES[name]
+
+        def bound(sketch: str, q: float, sign: int) -> Column:
+            edge, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (q, 0.5))
+            return edge + sign * times * F.greatest(sign * (edge - mid), F.lit(least))
+
+        def blended(q: float, sign: int) -> Column:
+            return (F.col("_n") * bound(name, q, sign) + prior_rows * bound(f"_{name}", q, sign)) / (F.col("_n") + prior_rows)
+
+        low = blended(1 - quantile, -1) if sides == "both" else F.lit(float("-inf"))
+        return F.struct(low.alias("low"), blended(quantile, 1).alias("high")).alias(f"_cut_{name}")
 
     return both.select(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source"), *map(bounds, names))
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
                      carry: list[str] | None = None, least_words: int = 50, most_repeated: float = 0.5,
-                     least_rows: int = 200, spread: float = 8.0) -> DataFrame:
+                     prior_rows: int = 200) -> DataFrame:
     """Measure every text and decide whether its document is worth keeping.
 
     Returns the columns named in ``carry`` (default: all) and ``quality``, a
@@ -88,8 +95,8 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     that name is replaced. A document fails the base rule with fewer than
     ``least_words`` words, or when more than ``most_repeated`` of them lie in
     repeated three-word windows. Of those that pass, one is dropped if a ratio
-    of its measures lies ``spread`` times further from the median than the
-    quartile does, within its own language and source. A NULL text has no
+    of its measures lies far outside the upper quantiles (``RULES``) of its own
+    language and source. A NULL text has no
     words and fails; NULL languages and sources are groups of their own.
     Repeated rows get the same verdict; an empty table gives an empty result.
 
@@ -97,14 +104,14 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     joined back to the rows.
     """
     carry = [c for c in (docs.columns if carry is None else carry) if c != "quality"]
-    table = stored(measures(docs, text_col, carry), "quality-measures")
+    table = stored(measures(docs, text_col, {"doc": F.struct(*carry), "lang": F.col(lang_col), "source": F.col(source_col)}), "quality-measures")
     m = F.col("measured")
     failed = (m["n_words"] < least_words) | (m["n_repeat_words"] > most_repeated * m["n_words"])
-    rated = table.where(~failed).select(F.col(lang_col).alias("_l"), F.col(source_col).alias("_s"), *[
+    rated = table.where(~failed).select("lang", "source", *[
         c.alias(n) for n, c in _ratios(m).items()])
-    cuts = cutoffs(rated, "_l", "_s", least_rows, spread)
-    judged = table.join(cuts, table[lang_col].eqNullSafe(cuts["_lang"]) & table[source_col].eqNullSafe(cuts["_source"]), "left")
+    cuts = cutoffs(rated, "lang", "source", prior_rows)
+    judged = table.join(cuts, table["lang"].eqNullSafe(cuts["_lang"]) & table["source"].eqNullSafe(cuts["_source"]), "left")
     within = F.lit(True)
     for name, ratio in _ratios(m).items():
         within &= F.coalesce(ratio.between(F.col(f"_cut_{name}")["low"], F.col(f"_cut_{name}")["high"]), F.lit(True))
-    return judged.select(*carry, F.struct("measured.*", failed.alias("base_failed"), (~failed & within).alias("kept")).alias("quality"))
+    return judged.select("doc.*", F.struct("measured.*", failed.alias("base_failed"), (~failed & within).alias("kept")).alias("quality"))

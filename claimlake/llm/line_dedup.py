@@ -185,9 +185,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The documents with only those lines that stay; a text that loses all of them is empty."""
-    gone = repeated_lines(docs, id_col, text_col, **settings).where(~F.col("kept")).groupBy(F.col("row").alias("_row")).agg(
-        F.collect_set("line").alias("_gone"))
-    marked = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(gone, "_row", "left")
-    left = F.array_join(F.filter(F.transform(F.split(text_col, "\n"), lambda line, i: F.when(
-        ~F.array_contains("_gone", i), line)), lambda line: line.isNotNull()), "\n")
-    return marked.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)).select(docs.columns)
+    gone = repeated_lines(docs, id_col, text_col, **settings).where(~F.col("kept")).groupBy("row").agg(
+        F.collect_set("line").alias("gone"))
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_col, text_col).alias("row")).join(gone, "row", "left")
+    text = F.col("doc")[text_col]
+    left = F.array_join(F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.when(
+        ~F.array_contains("gone", i), line)), lambda line: line.isNotNull()), "\n")
+    cleaned = F.when(F.col("gone").isNull(), text).otherwise(left)
+    return marked.select(*[(cleaned if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -58,7 +58,7 @@ def rake(cells: DataFrame, names: list[str], targets: dict[str, dict[str, float]
 
 def mixed(docs: DataFrame, attributes: dict[str, Column], id_col: str = "doc_id", text_col: str = "text",
           carry: list[str] | None = None, targets: dict[str, dict[str, float] | None] | None = None, budget: float = 0.5,
-          tempering: float = 0.7, tolerance: float = 1e-3, bytes_per_token: float = 4.0, seed: int = 42) -> DataFrame:
+          tempering: float = 0.7, tolerance: float = 1e-3, tokens: Column | None = None, seed: int = 42) -> DataFrame:
     """Sample documents so that their tokens meet target shares of each attribute.
 
     Returns the columns named in ``carry`` (default: all) and ``mix``, a struct
@@ -68,8 +68,9 @@ def mixed(docs: DataFrame, attributes: dict[str, Column], id_col: str = "doc_id"
     gain. About ``budget`` of all tokens are kept, less where a target asks for
     more than there is. A value without a target share is dropped.
 
-    A NULL attribute counts as the empty string. Tokens are estimated from the
-    bytes of the text; an empty or NULL text counts as one. Whether a document
+    A NULL attribute counts as the empty string. ``tokens`` gives each document's
+    tokens where they have been counted; without it they are estimated as a
+    quarter of the text's bytes. None or fewer count as one. Whether a document
     stays depends on its id, text and ``seed`` alone, so repeated rows share
     their fate and a second run keeps the same rows.
 
@@ -78,14 +79,15 @@ def mixed(docs: DataFrame, attributes: dict[str, Column], id_col: str = "doc_id"
     """
     carry = [c for c in (docs.columns if carry is None else carry) if c != "mix"]
     names = [f"_mix_{n}" for n in attributes]
-    tokens = F.ceil(F.greatest(F.coalesce(F.octet_length(text_col), F.lit(0)), F.lit(1)) / bytes_per_token).cast("double")
+    tokens = F.ceil(F.octet_length(text_col) / 4) if tokens is None else tokens
+    size = F.greatest(F.coalesce(tokens, F.lit(1)), F.lit(1)).cast("double")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 53)) / float(1 << 53)
-    rows = docs.select(*carry, tokens.alias("_size"), draw.alias("_draw"), *[
+    rows = docs.select(F.struct(*carry).alias("doc"), size.alias("_size"), draw.alias("_draw"), *[
         F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, attributes.values())])
     cells = stored(rows.groupBy(*names).agg(F.sum("_size").alias("_tokens")), "mix-cells")
     asked = {f"_mix_{n}": t for n, t in (targets or {}).items()}
     fitted = rake(cells, names, asked, budget, tempering, tolerance)
     chance = fitted.select(*names, (F.col("_weight") / F.col("_tokens")).alias("_chance"))
-    return rows.join(chance, names).select(*carry, F.struct(
+    return rows.join(chance, names).select("doc.*", F.struct(
         *[F.col(n).alias(a) for n, a in zip(names, attributes)], F.col("_size").cast("bigint").alias("tokens"),
         F.col("_chance").alias("probability"), (F.col("_draw") < F.col("_chance")).alias("kept")).alias("mix"))

@@ -252,7 +252,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The documents with one of each group of near copies; of rows equal in id and text, one stays."""
-    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    groups = simhash_groups(keyed, "_row", text_col, **settings)
-    first = groups.where("id = component_id").select(F.col("id").alias("_row")).distinct()
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    groups = simhash_groups(keyed, "row", "text", **settings)
+    first = groups.where("id = component_id").select(F.col("id").alias("row")).distinct()
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -125,6 +125,43 @@ def test_quality_measures(odd_docs):
     assert (q.n_words, q.word_chars, q.n_symbols, q.n_dup_lines, q.n_repeat_words) == (11, 11, 2, 1, 6)
 
 
+def test_quality_cutoffs_follow_the_source(spark):
+    """Made-up sources: long words are usual in one and stand out in the other; a text of repeated lines stands out in both."""
+    def text(i, ending):
+        return "\n".join(" ".join(w + ending for w in _prose(100 * i + k, 6).split()) for k in range(10))
+
+    rows = [(i, text(i, "ungsheit" if i % 2 else ""), "de", "long" if i % 2 else "short") for i in range(400)]
+    line = _prose(1, 2)
+    repeated = "\n".join([_prose(5, 60), _prose(6, 60), *[line] * 9])
+    rows += [(400, text(1, "ungsheit"), "de", "short"), (401, repeated, "de", "short"), (402, repeated, "de", "long")]
+    judged = quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"), prior_rows=0)
+    assert {r.doc_id for r in judged.where("not quality.kept").collect()} == {400, 401, 402}
+    assert judged.where("quality.base_failed").count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    extra = ["_row", "_gone", "_text", "_words", "_lines", "measured", "_size", "_draw", "_chance", "doc", "row", "gone", "_lang"]
+    docs = spark.createDataFrame([(1, _prose(1, 60), "en", "a")], "doc_id int, text string, lang string, source string").select(
+        "*", *[F.lit(f"own {c}").alias(c) for c in extra])
+    want = docs.collect()
+    assert quality_verdicts(docs).drop("quality").collect() == want
+    assert mixed(docs, {"source": F.col("source")}).drop("mix").collect() == want
+    assert without_repeated_lines(docs).collect() == want
+    assert without_near_copies(docs).collect() == want
+
+
+def test_secrets_without_a_cue_word(spark):
+    """Made-up keys: most texts say what they are, some do not; plain numbers of the same length are no secrets."""
+    draw = np.random.default_rng(7)
+    rows = []
+    for i in range(300):
+        key, number = "".join(draw.choice(list("0123456789abcdef"), 40)), "".join(draw.choice(list("0123456789"), 26))
+        name = "thing" if i % 10 == 0 else "token"
+        rows.append((i, f'{_prose(i, 8)} {name} = "{key}" and then {number} {_prose(i + 1, 5)}'))
+    found = {r.id: [s.match for s in r.spans] for r in personal_data_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all(found[i] == [text.split('"')[1]] for i, text in rows)
+
+
 def test_lines(spark):
     base = _prose(1, 60)
     near = base[:-1] + ("1" if base[-1] != "1" else "2")

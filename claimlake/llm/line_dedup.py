@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import stored
+from claimlake.llm.common import scratch, stored
 from claimlake.operators.components import connected_components
 
 #: Random buckets of a line. Of lines with an edit similarity of 0.8, some 95% share at least one.
@@ -27,8 +29,12 @@ SMALL_SET = 2_000_000
 
 def _word_hashes(line: Column) -> Column:
     """A hash of each lower-cased word; in scripts without spaces each character is one."""
-    text = F.when(line.rlike(MAYBE_UNSPACED), F.regexp_replace(F.lower(line), UNSPACED, " $1 ")).otherwise(F.lower(line))
-    return F.transform(F.array_remove(F.split(text, NO_WORD), ""), lambda w: F.xxhash64(w))
+    lower = F.lower(line)
+    text = F.when(line.rlike(MAYBE_UNSPACED), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower)
+    # Lines of ASCII characters alone, which take a byte each, need no table of letters.
+    words = F.when(F.octet_length(line) == F.length(line), F.regexp_extract_all(lower, F.lit("[a-z0-9]+"), F.lit(0))).otherwise(
+        F.array_remove(F.split(text, NO_WORD), ""))
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -50,18 +56,26 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """``(key, signs, place, buckets)``: each distinct line of ``least_words`` and the hashes under which near copies of it are looked for.
-
-    Lines too short for any edit are left out. Where one edit is the most, the
-    line without each of its words in turn gives the buckets, which finds all
-    copies. For longer lines a bucket stands for the two pairs of neighbouring
-    words that come first in two random orders (MinHash): lines with a share
-    ``j`` of their pairs in common agree in it with probability ``j ** 2``.
-    All of it needs one shuffle.
+    """``(key, signs, place)``: each distinct line of ``least_words`` and one place that has it.
+
+    Lines too short for any edit are left out.
+    """
+    size = F.length("signs")
+    return lines.where(F.col("key").isNotNull() & (size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(
+        F.first("signs").alias("signs"), F.first(F.struct("row", "line")).alias("place"))
+
+
+def line_buckets(once: DataFrame, similarity: float) -> DataFrame:
+    """``(key, words, bucket)``: the hashes under which near copies of each distinct line are looked for.
+
+    Where one edit is the most, the line without each of its words in turn
+    gives the buckets, which finds all copies. For longer lines a bucket stands
+    for the two pairs of neighbouring words that come first in two random
+    orders (MinHash): lines with a share ``j`` of their pairs in common agree in
+    it with probability ``j ** 2``.
     """
     size = F.length("signs")
     one_edit, more_edits = size * (1 - similarity) < 2 - 1e-9, (size + 2) * (1 - similarity) >= 2 - 1e-9
-    once = lines.where((size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(F.first("signs").alias("signs"), F.first(F.struct("row", "line")).alias("place"))
     framed = F.concat(F.lit("^"), "signs", F.lit("$"))
     pairs = F.concat(*[F.regexp_extract_all(s, F.lit("(?s).."), F.lit(0)) for s in (framed, F.concat("signs", F.lit("$")))])
     hashes = once.where(more_edits).select("key", F.explode(pairs).alias("pair")).select("key", F.xxhash64("pair").alias("pair")).select(
@@ -72,8 +86,8 @@ def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> Dat
     shorter = F.when(one_edit, F.transform(F.sequence(F.lit(0), size), lambda i: F.xxhash64(F.concat(
         F.substring("signs", F.lit(1), i), F.substring("signs", i + 2, size)))))
     none = F.array().cast("array<bigint>")
-    return once.join(random, "key", "left").withColumn("buckets", F.array_distinct(F.concat(
-        F.coalesce("random", none), F.coalesce(shorter, none)))).drop("random")
+    return once.join(random, "key", "left").select("key", size.alias("words"), F.explode(F.array_distinct(F.concat(
+        F.coalesce("random", none), F.coalesce(shorter, none)))).alias("bucket"))
 
 
 def _spread(keys: DataFrame) -> DataFrame:
@@ -90,12 +104,12 @@ def _within(a: Column, b: Column, most: Column) -> Column:
     return F.call_function("levenshtein", a, b, most) >= 0
 
 
-def _words_of(keys: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+def _words_of(keys: DataFrame, texts: DataFrame, docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``(key, hashes)``: the words of some lines, read from one document that holds each."""
-    places = stored(texts.join(_spread(keys), "key").select("key", "place.*"), "line-places")
-    rows = stored(places.select("row").distinct(), "line-rows")
+    places = store(texts.join(_spread(keys), "key").select("key", "place.*"), "line-places")
+    rows = store(places.select("row").distinct(), "line-rows")
     lines = docs.join(_spread(rows), "row").dropDuplicates(["row"]).select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return stored(lines.join(places, ["row", "line"]).select("key", _word_hashes(F.col("text")).alias("hashes")), "line-words")
+    return store(lines.join(places, ["row", "line"]).select("key", _word_hashes(F.col("text")).alias("hashes")), "line-words")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -104,14 +118,19 @@ def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: fl
     The signs rule out most pairs. The others are compared by the hashes of
     their words: each word that both lines have gets a character of its own.
     """
-    pairs = stored(pairs.distinct(), "line-pairs")
-    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    signs = stored(texts.select("key", "signs").join(_spread(keys), "key"), "line-signs")
+    with scratch(pairs.sparkSession) as store:
+        return stored(_verified(pairs, texts, docs, similarity, store), "line-links")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    pairs = store(pairs.distinct(), "line-pairs")
+    keys = store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
+    signs = store(texts.select("key", "signs").join(_spread(keys), "key"), "line-signs")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     most = _most_edits(F.length("left"), F.length("right"), similarity)
-    likely = stored(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
+    likely = store(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
         F.col("left"), F.col("right"), most)).select("a", "b", most.alias("most")), "line-likely")
-    words = _words_of(stored(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs)
+    words = _words_of(store(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs, store)
     both = likely.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
     signs = F.split(F.lit(SHARED_SIGNS), "")
 
@@ -136,22 +155,24 @@ def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least
     compared or in one group, whatever else the table holds. ``docs`` has the
     ``row`` and ``text`` of the documents that the lines are from.
     """
-    texts = stored(distinct_lines(lines, similarity, least_words), "line-texts")
-    keyed = texts.select("key", F.length("signs").alias("words"), F.explode("buckets").alias("bucket"))
-    shared = stored(keyed.groupBy("bucket").agg(F.min("key").alias("lead"), F.count(F.lit(1)).alias("size")).where(
-        "size > 1").select("bucket", "lead"), "line-shared")
-    met = stored(keyed.join(_spread(shared), "bucket"), "line-buckets")
-    leads = met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b"))
-    first = stored(verified(leads, texts, docs, similarity), "line-links")
-    groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-    placed = stored(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
-        groups.toDF("lead", "lead_group"), "lead", "left").select(
-        "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
-    other = placed.select("bucket", F.col("key").alias("b"), F.col("words").alias("other_words"), F.col("group").alias("other_group"))
-    pairs = placed.where("group <> home").join(other, "bucket").where(
-        ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
-            F.abs(F.col("words") - F.col("other_words")) <= _most_edits("words", "other_words", similarity))).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
-    return connected_components(first.union(verified(pairs, texts, docs, similarity)), "line-groups").withColumnRenamed("node", "key")
+    with scratch(lines.sparkSession) as store:
+        once = distinct_lines(lines, similarity, least_words)
+        bucket = Window.partitionBy("bucket")
+        met = store(line_buckets(once, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
+            "lead < last").drop("last"), "line-buckets")
+        wanted = _spread(store(met.select("key").distinct(), "line-keys"))
+        texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words), "line-texts")
+        first = verified(met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, docs, similarity)
+        groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
+        placed = store(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
+            groups.toDF("lead", "lead_group"), "lead", "left").select(
+            "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+        other = placed.select("bucket", F.col("key").alias("b"), F.col("words").alias("other_words"), F.col("group").alias("other_group"))
+        pairs = placed.where("group <> home").join(other, "bucket").where(
+            ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
+                F.abs(F.col("words") - F.col("other_words")) <= _most_edits("words", "other_words", similarity))).select(
+            F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
+        return connected_components(first.union(verified(pairs, texts, docs, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,

@@ -18,6 +18,8 @@ from claimlake.llm.sharding import hilbert_index, hilbert_shards
 from claimlake.llm.simhash import fingerprint, simhash_groups, without_near_copies
 from claimlake.llm.token_counts import compose, count_tokens, summarise, total
 from claimlake.llm.toxicity import toxicity_scores
+from claimlake.session import new_run_dir, shared_root, write_and_free
+from claimlake.sources.storage import child_names
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, shard int, row string"
 WORDS = "river stone garden window market winter doctor letter summer bridge forest engine kitchen paper silver".split()
@@ -193,6 +195,21 @@ def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
+def test_line_dedup_leaves_no_steps_and_no_shuffles_on_disk(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in files.split() if "/shuffle_" in f and f.endswith(".data")}
+
+    docs = spark.createDataFrame([(i, f"one two three four five six {i % 3}") for i in range(60)], "doc_id int, text string")
+    files, folders = shuffles(), set(child_names(spark, shared_root(spark)))
+    write_and_free(docs.repartition(3, "text"), new_run_dir(spark, "dealt"))
+    assert shuffles() <= files
+    rows = repeated_lines(docs)
+    left = {n.rsplit("-", 1)[0] for n in set(child_names(spark, shared_root(spark))) - folders}
+    assert left == {"dealt", "lines", "line-links", "line-groups"}
+    assert rows.where("kept").count() == 1
+
+
 def test_short_lines_and_scripts_without_spaces_repeat(spark):
     lines = ["Yes", "read more", "今天天气很好我们去公园", "วันนี้อากาศดีมาก", "no", "read less", "今天天气很好我们去学校了吗", "***", "❤️", ""]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[:4] + lines[7:]).upper())], "doc_id int, text string")

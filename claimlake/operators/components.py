@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.joins import shuffled
 from claimlake.session import new_run_dir, write_and_free
 
 
@@ -38,10 +39,10 @@ def connected_components(links: DataFrame, label: str = "components") -> DataFra
         step += 1
         both = current.union(current.select("lo", "hi")).toDF("node", "next")
         least = both.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"))
-        spread = both.where("next > node").join(least, "node").select(
+        spread = both.where("next > node").join(shuffled(least), "node").select(
             F.col("next").alias("hi"), F.col("least").alias("lo")).distinct()
         floor = spread.groupBy("hi").agg(F.min("lo").alias("floor"))
-        pulled = spread.join(floor, "hi").where("lo > floor").select(
+        pulled = spread.join(shuffled(floor), "hi").where("lo > floor").select(
             F.col("lo").alias("hi"), F.col("floor").alias("lo"))
         following, new_mark = _stored(pulled.union(floor).distinct(), f"{run}/{step}")
         if new_mark == mark:

@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from claimlake.operators.components import connected_components
+from claimlake.operators.joins import shuffled
 from claimlake.session import shared_root
 
 
@@ -36,7 +37,7 @@ def _star_edges(records: DataFrame, block: list[str]) -> DataFrame:
     """Edges from each record to the smallest id sharing its block values."""
     keyed = records.where(F.col(block[-1]).isNotNull())
     leaders = keyed.groupBy(*block).agg(F.min("patient_id").alias("dst"))
-    return keyed.join(leaders, block).select(F.col("patient_id").alias("src"), "dst")
+    return keyed.join(shuffled(leaders), block).select(F.col("patient_id").alias("src"), "dst")
 
 
 def patient_identity_resolution(patients: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def patient_identity_resolution(patients: DataFrame) -> DataFrame:
     blocked = records.where(F.col("dob").isNotNull() & F.col("zip").isNotNull())
     links = _star_edges(blocked, ["dob", "zip", "_first"]).unionByName(_star_edges(blocked, ["dob", "zip", "_last"]))
     found = connected_components(links, "identity")
-    people = records.select("patient_id").distinct().join(found, F.col("patient_id") == F.col("node"), "left").select(
+    people = records.select("patient_id").distinct().join(shuffled(found), F.col("patient_id") == F.col("node"), "left").select(
         "patient_id", F.coalesce("component", "patient_id").alias("person_id"))
     sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return people.join(sizes, "person_id").select("patient_id", "person_id", "group_size")
+    return people.join(shuffled(sizes), "person_id").select("patient_id", "person_id", "group_size")

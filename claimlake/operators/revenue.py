@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.keys import spread_null_key
+from claimlake.operators.joins import shuffled
 from claimlake.operators.kpis import DENIED, FILED, PAID_OUTCOME
 from claimlake.operators.measures import rate
 
@@ -54,16 +55,16 @@ def duplicate_service_claims(procedures: DataFrame, encounters: DataFrame, claim
     bills is not gathered in one place.
     """
     visits = encounters.where(F.col("patient_id").isNotNull() & F.col("encounter_id").isNotNull()).select("encounter_id", "patient_id")
-    known = visits.join(persons.select("patient_id", "person_id"), "patient_id", "left").select(
+    known = visits.join(shuffled(persons.select("patient_id", "person_id")), "patient_id", "left").select(
         "encounter_id", F.coalesce("person_id", "patient_id").alias("person_id"))
     bridge = (procedures.where(F.col("procedure_date").isNotNull() & F.col("encounter_id").isNotNull())
-              .select("encounter_id", "procedure_date", "procedure_code").distinct().join(known, "encounter_id"))
+              .select("encounter_id", "procedure_date", "procedure_code").distinct().join(shuffled(known), "encounter_id"))
     # A bill without a number is a claim of its own: its billing id stands for it.
     claim = F.struct(F.col("claim_id").isNull().alias("own"), F.coalesce("claim_id", "billing_id").alias("id"))
     bills = claims.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id", claim.alias("claim")).agg(
         F.sum("billed_amount").alias("billed"))
     service = ["person_id", "procedure_date", "procedure_code"]
-    billed = bridge.join(bills, "encounter_id").groupBy(*service).agg(
+    billed = bridge.join(shuffled(bills), "encounter_id").groupBy(*service).agg(
         F.count_distinct("claim").alias("claim_count"), F.count_distinct("encounter_id").alias("encounter_count"),
         F.sum("billed").cast("decimal(28,2)").alias("total_billed"))
     return billed.where("claim_count > 1")

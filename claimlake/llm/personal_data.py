@@ -122,8 +122,7 @@ def _threshold(scored: DataFrame, precision: float) -> float | None:
     return best
 
 
-def personal_data_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.98,
-                        sample_size: int = 20_000) -> DataFrame:
+def personal_data_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.98) -> DataFrame:
     """Find personal data in every whole text.
 
     Returns one row per row of ``docs``: ``id`` and ``spans``, an array of
@@ -136,8 +135,7 @@ def personal_data_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     or empty text has no spans; repeated rows have the same ones. Other columns
     are not read.
 
-    The trees learn from at most ``sample_size`` candidates, chosen by a hash.
-    The format or the words before them tell of some that they are personal
+    The trees learn from all candidates. The format or the words before them tell of some that they are personal
     data; the others are unlabelled, not false. A third is held back to set the
     threshold, so that an expected ``precision`` of what is selected is true.
     If the candidates are all of one sort, only certain spans are returned.
@@ -145,15 +143,14 @@ def personal_data_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows, spans = candidates(docs, id_col, text_col)
     same_place = Window.partitionBy("row", "start", "end")  # several patterns may find one value
     spans = stored(features(spans).withColumn("label", F.max(_seed_label()).over(same_place)), "personal-data-spans")
-    sample = stored(spans.orderBy(F.xxhash64("match", "before"), "row", "start").limit(sample_size).select(
-        "features", "label", (F.pmod(F.xxhash64("match"), F.lit(3)) == 0).alias("held")), "personal-data-sample")
-    classes = {(r["held"], r["label"]) for r in sample.select("held", "label").distinct().collect()}
+    known = spans.select("features", "label", (F.pmod(F.xxhash64("match"), F.lit(3)) == 0).alias("held"))
+    classes = {(r["held"], r["label"]) for r in known.select("held", "label").distinct().collect()}
     chosen = F.col("certain")
     if {(False, 0.0), (False, 1.0), (True, 1.0)} <= classes:
-        model = GBTClassifier(maxIter=10, maxDepth=4, seed=42).fit(sample.where("not held").select("features", "label"))
+        model = GBTClassifier(maxIter=10, maxDepth=4, seed=42).fit(known.where("not held").select("features", "label"))
         chance = lambda df: model.transform(df).withColumn("p", vector_to_array("probability")[1]).drop(
             "rawPrediction", "probability", "prediction")
-        limit = _threshold(_with_expected_truth(chance(sample.where("held"))), precision)
+        limit = _threshold(_with_expected_truth(chance(known.where("held"))), precision)
         spans = chance(spans)
         chosen = chosen | (F.col("p") >= limit if limit is not None else F.lit(False))
     order = reduce(lambda c, k: c.when(F.col("kind") == k[1], k[0]), enumerate(PATTERNS), F.when(F.lit(False), -1))

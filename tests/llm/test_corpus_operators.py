@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlake.llm import jobs
+from claimlake.llm import jobs, personal_data
 from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
@@ -195,6 +195,25 @@ def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
+def test_personal_data_is_learned_from_all_candidates(spark, monkeypatch):
+    """The numbers and keys are made up for the test."""
+    class Learned(Exception):
+        pass
+
+    class Trees:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, rows):
+            raise Learned(rows.count())
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    docs = spark.range(33_000).selectExpr("id AS doc_id", "concat(if(id % 2 = 0, 'token = ', 'part '), 'k', md5(string(id))) AS text")
+    with pytest.raises(Learned) as rows:
+        personal_data_spans(docs)
+    assert 21_000 < rows.value.args[0] < 23_000  # two thirds; the others set the threshold
+
+
 def test_line_dedup_leaves_no_steps_and_no_shuffles_on_disk(spark):
     def shuffles():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")

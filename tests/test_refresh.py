@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.operators import quality
+from claimlake.operators.dedup import split_by_copies
+from claimlake.operators.silver import silver_table, whole_silver_table
 from claimlake.plans import refresh, reports
 from claimlake.plans.incremental import incremental_silver_merge
 from claimlake.plans.layers import DerivedLayers
@@ -202,3 +204,19 @@ def test_refresh_restarts_after_a_stop_mid_write(spark, sf0001, tmp_path):
     assert len(written) == 24 and {c[4] for c in checks} == {"match"}
     L = DerivedLayers(spark, sf0001)
     assert wh.read(spark, "silver", "patients").count() == L.silver("patients").count()
+
+
+def test_stored_silver_exchanges_only_rows_with_copies(spark):
+    """Made-up rows: a repeated key, two rows without a key, and lab tests that are equal only once they are cleaned."""
+    claims = spark.createDataFrame(
+        [(str(i), f"p{i}", "10.00") for i in range(50)] + [("7", "a", "9.00"), ("7", None, "1.00"), (None, "x", "2.00"), (None, "b", "3.00")],
+        "billing_id string, patient_id string, billed_amount string")
+    labs = spark.createDataFrame([("1", "e", "cbc ", "5"), ("1", "e", "CBC", "5"), ("1", "e", "CBC", "6"), ("2", None, "x", None), ("2", None, "X", None)],
+                                 "lab_id string, encounter_id string, test_name string, test_result string")
+    for bronze, name, rows in ((claims, "claims_and_billing", 51), (labs, "lab_tests", 3)):
+        stored, plain = whole_silver_table(bronze, TABLES[name]), silver_table(bronze, TABLES[name])
+        assert stored.schema.names == plain.schema.names
+        assert stored.exceptAll(plain).count() == 0 and stored.count() == plain.count() == rows
+    alone, others = split_by_copies(claims, ["billing_id"])
+    assert (alone.count(), others.count()) == (49, 5)
+    assert "Exchange hashpartitioning(billing_id" not in alone._jdf.queryExecution().executedPlan().toString()

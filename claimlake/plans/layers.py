@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import gold
 from claimlake.operators.bronze import load_time, with_audit_columns
-from claimlake.operators.silver import silver_table
+from claimlake.operators.silver import silver_table, whole_silver_table
 from claimlake.sources.extracts import read_extract
 from claimlake.sources.storage import Warehouse
 from claimlake.specs import TABLES
@@ -72,17 +72,20 @@ class DerivedLayers(Layers):
     """Layers computed on the fly from extracts in ``landing``."""
 
     def __init__(self, spark: SparkSession, landing: str, fmt: str = "parquet",
-                 loaded_at: dt.datetime | None = None, lineage: bool = True):
+                 loaded_at: dt.datetime | None = None, lineage: bool = True, whole: bool = False):
         """``lineage=False`` leaves out the bronze lineage columns.
 
         Reports never read them, and without them the silver deduplication
         shuffles only business columns instead of a file path per row.
+        ``whole=True`` suits jobs that write facts out row for row: rows
+        without a copy are then not shuffled to be deduplicated.
         """
         self.spark = spark
         self.landing = landing
         self.fmt = fmt
         self.loaded_at = loaded_at or load_time()
         self.lineage = lineage
+        self.whole = whole
 
     def extract(self, table: str) -> DataFrame:
         return read_extract(self.spark, self.landing, table, self.fmt)
@@ -92,7 +95,7 @@ class DerivedLayers(Layers):
         return with_audit_columns(raw, self.loaded_at) if self.lineage else raw
 
     def silver(self, table: str) -> DataFrame:
-        return silver_table(self.bronze(table), TABLES[table])
+        return (whole_silver_table if self.whole else silver_table)(self.bronze(table), TABLES[table])
 
     def silver_keys(self, table: str) -> DataFrame:
         """The distinct non-NULL keys of a keyed silver table, read from the extract.

@@ -220,3 +220,9 @@ def test_stored_silver_exchanges_only_rows_with_copies(spark):
     alone, others = split_by_copies(claims, ["billing_id"])
     assert (alone.count(), others.count()) == (49, 5)
     assert "Exchange hashpartitioning(billing_id" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+def test_layers_for_whole_tables_give_the_same_facts(spark, sf0001):
+    plain, whole = (DerivedLayers(spark, sf0001, lineage=False, whole=w) for w in (False, True))
+    assert plain.fact_denials.exceptAll(whole.fact_denials).count() == 0
+    assert plain.fact_denials.count() == whole.fact_denials.count()

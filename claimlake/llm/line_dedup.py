@@ -156,17 +156,18 @@ def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least
     ``row`` and ``text`` of the documents that the lines are from.
     """
     with scratch(lines.sparkSession) as store:
-        once = distinct_lines(lines, similarity, least_words)
-        bucket = Window.partitionBy("bucket")
-        met = store(line_buckets(once, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
-            "lead < last").drop("last"), "line-buckets")
-        wanted = _spread(store(met.select("key").distinct(), "line-keys"))
-        texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words), "line-texts")
-        first = verified(met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, docs, similarity)
-        groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-        placed = store(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
-            groups.toDF("lead", "lead_group"), "lead", "left").select(
-            "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+        with scratch(lines.sparkSession) as store_first:  # what is not needed once the lines are placed
+            once = distinct_lines(lines, similarity, least_words)
+            bucket = Window.partitionBy("bucket")
+            met = store_first(line_buckets(once, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
+                "lead < last").drop("last"), "line-buckets")
+            wanted = _spread(store_first(met.select("key").distinct(), "line-keys"))
+            texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words), "line-texts")
+            first = verified(met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, docs, similarity)
+            groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
+            placed = store(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
+                groups.toDF("lead", "lead_group"), "lead", "left").select(
+                "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
         other = placed.select("bucket", F.col("key").alias("b"), F.col("words").alias("other_words"), F.col("group").alias("other_group"))
         pairs = placed.where("group <> home").join(other, "bucket").where(
             ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (

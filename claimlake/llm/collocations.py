@@ -17,6 +17,10 @@ from claimlake.llm.common import stored
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Words and breaks of an index, unless one text has more.
 INDEX_WORDS = 1 << 20
+#: Texts that are read at a time.
+TEXTS_AT_ONCE = 1000
+#: Indexes that are stored in one block of a file, and so read together.
+BLOCK_INDEXES = 2
 #: Phrases that an index writes out at a time.
 SLICE = 1 << 17
 #: Bits of the table that tells an index which shorter phrases are frequent: 8 MB at any size of the corpus.
@@ -225,18 +229,19 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     A NULL language counts as ``und``; NULL and empty texts have no words.
     Repeated rows count as often as they occur. Other columns are not read.
 
-    Texts are dealt into indexes of bounded size; their counts are summed. Each
+    Texts are dealt into indexes of bounded size, of which a task holds one at a time; their counts are summed. Each
     length is counted in a pass of its own, which extends only phrases whose
     shorter parts are frequent in the whole corpus.
     """
     spark = docs.sparkSession
-    texts = stored(_indexed_texts(docs, lang_col, text_col), "word-ids")
+    texts = stored(_indexed_texts(docs, lang_col, text_col), "word-ids", python_rows=TEXTS_AT_ONCE,
+                   **{"parquet.block.row.count.limit": BLOCK_INDEXES})
     counted = texts.select("lang", F.explode(F.arrays_zip(F.split("words", " ", -1).alias("words"), "counts")).alias("w")).select(
         "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
     levels, filters = [stored(_frequent(counted, least), "phrases-1")], []
     for size in range(2, longest + 1):
         filters.append(spark.sparkContext.broadcast(_filter_of(levels[-1])))
-        levels.append(stored(_counted(texts, filters, least), f"phrases-{size}"))
+        levels.append(stored(_counted(texts, filters, least), f"phrases-{size}", python_rows=1))
     phrases, counts = levels[1], levels[0]
     for level in levels[2:]:
         phrases = phrases.unionByName(level)

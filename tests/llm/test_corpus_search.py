@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.llm.collocations import PhraseIndex, collocations
+from claimlake.llm.common import stored
 from claimlake.llm.hard_negatives import hard_negatives
 from claimlake.llm.near_duplicates import near_duplicate_groups
 
@@ -129,3 +130,8 @@ def test_hard_negatives(spark):
             want |= {(ids[at], ids[p], rank, ids[i], scores[p], scores[i]) for rank, i in enumerate(near, 1)}
     assert len(want) > 100 and sorted(map(tuple, found.collect())) == sorted(want)
     assert hard_negatives(vectors.where("false"), F.lit(True)).collect() == []
+
+
+def test_python_functions_get_a_bounded_number_of_large_rows(spark):
+    sizes = stored(spark.range(0, 10, 1, 1).mapInPandas(lambda batches: (b.assign(id=len(b)) for b in batches), "id bigint"), "sizes", python_rows=3)
+    assert sorted(r.id for r in sizes.collect()) == [1, *[3] * 9]

@@ -100,8 +100,14 @@ def _most_edits(a: Column | str, b: Column | str, similarity: float) -> Column:
     return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
 
-def _within(a: Column, b: Column, most: Column) -> Column:
-    return F.call_function("levenshtein", a, b, most) >= 0
+def _within(a: Column | str, b: Column | str, most: Column | str) -> Column:
+    return F.call_function("levenshtein", *[F.col(c) if isinstance(c, str) else c for c in (a, b, most)]) >= 0
+
+
+def _parity(signs: str) -> Column:
+    """64 bits, each telling whether the words that fall on it are odd in number. One edit changes at most two of them."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    return F.aggregate(F.split(signs, ""), none, lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(s))))
 
 
 def _words_of(keys: DataFrame, texts: DataFrame, docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -116,7 +122,8 @@ def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: fl
     """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for.
 
     The signs rule out most pairs. The others are compared by the hashes of
-    their words: each word that both lines have gets a character of its own.
+    their words, written as one of 63,360 characters each. Where two words of a
+    pair share a character, those that both lines have get characters of their own.
     """
     with scratch(pairs.sparkSession) as store:
         return stored(_verified(pairs, texts, docs, similarity, store), "line-links")
@@ -130,9 +137,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: f
     most = _most_edits(F.length("left"), F.length("right"), similarity)
     likely = store(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
         F.col("left"), F.col("right"), most)).select("a", "b", most.alias("most")), "line-likely")
-    words = _words_of(store(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs, store)
-    both = likely.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
     signs = F.split(F.lit(SHARED_SIGNS), "")
+    words = _words_of(store(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs, store).withColumn(
+        "written", F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SHARED_SIGNS))).cast("int"))), ""))
+    both = likely.join(words.toDF("a", "left", "left_written"), "a").join(words.toDF("b", "right", "right_written"), "b")
+    told_apart = F.size(F.array_union("left", "right")) == F.size(F.array_distinct(F.split(F.concat("left_written", "right_written"), "")))
 
     def near(shared: Column) -> Column:
         def spelled(side: str, other: str) -> Column:
@@ -142,7 +151,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: f
         return _within(spelled("left", "a"), spelled("right", "b"), F.col("most"))
 
     # As the variable of a function the shared words are found once a pair; as a column, again for every word.
-    return both.where(F.exists(F.array(F.array_intersect("left", "right")), near)).select("a", "b")
+    return both.where(_within("left_written", "right_written", "most") & (
+        told_apart | F.exists(F.array(F.array_intersect("left", "right")), near))).select("a", "b")
 
 
 def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
@@ -152,8 +162,9 @@ def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least
     which joins large families of copies without comparing their members with
     each other. Then the lines outside the smallest one's group are compared
     with the bucket's other groups. So any two lines that share a bucket end up
-    compared or in one group, whatever else the table holds. ``docs`` has the
-    ``row`` and ``text`` of the documents that the lines are from.
+    compared or in one group, whatever else the table holds. Pairs whose words
+    differ too much are dropped while a bucket is read, before they are stored.
+    ``docs`` has the ``row`` and ``text`` of the documents that the lines are from.
     """
     with scratch(lines.sparkSession) as store:
         with scratch(lines.sparkSession) as store_first:  # what is not needed once the lines are placed
@@ -162,17 +173,20 @@ def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least
             met = store_first(line_buckets(once, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
                 "lead < last").drop("last"), "line-buckets")
             wanted = _spread(store_first(met.select("key").distinct(), "line-keys"))
-            texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words), "line-texts")
+            texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words).withColumn(
+                "parity", _parity("signs")), "line-texts")
             first = verified(met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, docs, similarity)
             groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-            placed = store(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
+            placed = store(met.join(groups, "key", "left").join(texts.select("key", "parity"), "key").withColumnRenamed("component", "own").join(
                 groups.toDF("lead", "lead_group"), "lead", "left").select(
-                "bucket", "key", "words", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
-        other = placed.select("bucket", F.col("key").alias("b"), F.col("words").alias("other_words"), F.col("group").alias("other_group"))
+                "bucket", "key", "words", "parity", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+        other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("key", "words", "parity", "group")])
+        most = _most_edits("words", "other_words", similarity)
         pairs = placed.where("group <> home").join(other, "bucket").where(
             ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
-                F.abs(F.col("words") - F.col("other_words")) <= _most_edits("words", "other_words", similarity))).select(
-            F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"))
+                F.abs(F.col("words") - F.col("other_words")) <= most) & (
+                F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * most)).select(
+            F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
         return connected_components(first.union(verified(pairs, texts, docs, similarity)), "line-groups").withColumnRenamed("node", "key")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlake.llm import jobs, personal_data
+from claimlake.llm import jobs, line_dedup, personal_data
 from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
@@ -195,6 +195,20 @@ def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
+def test_different_lines_with_a_shared_passage_are_not_listed_as_pairs(spark, monkeypatch):
+    listed, verify = [], line_dedup.verified
+
+    def counting(pairs, *others):
+        listed.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "verified", counting)
+    passage = _prose(0, 20)
+    docs = spark.createDataFrame([(i, f"{passage} {_prose(i, 30)}") for i in range(1, 401)], "doc_id int, text string")
+    assert repeated_lines(docs).where("kept").count() == 400
+    assert sum(listed) < 12 * 400  # each with the first of its 12 buckets at most, not all with all
+
+
 def test_personal_data_is_learned_from_all_candidates(spark, monkeypatch):
     """The numbers and keys are made up for the test."""
     class Learned(Exception):

@@ -21,8 +21,8 @@ UNSPACED = (r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhm
 MAYBE_UNSPACED = r"[\x{0E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]"
 #: The characters that stand for words: those of two bytes in UTF-8.
 SIGNS = "".join(map(chr, range(0x80, 0x800)))
-#: Characters for the words that two lines share, enough to tell 63,360 of them apart.
-SHARED_SIGNS = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]))
+#: How many characters the words of two lines are compared by: those of two bytes in UTF-16, from the first beyond ASCII on.
+WORD_SIGNS = 0xD800 - 0x80
 #: Rows of one or two numbers that are sent to all executors, at most some 150 MB; more are matched by a shuffle.
 SMALL_SET = 2_000_000
 
@@ -104,6 +104,15 @@ def _within(a: Column | str, b: Column | str, most: Column | str) -> Column:
     return F.call_function("levenshtein", *[F.col(c) if isinstance(c, str) else c for c in (a, b, most)]) >= 0
 
 
+def _code(number: Column) -> Column:
+    """The character that stands for a number, as four hexadecimal digits of UTF-16."""
+    return F.lpad(F.hex(F.pmod(number, F.lit(WORD_SIGNS)) + 0x80), 4, "0")
+
+
+def _spelled(codes: Column) -> Column:
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def _parity(signs: str) -> Column:
     """64 bits, each telling whether the words that fall on it are odd in number. One edit changes at most two of them."""
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
@@ -122,7 +131,7 @@ def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: fl
     """Those pairs of line keys ``(a, b)`` whose words have the edit similarity asked for.
 
     The signs rule out most pairs. The others are compared by the hashes of
-    their words, written as one of 63,360 characters each. Where two words of a
+    their words, written as one of 55,168 characters each. Where two words of a
     pair share a character, those that both lines have get characters of their own.
     """
     with scratch(pairs.sparkSession) as store:
@@ -137,18 +146,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: f
     most = _most_edits(F.length("left"), F.length("right"), similarity)
     likely = store(both.where((F.abs(F.length("left") - F.length("right")) <= most) & _within(
         F.col("left"), F.col("right"), most)).select("a", "b", most.alias("most")), "line-likely")
-    signs = F.split(F.lit(SHARED_SIGNS), "")
     words = _words_of(store(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys"), texts, docs, store).withColumn(
-        "written", F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SHARED_SIGNS))).cast("int"))), ""))
+        "written", _spelled(F.transform("hashes", _code)))
     both = likely.join(words.toDF("a", "left", "left_written"), "a").join(words.toDF("b", "right", "right_written"), "b")
     told_apart = F.size(F.array_union("left", "right")) == F.size(F.array_distinct(F.split(F.concat("left_written", "right_written"), "")))
 
     def near(shared: Column) -> Column:
         def spelled(side: str, other: str) -> Column:
             at = lambda w: F.array_position(shared, w).cast("int")
-            return F.array_join(F.transform(side, lambda w: F.when(at(w) == 0, F.lit(other)).otherwise(
-                F.get(signs, (at(w) - 1) % len(SHARED_SIGNS)))), "")
-        return _within(spelled("left", "a"), spelled("right", "b"), F.col("most"))
+            return _spelled(F.transform(side, lambda w: F.when(at(w) == 0, F.lit(other)).otherwise(_code(at(w)))))
+        return _within(spelled("left", "0061"), spelled("right", "0062"), F.col("most"))
 
     # As the variable of a function the shared words are found once a pair; as a column, again for every word.
     return both.where(_within("left_written", "right_written", "most") & (

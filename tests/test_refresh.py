@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.operators import quality
+from claimlake.operators import gold, quality
 from claimlake.operators.dedup import split_by_copies
 from claimlake.operators.silver import silver_table, whole_silver_table
 from claimlake.plans import refresh, reports
@@ -226,3 +226,17 @@ def test_layers_for_whole_tables_give_the_same_facts(spark, sf0001):
     plain, whole = (DerivedLayers(spark, sf0001, lineage=False, whole=w) for w in (False, True))
     assert plain.fact_denials.exceptAll(whole.fact_denials).count() == 0
     assert plain.fact_denials.count() == whole.fact_denials.count()
+
+
+def test_facts_are_gathered_by_month_before_texts_are_derived(spark):
+    """The rows are made up; one claim has neither a patient nor a date."""
+    patients = spark.createDataFrame([("p1", 40, "F", "X", "Town", "ST", "1")],
+                                     "patient_id string, age int, gender string, ethnicity string, city string, state string, zip string")
+    claims = spark.sql("""SELECT string(id) AS billing_id, if(id = 3, NULL, 'p1') AS patient_id, 'e' AS encounter_id, 'c' AS claim_id,
+        'A' AS insurance_provider, 'CARD' AS payment_method, if(id = 3, NULL, date_add(DATE'2024-01-30', int(id))) AS claim_billing_date,
+        2.00BD AS billed_amount, 1.00BD AS paid_amount, 'PAID' AS claim_status, '' AS denial_reason FROM range(4)""")
+    stored, plain = (gold.fact_claims(claims, patients, by_month=m) for m in (True, False))
+    assert stored.schema == plain.schema and stored.exceptAll(plain).count() == 0 and stored.count() == plain.count() == 4
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    derived, moved = plan.split("RebalancePartitions")
+    assert "MMMM" in derived and "MMMM" not in moved

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import stored
@@ -40,20 +40,20 @@ def rake(cells: DataFrame, names: list[str], targets: dict[str, dict[str, float]
     Adds ``_weight``, the tokens to take from the cell, never more than it has.
     """
     wanted = cells.agg(F.sum("_tokens")).first()[0] or 0.0
-    shares = {n: stored(_targets(cells, n, targets.get(n), tempering), "mix-targets") for n in names}
-    fitted, change = cells.withColumn("_weight", F.col("_tokens") * budget), None
+    fitted = cells.withColumn("_weight", F.col("_tokens") * budget)
+    for name in names:
+        fitted = fitted.join(_targets(cells, name, targets.get(name), tempering).withColumnRenamed("_share", f"_share{name}"), name, "left")
+    fitted, change = stored(fitted, "mix-targets"), None
     while change is None or change > tolerance:
         step = fitted.withColumn("_before", F.col("_weight"))
         for name in names:
-            factors = step.groupBy(name).agg(F.sum("_weight").alias("_now")).join(shares[name], name, "left").select(
-                name, F.when(F.col("_now") > 0, F.coalesce("_share", F.lit(0.0)) * budget * wanted / F.col("_now"))
-                .otherwise(0.0).alias("_factor"))
-            step = step.join(factors, name).withColumn(
-                "_weight", F.least(F.col("_tokens"), F.col("_weight") * F.col("_factor"))).drop("_factor")
-        step = stored(step, "mix-weights")
+            now = F.sum("_weight").over(Window.partitionBy(name))
+            step = step.withColumn("_now", now).withColumn("_weight", F.least("_tokens", F.when(
+                F.col("_now") > 0, F.col("_weight") * (F.coalesce(f"_share{name}", F.lit(0.0)) * budget * wanted / F.col("_now"))).otherwise(0.0)))
+        step = stored(step.drop("_now"), "mix-weights")
         change = step.agg(F.max(F.abs(F.col("_weight") - F.col("_before")) / F.greatest("_tokens", F.lit(1.0)))).first()[0] or 0.0
         fitted = step.drop("_before")
-    return fitted
+    return fitted.select(*cells.columns, "_weight")
 
 
 def mixed(docs: DataFrame, attributes: dict[str, Column], id_col: str = "doc_id", text_col: str = "text",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlake.llm import jobs, line_dedup, personal_data
+from claimlake.llm import jobs, line_dedup, mixing, personal_data
 from claimlake.llm.bpe_transducer import CountingTransducer
 from claimlake.llm.exact_dedup import exact_duplicates
 from claimlake.llm.line_dedup import repeated_lines, signed_lines, without_repeated_lines
@@ -279,6 +279,19 @@ def test_mix_meets_given_shares(spark, odd_docs):
     assert mixed(odd_docs, {"source": F.col("source")}).count() == 11
 
 
+def test_rounds_of_the_mix_send_no_tables_to_all_tasks(odd_docs, monkeypatch):
+    plans, keep = [], mixing.stored
+
+    def noted(df, label):
+        if label == "mix-weights":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df, label)
+
+    monkeypatch.setattr(mixing, "stored", noted)
+    mixed(odd_docs, {"lang": F.col("lang"), "source": F.col("source")})
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_personal_data(spark, odd_docs):
     # Made-up addresses and numbers.
     text = "é😀 a.b@c.de, 10.0.0.300 or 10.0.0.30; card 4111 1111 1111 1111, not 4111 1111 1111 1112; +49 (30) 1234567."

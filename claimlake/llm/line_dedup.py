@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from claimlake.llm.common import scratch, stored
 from claimlake.operators.components import connected_components
 
-#: Random buckets of a line. Of lines with an edit similarity of 0.8, some 95% share at least one.
-BUCKETS = 12
+#: Random buckets of a line, by the neighbouring words that each stands for. Of lines with an edit similarity of 0.8, some 95% share at least one.
+BUCKETS = {3: 9, 4: 12}
+#: Words from which a line is long. Unrelated long lines often have three common words in a row alike, but seldom four.
+LONG_LINE = 25
+#: Numbers of 64 bits that tell which words of a line are odd in number.
+PARITIES = 4
 #: What separates words: anything but letters, digits and the marks on them. ASCII letters fail the first, cheap test.
 NO_WORD = r"(?:[\W_&&[^\p{L}\p{N}\p{M}]]\p{M}*+)++|^\p{M}++"
 #: A character, with its marks, of a script that puts no spaces between words.
@@ -55,39 +59,36 @@ def signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.array_join(F.transform("hashes", lambda h: F.get(signs, F.pmod(h, F.lit(len(SIGNS))).cast("int"))), "").alias("signs"))
 
 
-def distinct_lines(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """``(key, signs, place)``: each distinct line of ``least_words`` and one place that has it.
-
-    Lines too short for any edit are left out.
-    """
+def editable_lines(lines: DataFrame, similarity: float, least_words: int) -> DataFrame:
+    """The lines of ``least_words`` that are long enough for an edit."""
     size = F.length("signs")
-    return lines.where(F.col("key").isNotNull() & (size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9)).groupBy("key").agg(
-        F.first("signs").alias("signs"), F.first(F.struct("row", "line")).alias("place"))
+    return lines.where(F.col("key").isNotNull() & (size >= least_words) & (size * (1 - similarity) >= similarity - 1e-9))
 
 
-def line_buckets(once: DataFrame, similarity: float) -> DataFrame:
-    """``(key, words, bucket)``: the hashes under which near copies of each distinct line are looked for.
+def line_buckets(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(key, bucket)``: the hashes under which near copies of each line are looked for.
 
     Where one edit is the most, the line without each of its words in turn
     gives the buckets, which finds all copies. For longer lines a bucket stands
-    for the two pairs of neighbouring words that come first in two random
-    orders (MinHash): lines with a share ``j`` of their pairs in common agree in
-    it with probability ``j ** 2``.
+    for the three neighbouring words, four in long lines, that come first in a
+    random order (MinHash): lines with a share ``j`` of these in common agree
+    in it with probability ``j``. Lines just long enough get buckets of both
+    kinds, so that they meet shorter copies too.
     """
     size = F.length("signs")
     one_edit, more_edits = size * (1 - similarity) < 2 - 1e-9, (size + 2) * (1 - similarity) >= 2 - 1e-9
-    framed = F.concat(F.lit("^"), "signs", F.lit("$"))
-    pairs = F.concat(*[F.regexp_extract_all(s, F.lit("(?s).."), F.lit(0)) for s in (framed, F.concat("signs", F.lit("$")))])
-    hashes = once.where(more_edits).select("key", F.explode(pairs).alias("pair")).select("key", F.xxhash64("pair").alias("pair")).select(
-        "key", *[F.xxhash64("pair", F.lit(i)).alias(f"h{i}") for i in range(BUCKETS)])
-    least = hashes.groupBy("key").agg(*[F.min(half).alias(f"{name}{i}") for i in range(BUCKETS) for name, half in (
-        ("a", F.shiftrightunsigned(f"h{i}", 32)), ("b", F.col(f"h{i}").bitwiseAND(F.lit((1 << 32) - 1))))])
-    random = least.select("key", F.array(*[F.xxhash64(F.lit(i), f"a{i}", f"b{i}") for i in range(BUCKETS)]).alias("random"))
-    shorter = F.when(one_edit, F.transform(F.sequence(F.lit(0), size), lambda i: F.xxhash64(F.concat(
-        F.substring("signs", F.lit(1), i), F.substring("signs", i + 2, size)))))
-    none = F.array().cast("array<bigint>")
-    return once.join(random, "key", "left").select("key", size.alias("words"), F.explode(F.array_distinct(F.concat(
-        F.coalesce("random", none), F.coalesce(shorter, none)))).alias("bucket"))
+    framed, none = F.concat(F.lit("^"), "signs", F.lit("$")), F.array().cast("array<string>")
+    runs = [F.when(where, F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))."), F.lit(1))).otherwise(none) for n, where in (
+        (3, size * similarity < LONG_LINE), (4, size >= LONG_LINE))]
+    hashes = lines.where(more_edits).select("key", F.explode(F.concat(*runs)).alias("run")).select(
+        "key", F.length("run").alias("n"), F.xxhash64("run").alias("run"))
+    most = max(BUCKETS.values())
+    least = hashes.groupBy("key", "n").agg(*[F.min(F.xxhash64("run", F.lit(i))).alias(f"h{i}") for i in range(most)])
+    own = F.slice(F.array(*[F.xxhash64(F.lit(i), f"h{i}") for i in range(most)]), 1, F.when(F.col("n") == 3, BUCKETS[3]).otherwise(BUCKETS[4]))
+    random = least.select("key", F.explode(own).alias("bucket"))
+    shorter = F.transform(F.sequence(F.lit(0), size), lambda i: F.xxhash64(F.concat(
+        F.substring("signs", F.lit(1), i), F.substring("signs", i + 2, size))))
+    return random.union(lines.where(one_edit).select("key", F.explode(shorter).alias("bucket")).distinct())
 
 
 def _spread(keys: DataFrame) -> DataFrame:
@@ -114,9 +115,20 @@ def _spelled(codes: Column) -> Column:
 
 
 def _parity(signs: str) -> Column:
-    """64 bits, each telling whether the words that fall on it are odd in number. One edit changes at most two of them."""
+    """Bits that each tell whether the words that fall on it are odd in number. One edit changes at most two of them."""
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    return F.aggregate(F.split(signs, ""), none, lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(s))))
+    codes = F.transform(F.split(signs, ""), lambda s: F.ascii(s))
+
+    def part(i: int) -> Column:
+        own = F.filter(codes, lambda c: F.shiftright(c, 6) % PARITIES == i)
+        return F.aggregate(own, none, lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, c)))
+    return F.struct(*[part(i).alias(f"p{i}") for i in range(PARITIES)])
+
+
+def _odd_apart(a: str, b: str) -> Column:
+    """The bits in which two parities differ."""
+    return sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(1, PARITIES)),
+               F.bit_count(F.col(f"{a}.p0").bitwiseXOR(F.col(f"{b}.p0"))))
 
 
 def _words_of(keys: DataFrame, texts: DataFrame, docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -175,24 +187,26 @@ def near_line_groups(lines: DataFrame, docs: DataFrame, similarity: float, least
     """
     with scratch(lines.sparkSession) as store:
         with scratch(lines.sparkSession) as store_first:  # what is not needed once the lines are placed
-            once = distinct_lines(lines, similarity, least_words)
+            lines = editable_lines(lines, similarity, least_words)
             bucket = Window.partitionBy("bucket")
-            met = store_first(line_buckets(once, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
+            met = store_first(line_buckets(lines, similarity).withColumns({"lead": F.min("key").over(bucket), "last": F.max("key").over(bucket)}).where(
                 "lead < last").drop("last"), "line-buckets")
             wanted = _spread(store_first(met.select("key").distinct(), "line-keys"))
-            texts = store(distinct_lines(lines.join(wanted, "key", "left_semi"), similarity, least_words).withColumn(
-                "parity", _parity("signs")), "line-texts")
+            texts = store(lines.join(wanted, "key", "left_semi").groupBy("key").agg(
+                F.first("signs").alias("signs"), F.first(F.struct("row", "line")).alias("place")), "line-texts")
             first = verified(met.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")), texts, docs, similarity)
             groups = connected_components(first, "line-groups").withColumnRenamed("node", "key")
-            placed = store(met.join(groups, "key", "left").join(texts.select("key", "parity"), "key").withColumnRenamed("component", "own").join(
+            placed = store_first(met.join(groups, "key", "left").withColumnRenamed("component", "own").join(
                 groups.toDF("lead", "lead_group"), "lead", "left").select(
-                "bucket", "key", "words", "parity", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
-        other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("key", "words", "parity", "group")])
+                "bucket", "key", F.coalesce("own", "key").alias("group"), F.coalesce("lead_group", "lead").alias("home")), "line-placed")
+            mixed = placed.where("group <> home").select("bucket").distinct()
+            open_rows = store(placed.join(mixed, "bucket", "left_semi").join(texts.select(
+                "key", F.length("signs").alias("words"), _parity("signs").alias("parity")), "key"), "line-open")
+        other = open_rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("key", "words", "parity", "group")])
         most = _most_edits("words", "other_words", similarity)
-        pairs = placed.where("group <> home").join(other, "bucket").where(
+        pairs = open_rows.where("group <> home").join(other, "bucket").where(
             ((F.col("other_group") == F.col("home")) | (F.col("group") < F.col("other_group"))) & (
-                F.abs(F.col("words") - F.col("other_words")) <= most) & (
-                F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * most)).select(
+                F.abs(F.col("words") - F.col("other_words")) <= most) & (_odd_apart("parity", "other_parity") <= 2 * most)).select(
             F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
         return connected_components(first.union(verified(pairs, texts, docs, similarity)), "line-groups").withColumnRenamed("node", "key")
 

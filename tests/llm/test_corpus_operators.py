@@ -195,6 +195,15 @@ def test_most_near_copies_of_lines_are_found_in_small_and_large_tables(spark):
     assert {r.id for r in repeated_lines(copies.union(others)).where("not kept").collect()} == found
 
 
+def test_unrelated_long_lines_seldom_share_a_bucket(spark):
+    """Made-up lines of words as frequent as in prose, where a few words make up most pairs of neighbours."""
+    draw = np.random.default_rng(5)
+    lines = [" ".join(f"w{n}" for n in draw.zipf(1.3, 80)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    buckets = line_dedup.line_buckets(signed_lines(docs, "doc_id", "text"), 0.8)
+    assert buckets.groupBy("bucket").agg(F.countDistinct("key").alias("n")).agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] < 1500
+
+
 def test_different_lines_with_a_shared_passage_are_not_listed_as_pairs(spark, monkeypatch):
     listed, verify = [], line_dedup.verified
 
